@@ -66,6 +66,11 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return round_ratio(_col(part) * F.lit(100), whole)
 
 
+def mean_of_sum(sum_col: Column | str, count_col: Column | str) -> Column:
+    """``sum / count`` as a double: the exact decimal sum divided once, correctly rounded."""
+    return _col(sum_col).cast("double") / _col(count_col).cast("double")
+
+
 def decimal_literal(value: float | str) -> Column:
     """A parameter such as 0.1 or 4.0 as an exact decimal literal."""
     return F.lit(Decimal(str(value)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinemetric.operators.cleaning import clean_movies, clean_ratings, clean_tags
+from cinemetric.operators.cleaning import TYPED_TABLES_SQL, clean_movies, clean_ratings, clean_tags
 from cinemetric.operators.tags import tag_pairs
 from cinemetric.operators.users import user_genre_preference
 
@@ -57,3 +57,22 @@ def cleaning_row_audit(ratings_raw: DataFrame, tags_raw: DataFrame, movies_raw:
     for s in stages[1:]:
         out = out.unionByName(s)
     return out
+
+
+# DuckDB reference SQL over the landed tables, used to test the audit above.
+CLEANING_ROW_AUDIT_SQL = f"""{TYPED_TABLES_SQL},
+top AS (SELECT user_id FROM ratings GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 10),
+pairs AS (SELECT DISTINCT movie_id, tag FROM tags WHERE tag <> ''),
+rated AS (SELECT DISTINCT movie_id FROM ratings)
+SELECT 'ratings_raw' AS stage, count(*) AS row_count FROM ratings_raw
+UNION ALL SELECT 'ratings_clean', count(*) FROM ratings
+UNION ALL SELECT 'tags_raw', count(*) FROM tags_raw
+UNION ALL SELECT 'tags_clean', count(*) FROM tags
+UNION ALL SELECT 'movies_raw', count(*) FROM movies_raw
+UNION ALL SELECT 'movies_clean', count(*) FROM movies
+UNION ALL SELECT 'top_users_with_genres', count(DISTINCT r.user_id)
+  FROM ratings r JOIN movie_genres g ON r.movie_id = g.movie_id WHERE r.user_id IN (SELECT user_id FROM top)
+UNION ALL SELECT 'tag_pairs', count(*) FROM pairs
+UNION ALL SELECT 'rated_movies', count(*) FROM rated
+UNION ALL SELECT 'tag_pairs_rated', count(*) FROM pairs WHERE movie_id IN (SELECT movie_id FROM rated)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinemetric.functions.numeric import percent
+from cinemetric.operators.cleaning import TYPED_TABLES_SQL
 from cinemetric.operators.ranking import top_k
 
 
@@ -97,3 +98,30 @@ def current_catalogue(movies: DataFrame) -> DataFrame:
         F.col("cur.genres").alias("genres"),
         F.col("cur.landed_at").alias("landed_at"),
     )
+
+
+# ----------------------------------------------------------------------------
+# DuckDB reference SQL over the landed tables, used to test the operators above.
+
+MOVIE_GENRES_SQL = f"""{TYPED_TABLES_SQL}
+SELECT movie_id, genre FROM movie_genres
+"""
+
+TOP_GENRES_SQL = f"""{TYPED_TABLES_SQL}
+SELECT genre, count(*) AS genre_count FROM movie_genres
+GROUP BY genre ORDER BY genre_count DESC, genre LIMIT 2
+"""
+
+GENRE_DISTRIBUTION_SQL = f"""{TYPED_TABLES_SQL}
+SELECT genre, count(DISTINCT movie_id) AS movie_count,
+       CAST((20000 * count(DISTINCT movie_id) + (SELECT count(*) FROM movies))
+            // (2 * (SELECT count(*) FROM movies)) AS DOUBLE) / 100 AS share_pct
+FROM movie_genres GROUP BY genre ORDER BY movie_count DESC, genre
+"""
+
+GENRE_PAIR_COOCCURRENCE_SQL = f"""{TYPED_TABLES_SQL},
+d AS (SELECT DISTINCT movie_id, genre FROM movie_genres)
+SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS movie_count
+FROM d a JOIN d b ON a.movie_id = b.movie_id AND a.genre < b.genre
+GROUP BY a.genre, b.genre
+"""

@@ -153,3 +153,97 @@ def reject_summary(ratings_raw: DataFrame, tags_raw: DataFrame, movies_raw: Data
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ----------------------------------------------------------------------------
+# DuckDB reference SQL over the landed tables, used to test the operators above.
+
+# An integer field with optional surrounding ASCII white space.
+_SQL_INT = r"regexp_extract({f}, '^[ \t\n\x0B\f\r]*([+-]?[0-9]+)[ \t\n\x0B\f\r]*$', 1)"
+
+_SQL_RATING_OK = r"""rating IS NOT NULL AND trim(rating, ' ') <> ''
+  AND regexp_full_match(rating, '[0-9.]+')
+  AND regexp_full_match(rating, '([0-9]+\.?[0-9]*|\.[0-9]+)')
+  AND regexp_full_match(rating, '0*([0-4]?(\.[0-9]*)?|5(\.0*)?)')"""
+
+CLEAN_RATINGS_SQL = f"""
+SELECT TRY_CAST({_SQL_INT.format(f="user_id")} AS INTEGER) AS user_id,
+       TRY_CAST({_SQL_INT.format(f="movie_id")} AS INTEGER) AS movie_id,
+       TRY_CAST(rating AS DOUBLE) AS rating,
+       TRY_CAST({_SQL_INT.format(f="rated_at")} AS BIGINT) AS rated_at,
+       landed_at
+FROM ratings_raw
+WHERE {_SQL_RATING_OK}
+  AND TRY_CAST({_SQL_INT.format(f="user_id")} AS INTEGER) IS NOT NULL
+  AND TRY_CAST({_SQL_INT.format(f="movie_id")} AS INTEGER) IS NOT NULL
+"""
+
+CLEAN_TAGS_SQL = rf"""
+SELECT TRY_CAST({_SQL_INT.format(f="user_id")} AS INTEGER) AS user_id,
+       TRY_CAST({_SQL_INT.format(f="movie_id")} AS INTEGER) AS movie_id,
+       regexp_replace(CASE WHEN tag IS NULL OR trim(tag, ' ') = '' THEN 'unknown' ELSE trim(tag, ' ') END,
+                      '[^A-Za-z0-9 \t\n\x0B\f\r]', '', 'g') AS tag,
+       TRY_CAST({_SQL_INT.format(f="tagged_at")} AS BIGINT) AS tagged_at,
+       landed_at
+FROM tags_raw
+WHERE TRY_CAST({_SQL_INT.format(f="user_id")} AS INTEGER) IS NOT NULL
+  AND TRY_CAST({_SQL_INT.format(f="movie_id")} AS INTEGER) IS NOT NULL
+"""
+
+CLEAN_MOVIES_SQL = rf"""
+SELECT TRY_CAST({_SQL_INT.format(f="movie_id")} AS INTEGER) AS movie_id,
+       title,
+       CASE WHEN genres IS NULL OR trim(genres, ' ') = '' THEN 'Unknown'
+            ELSE regexp_replace(genres, '[^A-Za-z| \t\n\x0B\f\r]', '', 'g') END AS genres,
+       landed_at
+FROM movies_raw
+WHERE TRY_CAST({_SQL_INT.format(f="movie_id")} AS INTEGER) IS NOT NULL
+  AND title IS NOT NULL AND trim(title, ' ') <> ''
+"""
+
+# The typed tables and the genre bridge as common table expressions.
+TYPED_TABLES_SQL = f"""WITH ratings AS ({CLEAN_RATINGS_SQL}),
+tags AS ({CLEAN_TAGS_SQL}),
+movies AS ({CLEAN_MOVIES_SQL}),
+movie_genres AS (
+  SELECT movie_id, genre
+  FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies)
+  WHERE genre <> ''
+)"""
+
+_SQL_RATING_REASON = rf"""CASE
+  WHEN user_id IS NULL OR trim(user_id, ' ') = '' OR movie_id IS NULL OR trim(movie_id, ' ') = ''
+       OR rating IS NULL OR trim(rating, ' ') = '' THEN 'missing_field'
+  WHEN NOT regexp_full_match(rating, '[0-9.]+') THEN 'bad_rating_format'
+  WHEN NOT (regexp_full_match(rating, '([0-9]+\.?[0-9]*|\.[0-9]+)')
+            AND regexp_full_match(rating, '0*([0-4]?(\.[0-9]*)?|5(\.0*)?)')) THEN 'bad_rating_value'
+  WHEN TRY_CAST({_SQL_INT.format(f="user_id")} AS INTEGER) IS NULL
+       OR TRY_CAST({_SQL_INT.format(f="movie_id")} AS INTEGER) IS NULL THEN 'bad_id'
+END"""
+
+QUARANTINE_RATINGS_SQL = f"""
+SELECT * FROM (
+  SELECT user_id, movie_id, rating, rated_at, landed_at, src_file, {_SQL_RATING_REASON} AS reason
+  FROM ratings_raw
+) WHERE reason IS NOT NULL
+"""
+
+REJECT_SUMMARY_SQL = f"""
+SELECT table_name, reason, count(*) AS row_count FROM (
+  SELECT 'ratings_raw' AS table_name, {_SQL_RATING_REASON} AS reason FROM ratings_raw
+  UNION ALL
+  SELECT 'tags_raw', CASE
+    WHEN user_id IS NULL OR trim(user_id, ' ') = '' OR movie_id IS NULL OR trim(movie_id, ' ') = ''
+      THEN 'missing_field'
+    WHEN TRY_CAST({_SQL_INT.format(f="user_id")} AS INTEGER) IS NULL
+      OR TRY_CAST({_SQL_INT.format(f="movie_id")} AS INTEGER) IS NULL THEN 'bad_id' END
+  FROM tags_raw
+  UNION ALL
+  SELECT 'movies_raw', CASE
+    WHEN movie_id IS NULL OR trim(movie_id, ' ') = '' OR title IS NULL OR trim(title, ' ') = ''
+      THEN 'missing_field'
+    WHEN TRY_CAST({_SQL_INT.format(f="movie_id")} AS INTEGER) IS NULL THEN 'bad_id' END
+  FROM movies_raw
+) WHERE reason IS NOT NULL
+GROUP BY table_name, reason
+"""

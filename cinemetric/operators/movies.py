@@ -9,8 +9,10 @@ from cinemetric.functions.numeric import (
     exact_rating,
     half_up_hundredths,
     hundredths_to_double,
+    mean_of_sum,
 )
 from cinemetric.operators.catalogue import current_catalogue, movie_genres
+from cinemetric.operators.cleaning import TYPED_TABLES_SQL
 from cinemetric.operators.ranking import top_k, top_k_per_group
 
 
@@ -29,7 +31,7 @@ def movie_sums(ratings: DataFrame) -> DataFrame:
 
 def exact_mean(sum_col: str = "rating_sum", count_col: str = "rating_count"):
     """The exact mean of a decimal sum, as a double."""
-    return (F.col(sum_col) / F.col(count_col)).cast("double")
+    return mean_of_sum(sum_col, count_col)
 
 
 def movie_rating_stats(ratings: DataFrame) -> DataFrame:
@@ -150,3 +152,60 @@ def movies_without_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Current catalogue movies that nobody has rated, with their current title."""
     rated = ratings.select("movie_id").distinct()
     return current_catalogue(movies).join(rated, "movie_id", "left_anti").select("movie_id", "title")
+
+
+# ----------------------------------------------------------------------------
+# DuckDB reference SQL over the landed tables, used to test the operators above.
+# Ratings are summed as integers scaled by 10^10, so rounding half up is exact.
+
+_MOVIE_SUMS_SQL = """movie_sums AS (
+  SELECT movie_id, count(*) AS n,
+         sum(CAST(CAST(rating AS DECIMAL(18,10)) * 10000000000 AS HUGEINT)) AS s
+  FROM ratings GROUP BY movie_id),
+movie_means AS (
+  SELECT movie_id, n, s, (200 * s + n * 10000000000) // (2 * n * 10000000000) AS h FROM movie_sums)"""
+
+MOVIE_RATING_STATS_SQL = f"""{TYPED_TABLES_SQL}
+SELECT movie_id, count(*) AS rating_count,
+       CAST(sum(CAST(rating AS DECIMAL(18,10))) AS DOUBLE) / count(*) AS avg_rating,
+       min(rating) AS min_rating, max(rating) AS max_rating, count(DISTINCT user_id) AS user_count
+FROM ratings GROUP BY movie_id
+"""
+
+TOP_RATED_MOVIES_SQL = f"""{TYPED_TABLES_SQL}, {_MOVIE_SUMS_SQL}
+SELECT m.movie_id, CAST(m.h AS DOUBLE) / 100 AS avg_rating, m.n AS rating_count, c.title
+FROM movie_means m JOIN movies c ON m.movie_id = c.movie_id
+WHERE m.n >= 15
+ORDER BY m.h DESC, m.movie_id, c.title LIMIT 20
+"""
+
+TOP_RATED_MOVIES_BY_GENRE_SQL = f"""{TYPED_TABLES_SQL}, {_MOVIE_SUMS_SQL},
+cand AS (SELECT DISTINCT g.genre, g.movie_id FROM movie_genres g)
+SELECT genre, CAST(rank AS INTEGER) AS rank, movie_id, avg_rating, rating_count FROM (
+  SELECT c.genre, row_number() OVER (PARTITION BY c.genre ORDER BY m.h DESC, m.movie_id) AS rank,
+         m.movie_id, CAST(m.h AS DOUBLE) / 100 AS avg_rating, m.n AS rating_count
+  FROM cand c JOIN movie_means m ON c.movie_id = m.movie_id WHERE m.n >= 15)
+WHERE rank <= 10
+"""
+
+MOVIE_RATING_HISTOGRAM_SQL = f"""{TYPED_TABLES_SQL}
+SELECT movie_id, rating, count(*) AS rating_count FROM ratings GROUP BY movie_id, rating
+"""
+
+POLARIZING_MOVIES_SQL = f"""{TYPED_TABLES_SQL}
+SELECT movie_id, count(*) AS rating_count,
+       CAST(sum(CAST(rating AS DECIMAL(18,10))) AS DOUBLE) / count(*) AS avg_rating,
+       stddev_pop(rating) AS rating_stddev
+FROM ratings GROUP BY movie_id HAVING count(*) >= 15
+ORDER BY round(stddev_pop(rating), 12) DESC, movie_id LIMIT 20
+"""
+
+ORPHAN_RATINGS_SQL = f"""{TYPED_TABLES_SQL}
+SELECT movie_id, count(*) AS rating_count, count(DISTINCT user_id) AS user_count
+FROM ratings WHERE movie_id NOT IN (SELECT movie_id FROM movies) GROUP BY movie_id
+"""
+
+MOVIES_WITHOUT_RATINGS_SQL = f"""{TYPED_TABLES_SQL},
+cur AS (SELECT movie_id, arg_max(title, (landed_at, title, genres)) AS title FROM movies GROUP BY movie_id)
+SELECT movie_id, title FROM cur WHERE movie_id NOT IN (SELECT movie_id FROM ratings)
+"""

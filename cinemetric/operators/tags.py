@@ -9,6 +9,7 @@ from cinemetric.functions.numeric import decimal_literal, half_up_hundredths, ha
 from cinemetric.functions.parsing import parse_id
 from cinemetric.functions.text import normalize_tag
 from cinemetric.operators.catalogue import movie_genres
+from cinemetric.operators.cleaning import TYPED_TABLES_SQL
 from cinemetric.operators.movies import movie_sums
 from cinemetric.operators.ranking import top_k, top_k_per_group
 
@@ -150,3 +151,46 @@ def tag_genre_association(tags: DataFrame, movies: DataFrame) -> DataFrame:
         .groupBy("genre", "tag")
         .agg(F.count(F.lit(1)).alias("movie_count"))
     )
+
+
+# ----------------------------------------------------------------------------
+# DuckDB reference SQL over the landed tables, used to test the operators above.
+
+_COHORT_SQL = """cohort_sums AS (
+  SELECT movie_id, count(*) AS n, sum(CAST(rating AS DECIMAL(18,10))) AS s FROM ratings GROUP BY movie_id),
+pairs AS (SELECT DISTINCT movie_id, tag FROM tags WHERE tag <> '')"""
+
+HIGH_SCORE_TAGS_SQL = f"""{TYPED_TABLES_SQL}, {_COHORT_SQL}
+SELECT tag, count(*) AS tag_count FROM pairs
+WHERE movie_id IN (SELECT movie_id FROM cohort_sums WHERE s >= 4.0 * n)
+GROUP BY tag ORDER BY tag_count DESC, tag LIMIT 10
+"""
+
+LOW_SCORE_TAGS_SQL = f"""{TYPED_TABLES_SQL}, {_COHORT_SQL}
+SELECT tag, count(*) AS tag_count FROM pairs
+WHERE movie_id IN (SELECT movie_id FROM cohort_sums WHERE s <= 2.0 * n)
+GROUP BY tag ORDER BY tag_count DESC, tag LIMIT 10
+"""
+
+TAG_RATING_PREFERENCE_SQL = f"""{TYPED_TABLES_SQL}, {_COHORT_SQL},
+means AS (SELECT movie_id,
+                 (200 * CAST(s * 10000000000 AS HUGEINT) + n * 10000000000) // (2 * n * 10000000000) AS h
+          FROM cohort_sums)
+SELECT tag, CAST((2 * sum(h) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS tag_avg_rating,
+       count(*) AS movie_count, count(*) AS pair_count
+FROM pairs JOIN means USING (movie_id)
+GROUP BY tag HAVING count(*) >= 10
+ORDER BY tag_avg_rating DESC, tag
+"""
+
+TAG_FREQUENCY_SQL = f"""{TYPED_TABLES_SQL}
+SELECT tag, count(*) AS line_count, count(DISTINCT movie_id) AS movie_count,
+       count(DISTINCT user_id) AS user_count
+FROM tags WHERE tag <> '' GROUP BY tag
+"""
+
+TAG_GENRE_ASSOCIATION_SQL = f"""{TYPED_TABLES_SQL}, {_COHORT_SQL}
+SELECT g.genre, p.tag, count(DISTINCT p.movie_id) AS movie_count
+FROM pairs p JOIN (SELECT DISTINCT movie_id, genre FROM movie_genres) g ON p.movie_id = g.movie_id
+GROUP BY g.genre, p.tag
+"""

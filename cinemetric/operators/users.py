@@ -10,9 +10,11 @@ from cinemetric.functions.numeric import (
     exact_rating,
     half_up_hundredths,
     hundredths_to_double,
+    mean_of_sum,
     percent,
 )
 from cinemetric.operators.catalogue import movie_genres, numbered_top_genres
+from cinemetric.operators.cleaning import TYPED_TABLES_SQL
 from cinemetric.operators.ranking import top_k
 
 CONSISTENCY_LEVELS = ("high", "moderate", "inconsistent")
@@ -142,7 +144,7 @@ def user_rating_stats(ratings: DataFrame) -> DataFrame:
         "user_id",
         "rating_count",
         "movie_count",
-        (F.col("rating_sum") / F.col("rating_count")).cast("double").alias("avg_rating"),
+        mean_of_sum("rating_sum", "rating_count").alias("avg_rating"),
         F.timestamp_seconds("first_s").alias("first_rated_at"),
         F.timestamp_seconds("last_s").alias("last_rated_at"),
     )
@@ -172,7 +174,7 @@ def genre_rating_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         "genre",
         "rating_count",
         "user_count",
-        (F.col("rating_sum") / F.col("rating_count")).cast("double").alias("avg_rating"),
+        mean_of_sum("rating_sum", "rating_count").alias("avg_rating"),
     )
 
 
@@ -252,3 +254,104 @@ __all__ = [
     "user_genre_preference",
     "user_rating_stats",
 ]
+
+
+# ----------------------------------------------------------------------------
+# DuckDB reference SQL over the landed tables, used to test the operators above.
+# Means are rounded half up on exact integers: ratings scaled by 10^10.
+
+RATING_DISTRIBUTION_SQL = f"""{TYPED_TABLES_SQL},
+c AS (SELECT rating, count(*) AS rating_count FROM ratings GROUP BY rating)
+SELECT rating, rating_count,
+       CAST((20000 * rating_count + sum(rating_count) OVER ()) // (2 * sum(rating_count) OVER ()) AS DOUBLE)
+         / 100 AS share_pct
+FROM c ORDER BY rating
+"""
+
+TOP_ACTIVE_USERS_SQL = f"""{TYPED_TABLES_SQL}
+SELECT user_id, count(*) AS rating_count FROM ratings
+GROUP BY user_id ORDER BY rating_count DESC, user_id LIMIT 50
+"""
+
+TOP_USER_CONTRIBUTION_SQL = f"""{TYPED_TABLES_SQL},
+u AS (SELECT user_id, count(*) AS n FROM ratings GROUP BY user_id),
+k AS (SELECT CASE WHEN count(*) = 0 THEN 0 ELSE greatest(1, CAST(floor(count(*) * 0.1) AS BIGINT)) END AS k,
+             sum(n) AS total FROM u),
+ranked AS (SELECT n, row_number() OVER (ORDER BY n DESC, user_id) AS r FROM u)
+SELECT CAST(k.k AS BIGINT) AS top_user_count,
+       CASE WHEN k.total IS NULL THEN NULL
+            ELSE CAST((20000 * (SELECT coalesce(sum(n), 0) FROM ranked WHERE r <= k.k) + k.total)
+                      // (2 * k.total) AS DOUBLE) / 100 END AS contribution_pct
+FROM k
+"""
+
+USER_GENRE_PREFERENCE_SQL = f"""{TYPED_TABLES_SQL},
+top AS (SELECT user_id FROM ratings GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 10)
+SELECT r.user_id, g.genre, count(*) AS rating_count
+FROM ratings r JOIN movie_genres g ON r.movie_id = g.movie_id
+WHERE r.user_id IN (SELECT user_id FROM top)
+GROUP BY r.user_id, g.genre ORDER BY r.user_id, rating_count DESC, g.genre
+"""
+
+_CONSISTENCY_CTES_SQL = f"""{TYPED_TABLES_SQL},
+tg AS (SELECT genre, row_number() OVER (ORDER BY count(*) DESC, genre) AS slot
+       FROM movie_genres GROUP BY genre ORDER BY count(*) DESC, genre LIMIT 2),
+j AS (SELECT r.user_id, tg.slot, CAST(CAST(r.rating AS DECIMAL(18,10)) * 10000000000 AS HUGEINT) AS v
+      FROM ratings r JOIN movie_genres g ON r.movie_id = g.movie_id JOIN tg ON g.genre = tg.genre),
+u AS (SELECT user_id,
+             sum(CASE WHEN slot = 1 THEN v END) AS sa, count(CASE WHEN slot = 1 THEN 1 END) AS na,
+             sum(CASE WHEN slot = 2 THEN v END) AS sb, count(CASE WHEN slot = 2 THEN 1 END) AS nb
+      FROM j GROUP BY user_id HAVING count(CASE WHEN slot = 1 THEN 1 END) > 0
+                                 AND count(CASE WHEN slot = 2 THEN 1 END) > 0),
+h AS (SELECT user_id,
+             (200 * sa + na * 10000000000) // (2 * na * 10000000000) AS ha,
+             (200 * sb + nb * 10000000000) // (2 * nb * 10000000000) AS hb FROM u),
+consistency AS (
+  SELECT user_id,
+         (SELECT genre FROM tg WHERE slot = 1) AS genre_a,
+         (SELECT genre FROM tg WHERE slot = 2) AS genre_b,
+         CAST(ha AS DOUBLE) / 100 AS avg_rating_a,
+         CAST(hb AS DOUBLE) / 100 AS avg_rating_b,
+         CAST(abs(ha - hb) AS DOUBLE) / 100 AS rating_gap,
+         CASE WHEN abs(ha - hb) < 50 THEN 'high' WHEN abs(ha - hb) < 100 THEN 'moderate'
+              ELSE 'inconsistent' END AS consistency_level
+  FROM h)"""
+
+USER_GENRE_CONSISTENCY_SQL = f"""{_CONSISTENCY_CTES_SQL}
+SELECT * FROM consistency
+"""
+
+CONSISTENCY_DISTRIBUTION_SQL = f"""{_CONSISTENCY_CTES_SQL}
+SELECT consistency_level, count(*) AS user_count FROM consistency GROUP BY consistency_level
+"""
+
+USER_ACTIVITY_HISTOGRAM_SQL = f"""{TYPED_TABLES_SQL}
+SELECT n AS rating_count, count(*) AS user_count
+FROM (SELECT user_id, count(*) AS n FROM ratings GROUP BY user_id) GROUP BY n
+"""
+
+USER_RATING_STATS_SQL = f"""{TYPED_TABLES_SQL}
+SELECT user_id, count(*) AS rating_count, count(DISTINCT movie_id) AS movie_count,
+       CAST(sum(CAST(rating AS DECIMAL(18,10))) AS DOUBLE) / count(*) AS avg_rating,
+       to_timestamp(min(rated_at)) AS first_rated_at, to_timestamp(max(rated_at)) AS last_rated_at
+FROM ratings GROUP BY user_id
+"""
+
+USER_GENRE_COUNTS_SQL = f"""{TYPED_TABLES_SQL}
+SELECT r.user_id, g.genre, count(*) AS rating_count
+FROM ratings r JOIN movie_genres g ON r.movie_id = g.movie_id GROUP BY r.user_id, g.genre
+"""
+
+USER_FAVOURITE_GENRE_SQL = f"""{TYPED_TABLES_SQL},
+c AS (SELECT r.user_id, g.genre, count(*) AS rating_count
+      FROM ratings r JOIN movie_genres g ON r.movie_id = g.movie_id GROUP BY r.user_id, g.genre)
+SELECT user_id, genre, rating_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY rating_count DESC, genre) AS rn FROM c)
+WHERE rn = 1
+"""
+
+GENRE_RATING_SUMMARY_SQL = f"""{TYPED_TABLES_SQL}
+SELECT g.genre, count(*) AS rating_count, count(DISTINCT r.user_id) AS user_count,
+       CAST(sum(CAST(r.rating AS DECIMAL(18,10))) AS DOUBLE) / count(*) AS avg_rating
+FROM ratings r JOIN movie_genres g ON r.movie_id = g.movie_id GROUP BY g.genre
+"""
