@@ -11,6 +11,7 @@ from cinemetric.functions.numeric import (
     hundredths_to_double,
     mean_of_sum,
 )
+from cinemetric.functions.text import release_year
 from cinemetric.operators.catalogue import current_catalogue, movie_genres
 from cinemetric.operators.cleaning import TYPED_TABLES_SQL
 from cinemetric.operators.ranking import top_k, top_k_per_group
@@ -154,6 +155,29 @@ def movies_without_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return current_catalogue(movies).join(rated, "movie_id", "left_anti").select("movie_id", "title")
 
 
+
+def release_decade_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Catalogue size and ratings per release decade (NULL when a title has no year).
+
+    Each movie's current catalogue row gives its year. Ratings are reduced
+    per movie before the join, so the hot movie contributes one row.
+    """
+    current = current_catalogue(movies).select(
+        "movie_id", (release_year("title") - F.pmod(release_year("title"), F.lit(10))).alias("decade")
+    )
+    joined = current.join(movie_sums(ratings), "movie_id", "left")
+    out = joined.groupBy("decade").agg(
+        F.count(F.lit(1)).alias("movie_count"),
+        F.coalesce(F.sum("rating_count"), F.lit(0)).cast("bigint").alias("rating_count"),
+        F.sum("rating_sum").alias("rating_sum"),
+    )
+    return out.select(
+        F.col("decade").cast("int").alias("decade"),
+        "movie_count",
+        "rating_count",
+        F.when(F.col("rating_count") > 0, mean_of_sum("rating_sum", "rating_count")).alias("avg_rating"),
+    )
+
 # ----------------------------------------------------------------------------
 # DuckDB reference SQL over the landed tables, used to test the operators above.
 # Ratings are summed as integers scaled by 10^10, so rounding half up is exact.
@@ -209,3 +233,16 @@ MOVIES_WITHOUT_RATINGS_SQL = f"""{TYPED_TABLES_SQL},
 cur AS (SELECT movie_id, arg_max(title, (landed_at, title, genres)) AS title FROM movies GROUP BY movie_id)
 SELECT movie_id, title FROM cur WHERE movie_id NOT IN (SELECT movie_id FROM ratings)
 """
+
+RELEASE_DECADE_SUMMARY_SQL = f"""{TYPED_TABLES_SQL},
+cur AS (SELECT movie_id, arg_max(title, (landed_at, title, genres)) AS title FROM movies GROUP BY movie_id),
+y AS (SELECT movie_id,
+             CASE WHEN regexp_matches(rtrim(title, ' '), '\\(([0-9]{{4}})\\)$')
+                  THEN CAST(regexp_extract(rtrim(title, ' '), '\\(([0-9]{{4}})\\)$', 1) AS INTEGER) END AS year
+      FROM cur),
+r AS (SELECT movie_id, count(*) AS n, sum(CAST(rating AS DECIMAL(18,10))) AS s FROM ratings GROUP BY movie_id)
+SELECT CAST(y.year - y.year % 10 AS INTEGER) AS decade, count(*) AS movie_count,
+       CAST(coalesce(sum(r.n), 0) AS BIGINT) AS rating_count,
+       CASE WHEN sum(r.n) > 0 THEN CAST(sum(r.s) AS DOUBLE) / sum(r.n) END AS avg_rating
+FROM y LEFT JOIN r USING (movie_id) GROUP BY 1
+"""

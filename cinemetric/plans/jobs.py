@@ -14,11 +14,15 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cinemetric.operators import activity as activity_ops
+from cinemetric.operators import approx as approx_ops
 from cinemetric.operators import audit as audit_ops
 from cinemetric.operators import catalogue as catalogue_ops
 from cinemetric.operators import cleaning as cleaning_ops
 from cinemetric.operators import movies as movie_ops
+from cinemetric.operators import quality as quality_ops
 from cinemetric.operators import tags as tag_ops
+from cinemetric.operators import upserts as upsert_ops
 from cinemetric.operators import users as user_ops
 from cinemetric.plans import reports as report_plans
 from cinemetric.plans.workspace import run_folder
@@ -255,6 +259,87 @@ def tag_genre_association(spark: SparkSession, base_dir: str) -> DataFrame:
     return tag_ops.tag_genre_association(tags(spark, base_dir), movies(spark, base_dir))
 
 
+def release_decade_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return movie_ops.release_decade_summary(ratings(spark, base_dir), movies(spark, base_dir))
+
+
+# ----------------------------------------------------------------------------
+# Landing quality and activity over time
+
+
+def repeated_rating_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality_ops.repeated_rating_lines(ratings_raw(spark, base_dir))
+
+
+def dedup_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the de-duplicated ratings table and return it read back."""
+    path = f"{run_folder(spark, 'dedup_ratings')}/ratings_dedup"
+    write_table(quality_ops.dedup_ratings(ratings(spark, base_dir)), path)
+    return read_table(spark, path)
+
+
+def landing_file_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality_ops.landing_file_audit(ratings_raw(spark, base_dir))
+
+
+def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality_ops.late_arrival_report(ratings(spark, base_dir))
+
+
+def monthly_rating_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity_ops.monthly_rating_volume(ratings(spark, base_dir))
+
+
+def hourly_activity_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity_ops.hourly_activity_profile(ratings(spark, base_dir))
+
+
+def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity_ops.cohort_retention(ratings(spark, base_dir))
+
+
+def rating_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity_ops.rating_sessions(ratings(spark, base_dir))
+
+
+def trending_movies_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity_ops.trending_movies_weekly(ratings(spark, base_dir))
+
+
+# ----------------------------------------------------------------------------
+# Standing tables merged by landing day
+
+
+def latest_ratings_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge every landing day into a standing latest-ratings table and read it."""
+    path = f"{run_folder(spark, 'latest_ratings')}/latest_ratings"
+    upsert_ops.merge_ratings_by_day(spark, ratings(spark, base_dir), path)
+    return upsert_ops.read_latest_ratings(spark, path)
+
+
+def movie_catalogue_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge every landing day of the catalogue into a standing catalogue and read it."""
+    path = f"{run_folder(spark, 'catalogue')}/catalogue"
+    upsert_ops.merge_catalogue_by_day(spark, movies(spark, base_dir), path)
+    return upsert_ops.read_catalogue(spark, path)
+
+
+# ----------------------------------------------------------------------------
+# Approximate statistics
+
+
+def approx_distinct_raters_per_movie(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx_ops.approx_distinct_raters_per_movie(ratings(spark, base_dir))
+
+
+def approx_movie_median_rating(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx_ops.approx_movie_median_rating(ratings(spark, base_dir))
+
+
+def approx_user_activity_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx_ops.approx_user_activity_percentiles(ratings(spark, base_dir))
+
+
 # ----------------------------------------------------------------------------
 # Pipelines
 
