@@ -19,13 +19,15 @@ from cinemetric.operators import approx as approx_ops
 from cinemetric.operators import audit as audit_ops
 from cinemetric.operators import catalogue as catalogue_ops
 from cinemetric.operators import cleaning as cleaning_ops
+from cinemetric.operators import graph as graph_ops
 from cinemetric.operators import movies as movie_ops
 from cinemetric.operators import quality as quality_ops
+from cinemetric.operators import similarity as similarity_ops
 from cinemetric.operators import tags as tag_ops
 from cinemetric.operators import upserts as upsert_ops
 from cinemetric.operators import users as user_ops
 from cinemetric.plans import reports as report_plans
-from cinemetric.plans.workspace import run_folder
+from cinemetric.plans.workspace import run_folder, shared_root
 from cinemetric.sources.landed import read_landed, read_table, write_table
 from cinemetric.sources.reports import read_report, write_report
 
@@ -340,6 +342,24 @@ def approx_user_activity_percentiles(spark: SparkSession, base_dir: str) -> Data
     return approx_ops.approx_user_activity_percentiles(ratings(spark, base_dir))
 
 
+# ----------------------------------------------------------------------------
+# Graph and item-to-item similarity
+
+
+def user_movie_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connected components of the user–movie graph (rounds checkpoint to the shared folder)."""
+    shared_root(spark)
+    return graph_ops.user_movie_components(ratings(spark, base_dir))
+
+
+def co_rated_movie_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return similarity_ops.co_rated_movie_pairs(ratings(spark, base_dir))
+
+
+def movie_similarity_topk(spark: SparkSession, base_dir: str) -> DataFrame:
+    return similarity_ops.movie_similarity_topk(ratings(spark, base_dir))
+
+
 # ----------------------------------------------------------------------------
 # Pipelines
 
