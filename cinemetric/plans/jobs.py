@@ -20,6 +20,7 @@ from cinemetric.operators import audit as audit_ops
 from cinemetric.operators import catalogue as catalogue_ops
 from cinemetric.operators import cleaning as cleaning_ops
 from cinemetric.operators import graph as graph_ops
+from cinemetric.operators import models as model_ops
 from cinemetric.operators import movies as movie_ops
 from cinemetric.operators import quality as quality_ops
 from cinemetric.operators import similarity as similarity_ops
@@ -360,6 +361,31 @@ def movie_similarity_topk(spark: SparkSession, base_dir: str) -> DataFrame:
     return similarity_ops.movie_similarity_topk(ratings(spark, base_dir))
 
 
+# ----------------------------------------------------------------------------
+# Rating models
+
+
+def baseline_bias_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Regularised global, user and movie biases (rounds checkpoint to the shared folder)."""
+    shared_root(spark)
+    return model_ops.baseline_bias_model(ratings(spark, base_dir))
+
+
+def als_rating_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    shared_root(spark)
+    return model_ops.als_rating_model(ratings(spark, base_dir))
+
+
+def top_n_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    shared_root(spark)
+    return model_ops.top_n_recommendations(ratings(spark, base_dir), movies(spark, base_dir))
+
+
+def rating_model_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
+    shared_root(spark)
+    return model_ops.rating_model_evaluation(ratings(spark, base_dir))
+
+
 # ----------------------------------------------------------------------------
 # Pipelines
 
