@@ -59,13 +59,14 @@ def movie_reject_reason() -> Column:
     return _id_reason("movie_id", required=("title",))
 
 
-def clean_ratings(raw: DataFrame) -> DataFrame:
+def clean_ratings(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Type raw rating lines, dropping lines with a missing or malformed field.
 
     Kept: both ids are integers fitting 32 bits (surrounding white space
     ignored), and the rating, exactly as written, is digits and dots forming one
     decimal number in [0, 5]. ``rated_at`` is the integer it holds, else NULL.
-    Repeated lines stay repeated; header lines fail the checks.
+    Repeated lines stay repeated; header lines fail the checks. ``carry``
+    names raw columns (such as ``src_file``) to keep alongside.
     """
     uid, mid = parse_id("user_id"), parse_id("movie_id")
     rating = F.col("rating")
@@ -82,10 +83,11 @@ def clean_ratings(raw: DataFrame) -> DataFrame:
         parse_rating(rating).alias("rating"),
         parse_epoch_seconds("rated_at").alias("rated_at"),
         F.col("landed_at"),
+        *carry,
     )
 
 
-def clean_tags(raw: DataFrame, default: str = "unknown") -> DataFrame:
+def clean_tags(raw: DataFrame, default: str = "unknown", carry: tuple[str, ...] = ()) -> DataFrame:
     """Type raw tag lines whose ids are valid; default, trim and strip the tag.
 
     A missing tag becomes ``default``; otherwise spaces are trimmed, then every
@@ -99,6 +101,7 @@ def clean_tags(raw: DataFrame, default: str = "unknown") -> DataFrame:
         clean_tag("tag", default).alias("tag"),
         parse_epoch_seconds("tagged_at").alias("tagged_at"),
         F.col("landed_at"),
+        *carry,
     )
 
 
