@@ -28,6 +28,8 @@ RATING_NUMBER = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # fraction, or 5 with an all-zero fraction. Checking the text keeps values such
 # as ``5.0000000000000000001`` out, which a double would round to 5.
 RATING_IN_RANGE = r"^0*([0-4]?(\.[0-9]*)?|5(\.0*)?)\z"
+# Both checks at once: a digit first (after an optional dot), then a number in [0, 5].
+RATING_VALID = r"^(?=\.?[0-9])(0*[0-4]?(\.[0-9]*)?|0*5(\.0*)?)\z"
 
 
 def parse_integer(field: Column | str, type_name: str = "int") -> Column:
@@ -69,6 +71,12 @@ def rating_is_valid_number(field: Column | str) -> Column:
     return c.rlike(RATING_NUMBER) & c.rlike(RATING_IN_RANGE)
 
 
+def rating_is_valid(field: Column | str) -> Column:
+    """True when the rating, exactly as written, is one decimal number within [0, 5]."""
+    c = F.col(field) if isinstance(field, str) else field
+    return c.rlike(RATING_VALID)
+
+
 def parse_rating(field: Column | str) -> Column:
     """The rating as a double (only meaningful once the rating checks pass)."""
     c = F.col(field) if isinstance(field, str) else field

@@ -16,6 +16,7 @@ from cinemetric.functions.parsing import (
     parse_id,
     parse_rating,
     rating_has_bad_chars,
+    rating_is_valid,
     rating_is_valid_number,
 )
 from cinemetric.functions.text import clean_genres, clean_tag
@@ -59,6 +60,12 @@ def movie_reject_reason() -> Column:
     return _id_reason("movie_id", required=("title",))
 
 
+def rating_line_is_clean() -> Column:
+    """True for a raw rating line that :func:`clean_ratings` keeps."""
+    # One pattern covers the missing, format and value checks of a rating.
+    return rating_is_valid(F.col("rating")) & parse_id("user_id").isNotNull() & parse_id("movie_id").isNotNull()
+
+
 def clean_ratings(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Type raw rating lines, dropping lines with a missing or malformed field.
 
@@ -70,14 +77,7 @@ def clean_ratings(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """
     uid, mid = parse_id("user_id"), parse_id("movie_id")
     rating = F.col("rating")
-    keep = (
-        ~is_missing(rating)
-        & ~rating_has_bad_chars(rating)
-        & rating_is_valid_number(rating)
-        & uid.isNotNull()
-        & mid.isNotNull()
-    )
-    return raw.where(keep).select(
+    return raw.where(rating_line_is_clean()).select(
         uid.alias("user_id"),
         mid.alias("movie_id"),
         parse_rating(rating).alias("rating"),
