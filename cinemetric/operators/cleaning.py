@@ -214,7 +214,7 @@ movie_genres AS (
   WHERE genre <> ''
 )"""
 
-_SQL_RATING_REASON = rf"""CASE
+RATING_REJECT_REASON_SQL = rf"""CASE
   WHEN user_id IS NULL OR trim(user_id, ' ') = '' OR movie_id IS NULL OR trim(movie_id, ' ') = ''
        OR rating IS NULL OR trim(rating, ' ') = '' THEN 'missing_field'
   WHEN NOT regexp_full_match(rating, '[0-9.]+') THEN 'bad_rating_format'
@@ -226,14 +226,14 @@ END"""
 
 QUARANTINE_RATINGS_SQL = f"""
 SELECT * FROM (
-  SELECT user_id, movie_id, rating, rated_at, landed_at, src_file, {_SQL_RATING_REASON} AS reason
+  SELECT user_id, movie_id, rating, rated_at, landed_at, src_file, {RATING_REJECT_REASON_SQL} AS reason
   FROM ratings_raw
 ) WHERE reason IS NOT NULL
 """
 
 REJECT_SUMMARY_SQL = f"""
 SELECT table_name, reason, count(*) AS row_count FROM (
-  SELECT 'ratings_raw' AS table_name, {_SQL_RATING_REASON} AS reason FROM ratings_raw
+  SELECT 'ratings_raw' AS table_name, {RATING_REJECT_REASON_SQL} AS reason FROM ratings_raw
   UNION ALL
   SELECT 'tags_raw', CASE
     WHEN user_id IS NULL OR trim(user_id, ' ') = '' OR movie_id IS NULL OR trim(movie_id, ' ') = ''
