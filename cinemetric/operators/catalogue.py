@@ -46,10 +46,10 @@ def genre_distribution(movies: DataFrame) -> DataFrame:
     per_genre = movie_genres(movies).groupBy("genre").agg(
         F.countDistinct("movie_id").alias("movie_count")
     )
-    total = movies.agg(F.count(F.lit(1)).alias("catalogue_rows"))
+    # The catalogue size is a scalar subquery: one global count, no join.
+    total = movies.agg(F.count(F.lit(1))).scalar()
     return (
-        per_genre.crossJoin(total)
-        .select("genre", "movie_count", percent("movie_count", "catalogue_rows").alias("share_pct"))
+        per_genre.select("genre", "movie_count", percent("movie_count", total).alias("share_pct"))
         .orderBy(F.desc("movie_count"), F.asc("genre"))
     )
 

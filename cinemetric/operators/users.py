@@ -208,21 +208,19 @@ def user_genre_consistency(
         )
         .where((F.col("n_a") > 0) & (F.col("n_b") > 0))
     )
-    names = genres.agg(
-        F.max(F.when(F.col("slot") == 1, F.col("genre"))).alias("genre_a"),
-        F.max(F.when(F.col("slot") == 2, F.col("genre"))).alias("genre_b"),
-    )
+    # The two genre names are scalar subqueries over the two-row genre list.
+    genre_a = genres.agg(F.max(F.when(F.col("slot") == 1, F.col("genre")))).scalar()
+    genre_b = genres.agg(F.max(F.when(F.col("slot") == 2, F.col("genre")))).scalar()
     lo, hi = (int(round(b * 100)) for b in bounds)
     ha = half_up_hundredths("sum_a", "n_a")
     hb = half_up_hundredths("sum_b", "n_b")
     gap = F.abs(F.col("ha") - F.col("hb"))
     return (
         per_user.select("user_id", ha.alias("ha"), hb.alias("hb"))
-        .crossJoin(F.broadcast(names))
         .select(
             "user_id",
-            "genre_a",
-            "genre_b",
+            genre_a.alias("genre_a"),
+            genre_b.alias("genre_b"),
             hundredths_to_double("ha").alias("avg_rating_a"),
             hundredths_to_double("hb").alias("avg_rating_b"),
             hundredths_to_double(gap).alias("rating_gap"),
