@@ -158,6 +158,30 @@ def reject_summary(ratings_raw: DataFrame, tags_raw: DataFrame, movies_raw: Data
     return out
 
 
+
+def rejected_tag_lines(tags_raw: DataFrame, movies_raw: DataFrame) -> DataFrame:
+    """Every raw tag and catalogue line that cleaning drops, unchanged, with its first failing rule.
+
+    Returns ``table_name, line, landed_at, src_file, reason``; ``line`` holds
+    the raw text fields as an array, in their landed order, so both tables fit
+    one schema.
+    """
+    tags = tags_raw.select(
+        F.lit("tags_raw").alias("table_name"),
+        F.array("user_id", "movie_id", "tag", "tagged_at").alias("line"),
+        "landed_at",
+        "src_file",
+        tag_reject_reason().alias("reason"),
+    )
+    movies = movies_raw.select(
+        F.lit("movies_raw").alias("table_name"),
+        F.array("movie_id", "title", "genres").alias("line"),
+        "landed_at",
+        "src_file",
+        movie_reject_reason().alias("reason"),
+    )
+    return tags.unionByName(movies).where(F.col("reason").isNotNull())
+
 # ----------------------------------------------------------------------------
 # DuckDB reference SQL over the landed tables, used to test the operators above.
 
@@ -250,3 +274,20 @@ SELECT table_name, reason, count(*) AS row_count FROM (
 ) WHERE reason IS NOT NULL
 GROUP BY table_name, reason
 """
+
+REJECTED_TAG_LINES_SQL = f"""
+SELECT * FROM (
+  SELECT 'tags_raw' AS table_name, [user_id, movie_id, tag, tagged_at] AS line, landed_at, src_file,
+         CASE WHEN user_id IS NULL OR trim(user_id, ' ') = '' OR movie_id IS NULL OR trim(movie_id, ' ') = ''
+                THEN 'missing_field'
+              WHEN TRY_CAST({_SQL_INT.format(f="user_id")} AS INTEGER) IS NULL
+                OR TRY_CAST({_SQL_INT.format(f="movie_id")} AS INTEGER) IS NULL THEN 'bad_id' END AS reason
+  FROM tags_raw
+  UNION ALL
+  SELECT 'movies_raw', [movie_id, title, genres], landed_at, src_file,
+         CASE WHEN movie_id IS NULL OR trim(movie_id, ' ') = '' OR title IS NULL OR trim(title, ' ') = ''
+                THEN 'missing_field'
+              WHEN TRY_CAST({_SQL_INT.format(f="movie_id")} AS INTEGER) IS NULL THEN 'bad_id' END
+  FROM movies_raw
+) WHERE reason IS NOT NULL
+"""

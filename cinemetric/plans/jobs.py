@@ -109,6 +109,13 @@ def quarantine_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, path)
 
 
+def rejected_tag_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every rejected tag and catalogue line with its reason to a quarantine table."""
+    path = f"{run_folder(spark, 'quarantine')}/tag_and_catalogue_quarantine"
+    write_table(cleaning_ops.rejected_tag_lines(tags_raw(spark, base_dir), movies_raw(spark, base_dir)), path)
+    return read_table(spark, path)
+
+
 def reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected raw lines per table and reason."""
     return cleaning_ops.reject_summary(
@@ -305,6 +312,10 @@ def rating_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity_ops.rating_sessions(ratings(spark, base_dir))
 
 
+def genre_monthly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity_ops.genre_monthly_trend(ratings(spark, base_dir), movies(spark, base_dir))
+
+
 def trending_movies_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity_ops.trending_movies_weekly(ratings(spark, base_dir))
 
