@@ -57,16 +57,22 @@ def movie_rating_stats(ratings: DataFrame) -> DataFrame:
     )
 
 
-def top_rated_movies(ratings: DataFrame, movies: DataFrame, k: int = 20, min_ratings: int = 15) -> DataFrame:
+def top_rated_movies(
+    ratings: DataFrame,
+    movies: DataFrame,
+    k: int = 20,
+    min_ratings: int = 15,
+    sums: DataFrame | None = None,
+) -> DataFrame:
     """The k best catalogued movies by mean rounded half up to 2 decimals.
 
     Only movies with at least ``min_ratings`` ratings compete. The title join
     comes before the limit: a movie with several catalogue rows takes a slot per
     row and one without a row takes none. Ties go to the smaller movie id, then
-    the smaller title.
+    the smaller title. ``sums`` may pass a precomputed :func:`movie_sums`.
     """
     stats = (
-        movie_sums(ratings)
+        (movie_sums(ratings) if sums is None else sums)
         .where(F.col("rating_count") >= min_ratings)
         .withColumn("avg_h", half_up_hundredths("rating_sum", "rating_count"))
     )

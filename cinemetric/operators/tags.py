@@ -19,8 +19,10 @@ def tag_pairs(tags: DataFrame) -> DataFrame:
     return tags.where(F.col("tag") != "").select("movie_id", "tag").distinct()
 
 
-def _score_tags(ratings: DataFrame, tags: DataFrame, threshold: float, k: int, high: bool) -> DataFrame:
-    sums = movie_sums(ratings)
+def _score_tags(
+    ratings: DataFrame, tags: DataFrame, threshold: float, k: int, high: bool, sums: DataFrame | None
+) -> DataFrame:
+    sums = movie_sums(ratings) if sums is None else sums
     bound = decimal_literal(threshold) * F.col("rating_count")
     cond = F.col("rating_sum") >= bound if high else F.col("rating_sum") <= bound
     cohort = sums.where(cond).select("movie_id")
@@ -33,21 +35,28 @@ def _score_tags(ratings: DataFrame, tags: DataFrame, threshold: float, k: int, h
     return top_k(counted, [F.desc("tag_count"), F.asc("tag")], k)
 
 
-def high_score_tags(ratings: DataFrame, tags: DataFrame, threshold: float = 4.0, k: int = 10) -> DataFrame:
+def high_score_tags(
+    ratings: DataFrame, tags: DataFrame, threshold: float = 4.0, k: int = 10, sums: DataFrame | None = None
+) -> DataFrame:
     """The k tags on the most movies whose exact mean rating is at least ``threshold``.
 
     The cohort test compares exact decimal sums (``sum >= threshold * count``),
-    so a mean of 3.996 stays out. Ties go to the smaller tag.
+    so a mean of 3.996 stays out. Ties go to the smaller tag. ``sums`` may pass
+    a precomputed :func:`movie_sums`.
     """
-    return _score_tags(ratings, tags, threshold, k, high=True)
+    return _score_tags(ratings, tags, threshold, k, True, sums)
 
 
-def low_score_tags(ratings: DataFrame, tags: DataFrame, threshold: float = 2.0, k: int = 10) -> DataFrame:
+def low_score_tags(
+    ratings: DataFrame, tags: DataFrame, threshold: float = 2.0, k: int = 10, sums: DataFrame | None = None
+) -> DataFrame:
     """The k tags on the most movies whose exact mean rating is at most ``threshold``."""
-    return _score_tags(ratings, tags, threshold, k, high=False)
+    return _score_tags(ratings, tags, threshold, k, False, sums)
 
 
-def tag_rating_preference(ratings: DataFrame, tags: DataFrame, min_movies: int = 10) -> DataFrame:
+def tag_rating_preference(
+    ratings: DataFrame, tags: DataFrame, min_movies: int = 10, sums: DataFrame | None = None
+) -> DataFrame:
     """Each tag on at least ``min_movies`` rated movies, rated by its movies' mean rating.
 
     A movie's mean is rounded half up to 2 decimals; the tag's rating is the
@@ -55,7 +64,7 @@ def tag_rating_preference(ratings: DataFrame, tags: DataFrame, min_movies: int =
     exact: means are carried as whole hundredths. ``pair_count`` counts the
     distinct (movie, tag) pairs and so always equals ``movie_count``.
     """
-    means = movie_sums(ratings).select(
+    means = (movie_sums(ratings) if sums is None else sums).select(
         "movie_id", half_up_hundredths("rating_sum", "rating_count").alias("h")
     )
     per_tag = (

@@ -38,21 +38,27 @@ def user_counts(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("rating_count"))
 
 
-def top_active_users(ratings: DataFrame, k: int = 50) -> DataFrame:
-    """The k users with the most ratings; ties go to the smaller user id."""
-    return top_k(user_counts(ratings), [F.desc("rating_count"), F.asc("user_id")], k)
+def top_active_users(ratings: DataFrame, k: int = 50, counts: DataFrame | None = None) -> DataFrame:
+    """The k users with the most ratings; ties go to the smaller user id.
+
+    ``counts`` may pass a precomputed :func:`user_counts`.
+    """
+    counts = user_counts(ratings) if counts is None else counts
+    return top_k(counts, [F.desc("rating_count"), F.asc("user_id")], k)
 
 
-def user_activity_histogram(ratings: DataFrame) -> DataFrame:
+def user_activity_histogram(ratings: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """How many users made exactly n ratings, for each n that occurs."""
     return (
-        user_counts(ratings)
+        (user_counts(ratings) if counts is None else counts)
         .groupBy("rating_count")
         .agg(F.count(F.lit(1)).alias("user_count"))
     )
 
 
-def top_user_contribution(ratings: DataFrame, fraction: float = 0.1) -> DataFrame:
+def top_user_contribution(
+    ratings: DataFrame, fraction: float = 0.1, counts: DataFrame | None = None
+) -> DataFrame:
     """Share of all ratings made by the ``max(1, floor(users * fraction))`` most active users.
 
     Computed over the activity histogram (users per rating count), which has at
@@ -61,7 +67,7 @@ def top_user_contribution(ratings: DataFrame, fraction: float = 0.1) -> DataFram
     No ranking of all users is ever gathered in one task, and ties at the border
     cannot change the result. With no ratings the row is ``(0, NULL)``.
     """
-    hist = user_activity_histogram(ratings)
+    hist = user_activity_histogram(ratings, counts)
     desc = Window.orderBy(F.desc("rating_count"))
     everything = Window.partitionBy()
     walked = hist.select(
@@ -84,7 +90,9 @@ def top_user_contribution(ratings: DataFrame, fraction: float = 0.1) -> DataFram
     )
 
 
-def user_genre_preference(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
+def user_genre_preference(
+    ratings: DataFrame, movies: DataFrame, k: int = 10, counts: DataFrame | None = None
+) -> DataFrame:
     """Ratings per genre for each of the k most active users.
 
     The users are chosen before any join (a user whose movies are all
@@ -92,7 +100,7 @@ def user_genre_preference(ratings: DataFrame, movies: DataFrame, k: int = 10) ->
     semi join, so only their ratings reach the genre join. A rating counts once
     per matching bridge row.
     """
-    top = top_active_users(ratings, k).select("user_id")
+    top = top_active_users(ratings, k, counts).select("user_id")
     mine = ratings.join(F.broadcast(top), "user_id", "left_semi")
     return (
         mine.join(movie_genres(movies), "movie_id")

@@ -411,7 +411,9 @@ def analysis_reports_run(spark: SparkSession, base_dir: str) -> DataFrame:
     ):
         write_table(clean(raw), f"{out}/tables/{name}")
     t = {name: read_table(spark, f"{out}/tables/{name}") for name in ("ratings", "tags", "movies")}
-    return report_plans.analysis_reports_run(spark, t["ratings"], t["movies"], t["tags"], f"{out}/reports")
+    return report_plans.analysis_reports_run(
+        spark, t["ratings"], t["movies"], t["tags"], f"{out}/reports", f"{out}/work"
+    )
 
 
 def export_reports_json(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -47,17 +47,17 @@ REPORTS: tuple[Report, ...] = (
     Report(
         "top_active_users",
         "user_id int, rating_count bigint",
-        lambda t: user_ops.top_active_users(t["ratings"]),
+        lambda t: user_ops.top_active_users(t["ratings"], counts=t.get("user_counts")),
     ),
     Report(
         "top_user_contribution",
         "top_user_count bigint, contribution_pct double",
-        lambda t: user_ops.top_user_contribution(t["ratings"]),
+        lambda t: user_ops.top_user_contribution(t["ratings"], counts=t.get("user_counts")),
     ),
     Report(
         "user_genre_preference",
         "user_id int, genre string, rating_count bigint",
-        lambda t: user_ops.user_genre_preference(t["ratings"], t["movies"]),
+        lambda t: user_ops.user_genre_preference(t["ratings"], t["movies"], counts=t.get("user_counts")),
     ),
     Report(
         "genre_distribution",
@@ -67,7 +67,7 @@ REPORTS: tuple[Report, ...] = (
     Report(
         "top_rated_movies",
         "movie_id int, avg_rating double, rating_count bigint, title string",
-        lambda t: movie_ops.top_rated_movies(t["ratings"], t["movies"]),
+        lambda t: movie_ops.top_rated_movies(t["ratings"], t["movies"], sums=t.get("movie_sums")),
     ),
     Report(
         "user_genre_consistency",
@@ -83,17 +83,17 @@ REPORTS: tuple[Report, ...] = (
     Report(
         "high_score_tags",
         "tag string, tag_count bigint",
-        lambda t: tag_ops.high_score_tags(t["ratings"], t["tags"]),
+        lambda t: tag_ops.high_score_tags(t["ratings"], t["tags"], sums=t.get("movie_sums")),
     ),
     Report(
         "low_score_tags",
         "tag string, tag_count bigint",
-        lambda t: tag_ops.low_score_tags(t["ratings"], t["tags"]),
+        lambda t: tag_ops.low_score_tags(t["ratings"], t["tags"], sums=t.get("movie_sums")),
     ),
     Report(
         "tag_rating_preference",
         "tag string, tag_avg_rating double, movie_count bigint, pair_count bigint",
-        lambda t: tag_ops.tag_rating_preference(t["ratings"], t["tags"]),
+        lambda t: tag_ops.tag_rating_preference(t["ratings"], t["tags"], sums=t.get("movie_sums")),
     ),
 )
 
@@ -113,15 +113,23 @@ def analysis_reports_run(
     movies: DataFrame,
     tags: DataFrame,
     report_dir: str,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Compute the eleven reports from typed tables and write each as a CSV folder.
 
-    Every report is written, empty ones with their header. The consistency
-    distribution is read back from the written consistency report instead of
-    recomputing the genre join. Returns ``report, row_count`` with the rows
-    written for each report.
+    Every report is written, empty ones with their header. With a
+    ``work_dir``, the per-movie sums and per-user counts that seven reports
+    share are aggregated once and written there, so ratings are aggregated
+    twice instead of seven times. The consistency distribution is read back
+    from the written consistency report instead of recomputing the genre
+    join. Returns ``report, row_count`` with the rows written for each report.
     """
     tables: dict[str, DataFrame] = {"ratings": ratings, "movies": movies, "tags": tags}
+    if work_dir:
+        shared = {"movie_sums": movie_ops.movie_sums(ratings), "user_counts": user_ops.user_counts(ratings)}
+        for name, df in shared.items():
+            write_table(df, f"{work_dir}/{name}")
+            tables[name] = read_table(spark, f"{work_dir}/{name}")
     rows = []
     for report in REPORTS:
         path = f"{report_dir}/{report.name}"
@@ -180,5 +188,7 @@ def full_refresh_run(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFra
         f"{out_dir}/audit",
     )
     tables = {name: read_table(spark, f"{out_dir}/tables/{name}") for name in typed}
-    analysis_reports_run(spark, tables["ratings"], tables["movies"], tables["tags"], f"{out_dir}/reports")
+    analysis_reports_run(
+        spark, tables["ratings"], tables["movies"], tables["tags"], f"{out_dir}/reports", f"{out_dir}/work"
+    )
     return export_reports_json(spark, f"{out_dir}/reports", f"{out_dir}/json")
