@@ -25,61 +25,77 @@ from cinemetric.operators.cleaning import TYPED_TABLES_SQL
 from cinemetric.operators.ranking import top_k_per_group
 from cinemetric.operators.upserts import latest_ratings
 
-# Largest number of users and movies held in one dense block.
-BLOCK_USERS = 4096
+# Largest number of users and movies held in one dense block (about 200 MB of
+# float32 presence and float64 ratings per side at these sizes).
+BLOCK_USERS = 16384
 BLOCK_MOVIES = 1024
 
 _GRAM_SCHEMA = "movie_a int, movie_b int, common long, dot double"
 
 
-def _block_products(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Co-rating counts and rating dot products of one block pair of one user block."""
-    diagonal = bool(pdf["lo"].iat[0] == pdf["hi"].iat[0])
-    left = pdf[pdf["side"] == 0]
-    right = left if diagonal else pdf[pdf["side"] == 1]
-    if left.empty or right.empty:
-        return pd.DataFrame({"movie_a": [], "movie_b": [], "common": [], "dot": []})
-    users = pd.Index(np.unique(pdf["user_id"].to_numpy()))
-    lm = np.unique(left["movie_id"].to_numpy())
-    rm = lm if diagonal else np.unique(right["movie_id"].to_numpy())
-
-    def dense(part: pd.DataFrame, movies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        rows = users.get_indexer(part["user_id"].to_numpy())
-        cols = np.searchsorted(movies, part["movie_id"].to_numpy())
-        present = np.zeros((len(users), len(movies)), dtype=np.float32)
-        values = np.zeros((len(users), len(movies)), dtype=np.float64)
-        present[rows, cols] = 1.0
-        values[rows, cols] = part["value"].to_numpy(dtype=np.float64)
-        return present, values
-
-    lp, lv = dense(left, lm)
-    rp, rv = (lp, lv) if diagonal else dense(right, rm)
-    common = lp.T @ rp
-    dots = lv.T @ rv
-    a = np.broadcast_to(lm[:, None], common.shape)
-    b = np.broadcast_to(rm[None, :], common.shape)
-    keep = (common > 0) & (a < b if diagonal else a != b)
-    ii, jj = np.nonzero(keep)
-    ma, mb = a[ii, jj], b[ii, jj]
-    return pd.DataFrame(
-        {
-            "movie_a": np.minimum(ma, mb).astype(np.int32),
-            "movie_b": np.maximum(ma, mb).astype(np.int32),
-            "common": np.rint(common[ii, jj]).astype(np.int64),
-            "dot": dots[ii, jj],
-        }
-    )
+def _block_products(min_common: int, with_dots: bool):
+    """Co-rating counts (and rating dot products) of one block pair of one user block.
+
+    With ``min_common`` above 0 the group holds every user, so its counts are
+    final and pairs below the threshold are dropped before leaving the task.
+    """
+
+    def products(pdf: pd.DataFrame) -> pd.DataFrame:
+        empty = pd.DataFrame({"movie_a": [], "movie_b": [], "common": [], "dot": []})
+        diagonal = bool(pdf["lo"].iat[0] == pdf["hi"].iat[0])
+        left = pdf[pdf["side"] == 0]
+        right = left if diagonal else pdf[pdf["side"] == 1]
+        if left.empty or right.empty:
+            return empty
+        users = pd.Index(np.unique(pdf["user_id"].to_numpy()))
+        lm = np.unique(left["movie_id"].to_numpy())
+        rm = lm if diagonal else np.unique(right["movie_id"].to_numpy())
+
+        def dense(part: pd.DataFrame, movies: np.ndarray, dtype, values: bool) -> np.ndarray:
+            rows = users.get_indexer(part["user_id"].to_numpy())
+            cols = np.searchsorted(movies, part["movie_id"].to_numpy())
+            out = np.zeros((len(users), len(movies)), dtype=dtype)
+            out[rows, cols] = part["value"].to_numpy(dtype=dtype) if values else 1.0
+            return out
+
+        lp = dense(left, lm, np.float32, False)
+        rp = lp if diagonal else dense(right, rm, np.float32, False)
+        common = lp.T @ rp
+        a = np.broadcast_to(lm[:, None], common.shape)
+        b = np.broadcast_to(rm[None, :], common.shape)
+        keep = (common >= max(min_common, 1)) & (a < b if diagonal else a != b)
+        ii, jj = np.nonzero(keep)
+        if with_dots and len(ii):
+            lv = dense(left, lm, np.float64, True)
+            rv = lv if diagonal else dense(right, rm, np.float64, True)
+            dots = (lv.T @ rv)[ii, jj]
+        else:
+            dots = np.zeros(len(ii))
+        ma, mb = a[ii, jj], b[ii, jj]
+        return pd.DataFrame(
+            {
+                "movie_a": np.minimum(ma, mb).astype(np.int32),
+                "movie_b": np.maximum(ma, mb).astype(np.int32),
+                "common": np.rint(common[ii, jj]).astype(np.int64),
+                "dot": dots,
+            }
+        )
+
+    return products
 
 
 def pair_products(
     entries: DataFrame,
+    min_common: int = 1,
+    with_dots: bool = True,
     block_users: int = BLOCK_USERS,
     block_movies: int = BLOCK_MOVIES,
 ) -> DataFrame:
     """``movie_a < movie_b, common, dot`` over distinct ``(user_id, movie_id, value)`` entries.
 
     ``common`` counts users with an entry for both movies and ``dot`` sums the
-    products of their values. Only pairs sharing at least one user appear.
+    products of their values (0 without ``with_dots``). Pairs with fewer than
+    ``min_common`` common users are left out.
     """
     sizes = entries.agg(
         F.countDistinct("user_id").alias("users"), F.countDistinct("movie_id").alias("movies")
@@ -104,10 +120,13 @@ def pair_products(
         F.greatest("i", "j").alias("hi"),
         F.when(F.col("i") <= F.col("j"), 0).otherwise(1).alias("side"),
     )
-    partial = routed.groupBy("k", "lo", "hi").applyInPandas(_block_products, _GRAM_SCHEMA)
-    return partial.groupBy("movie_a", "movie_b").agg(
-        F.sum("common").alias("common"), F.sum("dot").alias("dot")
-    )
+    # With one user block every group's counts are final and can be filtered in place.
+    in_task = min_common if k == 1 else 0
+    partial = routed.groupBy("k", "lo", "hi").applyInPandas(_block_products(in_task, with_dots), _GRAM_SCHEMA)
+    if k == 1:
+        return partial
+    summed = partial.groupBy("movie_a", "movie_b").agg(F.sum("common").alias("common"), F.sum("dot").alias("dot"))
+    return summed.where(F.col("common") >= min_common)
 
 
 def _movies_with_users(entries: DataFrame, min_users: int) -> DataFrame:
@@ -122,8 +141,8 @@ def co_rated_movie_pairs(ratings: DataFrame, min_users: int = 50) -> DataFrame:
     """
     seen = ratings.select("user_id", "movie_id").distinct()
     kept = seen.join(_movies_with_users(seen, min_users), "movie_id", "left_semi")
-    pairs = pair_products(kept.withColumn("value", F.lit(1.0)))
-    return pairs.where(F.col("common") >= min_users).select(
+    pairs = pair_products(kept.withColumn("value", F.lit(1.0)), min_users, with_dots=False)
+    return pairs.select(
         "movie_a", "movie_b", F.col("common").alias("user_count")
     )
 
@@ -138,7 +157,7 @@ def movie_similarity_topk(ratings: DataFrame, k: int = 10, min_common: int = 20)
     latest = latest_ratings(ratings).select("user_id", "movie_id", F.col("rating").alias("value"))
     norms = latest.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
     kept = latest.join(_movies_with_users(latest, min_common), "movie_id", "left_semi")
-    pairs = pair_products(kept).where(F.col("common") >= min_common)
+    pairs = pair_products(kept, min_common)
     na = norms.select(F.col("movie_id").alias("movie_a"), F.col("norm").alias("norm_a"))
     nb = norms.select(F.col("movie_id").alias("movie_b"), F.col("norm").alias("norm_b"))
     scored = (
