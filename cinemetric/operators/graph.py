@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinemetric.operators.lineage import checkpointed
+
 MAX_ROUNDS = 200
 
 
@@ -58,14 +60,19 @@ def component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
     until a round leaves the edge set unchanged; an unconverged graph after
     ``max_rounds`` raises rather than returning a wrong answer.
     """
-    current = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where(
-        F.col("a") != F.col("b")
-    ).distinct().checkpoint()
+    current = checkpointed(
+        edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        .where(F.col("a") != F.col("b"))
+        .distinct()
+    )
+    size = current.count()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        nxt = checkpointed(_small_star(_large_star(current)))
+        # Both are sets of edges: equal sizes and no new edge mean no change.
+        nxt_size = nxt.count()
+        unchanged = nxt_size == size and nxt.exceptAll(current).limit(1).count() == 0
+        current, size = nxt, nxt_size
+        if unchanged:
             break
     else:
         raise RuntimeError("connected components did not converge")
