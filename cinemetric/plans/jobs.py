@@ -10,6 +10,7 @@ cuts the lineage.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -404,12 +405,9 @@ def rating_model_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
 def analysis_reports_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Compute and write the eleven reports from freshly written typed tables."""
     out = run_folder(spark, "analysis_reports_run")
-    for name, raw, clean in (
-        ("ratings", ratings_raw(spark, base_dir), cleaning_ops.clean_ratings),
-        ("tags", tags_raw(spark, base_dir), cleaning_ops.clean_tags),
-        ("movies", movies_raw(spark, base_dir), cleaning_ops.clean_movies),
-    ):
-        write_table(clean(raw), f"{out}/tables/{name}")
+    typed = {"ratings": ratings(spark, base_dir), "tags": tags(spark, base_dir), "movies": movies(spark, base_dir)}
+    with ThreadPoolExecutor(max_workers=len(typed)) as pool:
+        list(pool.map(lambda name: write_table(typed[name], f"{out}/tables/{name}"), typed))
     t = {name: read_table(spark, f"{out}/tables/{name}") for name in ("ratings", "tags", "movies")}
     return report_plans.analysis_reports_run(
         spark, t["ratings"], t["movies"], t["tags"], f"{out}/reports", f"{out}/work"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -22,6 +23,9 @@ from cinemetric.sources.reports import export_json, read_report, write_report
 
 log = logging.getLogger(__name__)
 
+# Report jobs submitted at once; each is a full Spark job over the cluster.
+CONCURRENT_JOBS = 4
+
 
 @dataclass(frozen=True)
 class Report:
@@ -130,14 +134,25 @@ def analysis_reports_run(
         for name, df in shared.items():
             write_table(df, f"{work_dir}/{name}")
             tables[name] = read_table(spark, f"{work_dir}/{name}")
-    rows = []
-    for report in REPORTS:
-        path = f"{report_dir}/{report.name}"
-        n = _write_counted(report.build(tables), path, report.name)
-        if report.name == "user_genre_consistency":
-            tables["user_genre_consistency"] = read_report(spark, path, report.schema)
-        rows.append((report.name, n))
+
+    def run(report: Report) -> int:
+        n = _write_counted(report.build(tables), f"{report_dir}/{report.name}", report.name)
         log.info("report %s: %d rows", report.name, n)
+        return n
+
+    # Reports are independent jobs, submitted from a few threads so small ones
+    # share the cluster; the distribution waits for the consistency report it reads.
+    later = {"consistency_distribution"}
+    counts: dict[str, int] = {}
+    with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
+        futures = {r.name: pool.submit(run, r) for r in REPORTS if r.name not in later}
+        counts.update({name: f.result() for name, f in futures.items()})
+    consistency = REPORT_SCHEMAS["user_genre_consistency"]
+    tables["user_genre_consistency"] = read_report(spark, f"{report_dir}/user_genre_consistency", consistency)
+    for report in REPORTS:
+        if report.name in later:
+            counts[report.name] = run(report)
+    rows = [(name, counts[name]) for name in REPORT_NAMES]
     return spark.createDataFrame(rows, "report string, row_count bigint")
 
 
@@ -153,16 +168,18 @@ def export_reports_json(
     tag ``'007'`` stays text. A missing or unreadable folder marks that report
     ``failed`` with 0 rows, and the remaining reports are still exported.
     """
-    rows = []
-    for name in names:
+
+    def export(name: str) -> tuple[str, int, str]:
         try:
             df = read_report(spark, f"{report_dir}/{name}", REPORT_SCHEMAS[name])
             n = export_json(df, f"{json_dir}/{name}")
-            status = "ok" if n > 0 else "empty"
+            return name, n, "ok" if n > 0 else "empty"
         except (PySparkException, Py4JJavaError, OSError) as err:
             log.warning("export of %s failed: %s", name, err)
-            n, status = 0, "failed"
-        rows.append((name, n, status))
+            return name, 0, "failed"
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
+        rows = list(pool.map(export, names))
     return spark.createDataFrame(rows, "report string, row_count bigint, status string")
 
 
@@ -181,12 +198,10 @@ def full_refresh_run(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFra
         "tags": clean_tags(raw["tags_raw"]),
         "movies": clean_movies(raw["movies_raw"]),
     }
-    for name, df in typed.items():
-        write_table(df, f"{out_dir}/tables/{name}")
-    write_table(
-        cleaning_row_audit(raw["ratings_raw"], raw["tags_raw"], raw["movies_raw"]).coalesce(1),
-        f"{out_dir}/audit",
-    )
+    outputs = {f"{out_dir}/tables/{name}": df for name, df in typed.items()}
+    outputs[f"{out_dir}/audit"] = cleaning_row_audit(raw["ratings_raw"], raw["tags_raw"], raw["movies_raw"]).coalesce(1)
+    with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
+        list(pool.map(lambda item: write_table(item[1], item[0]), outputs.items()))
     tables = {name: read_table(spark, f"{out_dir}/tables/{name}") for name in typed}
     analysis_reports_run(
         spark, tables["ratings"], tables["movies"], tables["tags"], f"{out_dir}/reports", f"{out_dir}/work"
