@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinemetric.operators.cleaning import TYPED_TABLES_SQL
+from cinemetric.operators.lineage import checkpointed
 from cinemetric.operators.ranking import top_k_per_group
 from cinemetric.operators.upserts import latest_ratings
 
@@ -139,7 +140,8 @@ def co_rated_movie_pairs(ratings: DataFrame, min_users: int = 50) -> DataFrame:
 
     Repeats and re-ratings count once: the input is distinct (user, movie).
     """
-    seen = ratings.select("user_id", "movie_id").distinct()
+    # Used for block sizing and for the product: computed once, checkpointed.
+    seen = checkpointed(ratings.select("user_id", "movie_id").distinct())
     kept = seen.join(_movies_with_users(seen, min_users), "movie_id", "left_semi")
     pairs = pair_products(kept.withColumn("value", F.lit(1.0)), min_users, with_dots=False)
     return pairs.select(
@@ -154,7 +156,8 @@ def movie_similarity_topk(ratings: DataFrame, k: int = 10, min_common: int = 20)
     least ``min_common`` common users; the norms cover all of each movie's
     users. Ties go to the smaller similar movie id.
     """
-    latest = latest_ratings(ratings).select("user_id", "movie_id", F.col("rating").alias("value"))
+    # Used for the norms, block sizing and the product: computed once, checkpointed.
+    latest = checkpointed(latest_ratings(ratings).select("user_id", "movie_id", F.col("rating").alias("value")))
     norms = latest.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
     kept = latest.join(_movies_with_users(latest, min_common), "movie_id", "left_semi")
     pairs = pair_products(kept, min_common)

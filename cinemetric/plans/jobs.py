@@ -366,10 +366,12 @@ def user_movie_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def co_rated_movie_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    shared_root(spark)
     return similarity_ops.co_rated_movie_pairs(ratings(spark, base_dir))
 
 
 def movie_similarity_topk(spark: SparkSession, base_dir: str) -> DataFrame:
+    shared_root(spark)
     return similarity_ops.movie_similarity_topk(ratings(spark, base_dir))
 
 
