@@ -59,7 +59,7 @@ def cleaning_row_audit(ratings_raw: DataFrame, tags_raw: DataFrame, movies_raw:
     return out
 
 
-# DuckDB reference SQL over the landed tables, used to test the audit above.
+# DuckDB SQL over the landed tables stating the same result, used to test the audit above.
 CLEANING_ROW_AUDIT_SQL = f"""{TYPED_TABLES_SQL},
 top AS (SELECT user_id FROM ratings GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 10),
 pairs AS (SELECT DISTINCT movie_id, tag FROM tags WHERE tag <> ''),

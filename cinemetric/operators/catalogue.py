@@ -101,7 +101,7 @@ def current_catalogue(movies: DataFrame) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# DuckDB reference SQL over the landed tables, used to test the operators above.
+# DuckDB SQL over the landed tables stating the same results, used to test the operators above.
 
 MOVIE_GENRES_SQL = f"""{TYPED_TABLES_SQL}
 SELECT movie_id, genre FROM movie_genres

@@ -183,7 +183,7 @@ def rejected_tag_lines(tags_raw: DataFrame, movies_raw: DataFrame) -> DataFrame:
     return tags.unionByName(movies).where(F.col("reason").isNotNull())
 
 # ----------------------------------------------------------------------------
-# DuckDB reference SQL over the landed tables, used to test the operators above.
+# DuckDB SQL over the landed tables stating the same results, used to test the operators above.
 
 # An integer field with optional surrounding ASCII white space.
 _SQL_INT = r"regexp_extract({f}, '^[ \t\n\x0B\f\r]*([+-]?[0-9]+)[ \t\n\x0B\f\r]*$', 1)"

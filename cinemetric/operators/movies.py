@@ -185,7 +185,7 @@ def release_decade_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 # ----------------------------------------------------------------------------
-# DuckDB reference SQL over the landed tables, used to test the operators above.
+# DuckDB SQL over the landed tables stating the same results, used to test the operators above.
 # Ratings are summed as integers scaled by 10^10, so rounding half up is exact.
 
 _MOVIE_SUMS_SQL = """movie_sums AS (

@@ -194,7 +194,7 @@ def movie_similarity_topk(ratings: DataFrame, k: int = 10, min_common: int = 20)
 
 
 # ----------------------------------------------------------------------------
-# DuckDB reference SQL over the landed tables: the brute-force self-join that
+# DuckDB SQL over the landed tables: the brute-force self-join that
 # the blocked product replaces, used to test it.
 
 CO_RATED_MOVIE_PAIRS_SQL = f"""{TYPED_TABLES_SQL},

@@ -163,7 +163,7 @@ def tag_genre_association(tags: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# DuckDB reference SQL over the landed tables, used to test the operators above.
+# DuckDB SQL over the landed tables stating the same results, used to test the operators above.
 
 _COHORT_SQL = """cohort_sums AS (
   SELECT movie_id, count(*) AS n, sum(CAST(rating AS DECIMAL(18,10))) AS s FROM ratings GROUP BY movie_id),

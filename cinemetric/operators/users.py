@@ -263,7 +263,7 @@ __all__ = [
 
 
 # ----------------------------------------------------------------------------
-# DuckDB reference SQL over the landed tables, used to test the operators above.
+# DuckDB SQL over the landed tables stating the same results, used to test the operators above.
 # Means are rounded half up on exact integers: ratings scaled by 10^10.
 
 RATING_DISTRIBUTION_SQL = f"""{TYPED_TABLES_SQL},
