@@ -10,6 +10,7 @@ cuts the lineage.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -74,7 +75,9 @@ def _report(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     return read_report(spark, path, report_plans.REPORT_SCHEMAS[name])
 
 
-def _cleaned_table(spark: SparkSession, name: str, raw: DataFrame, clean: DataFrame) -> DataFrame:
+def _cleaned_table(
+    spark: SparkSession, name: str, raw: DataFrame, clean: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Write a typed table, logging row counts before and after cleaning, and read it back."""
     before, after = Observation(f"{name}_raw"), Observation(f"{name}_clean")
     raw_counted = raw.observe(before, F.count(F.lit(1)).alias("rows"))
