@@ -13,6 +13,7 @@ from cinemetric.functions.numeric import (
     mean_of_sum,
     percent,
 )
+from cinemetric.operators.activity import epoch_timestamp
 from cinemetric.operators.catalogue import movie_genres, numbered_top_genres
 from cinemetric.operators.cleaning import TYPED_TABLES_SQL
 from cinemetric.operators.ranking import top_k
@@ -153,8 +154,8 @@ def user_rating_stats(ratings: DataFrame) -> DataFrame:
         "rating_count",
         "movie_count",
         mean_of_sum("rating_sum", "rating_count").alias("avg_rating"),
-        F.timestamp_seconds("first_s").alias("first_rated_at"),
-        F.timestamp_seconds("last_s").alias("last_rated_at"),
+        epoch_timestamp("first_s").alias("first_rated_at"),
+        epoch_timestamp("last_s").alias("last_rated_at"),
     )
 
 

@@ -55,3 +55,17 @@ def test_empty_ratings_and_single_genre(spark):
     assert users.rating_distribution(r).count() == 0
     one = ratings_df(spark, [(1, 1, 4.0)])
     assert users.user_genre_consistency(one, m).count() == 0
+
+
+def test_extreme_event_times_do_not_fail(spark):
+    import datetime as dt
+
+    from cinemetric.operators import activity
+
+    landed = dt.datetime(2023, 1, 1, 2, 0)
+    rows = [(1, 1, 4.0, -(10**15), landed), (1, 2, 3.0, 10**15, landed), (1, 3, 2.0, -1, landed)]
+    df = spark.createDataFrame(rows, "user_id int, movie_id int, rating double, rated_at bigint, landed_at timestamp")
+    stats = users.user_rating_stats(df).collect()
+    assert stats[0].rating_count == 3 and stats[0].first_rated_at is None and stats[0].last_rated_at is None
+    assert activity.monthly_rating_volume(df).count() >= 1
+    assert activity.rating_sessions(df).count() == 3
