@@ -165,13 +165,14 @@ def export_reports_json(
     """Convert each report folder to JSON Lines, recording ``ok``, ``empty`` or ``failed``.
 
     Every part file of a folder is read with the report's known schema, so a
-    tag ``'007'`` stays text. A missing or unreadable folder marks that report
-    ``failed`` with 0 rows, and the remaining reports are still exported.
+    tag ``'007'`` stays text. A missing folder, or a part file that does not
+    fit the schema, marks that report ``failed`` with 0 rows, and the
+    remaining reports are still exported.
     """
 
     def export(name: str) -> tuple[str, int, str]:
         try:
-            df = read_report(spark, f"{report_dir}/{name}", REPORT_SCHEMAS[name])
+            df = read_report(spark, f"{report_dir}/{name}", REPORT_SCHEMAS[name], strict=True)
             n = export_json(df, f"{json_dir}/{name}")
             return name, n, "ok" if n > 0 else "empty"
         except (PySparkException, Py4JJavaError, OSError) as err:

@@ -50,13 +50,16 @@ def read_report(
     path: str,
     schema: T.StructType | str | None = None,
     prefix: str = "part-",
+    strict: bool = False,
 ) -> DataFrame:
     """Read a report folder back as rows, every part file included.
 
     With a ``schema`` the columns are typed as written; without one the types
-    are inferred. A missing folder raises.
+    are inferred. A missing folder raises; with ``strict`` a line that does
+    not fit the schema raises too, instead of reading as NULLs.
     """
     reader = spark.read.options(**_CSV_OPTIONS).option("multiLine", "true")
+    reader = reader.option("mode", "FAILFAST" if strict else "PERMISSIVE")
     reader = reader.option("pathGlobFilter", f"{prefix}*")
     if schema is None:
         reader = reader.option("inferSchema", "true")

@@ -82,10 +82,19 @@ def test_export_marks_missing_and_empty_reports(spark, scratch):
     write_report(spark.createDataFrame([("Drama", 3)], "genre string, movie_count bigint").selectExpr(
         "genre", "movie_count", "cast(60.0 as double) as share_pct"), os.path.join(report_dir, "genre_distribution"))
     write_report(spark.createDataFrame([], "tag string, tag_count bigint"), os.path.join(report_dir, "high_score_tags"))
+    # A damaged part file: a count that is not a number (made up for the test).
+    damaged = os.path.join(report_dir, "top_active_users")
+    os.makedirs(damaged)
+    with open(os.path.join(damaged, "part-00000.csv"), "w") as fh:
+        fh.write("user_id,rating_count\n1,12\n2,twelve\n")
+    names = ("genre_distribution", "high_score_tags", "low_score_tags", "top_active_users")
     status = {
         r.report: (r.row_count, r.status)
-        for r in reports.export_reports_json(
-            spark, report_dir, os.path.join(scratch, "json"), ("genre_distribution", "high_score_tags", "low_score_tags")
-        ).collect()
+        for r in reports.export_reports_json(spark, report_dir, os.path.join(scratch, "json"), names).collect()
+    }
+    assert status == {
+        "genre_distribution": (1, "ok"),
+        "high_score_tags": (0, "empty"),
+        "low_score_tags": (0, "failed"),
+        "top_active_users": (0, "failed"),
     }
-    assert status == {"genre_distribution": (1, "ok"), "high_score_tags": (0, "empty"), "low_score_tags": (0, "failed")}
