@@ -39,8 +39,6 @@ def cleaning_row_audit(ratings_raw: DataFrame, tags_raw: DataFrame, movies_raw:
     ratings = clean_ratings(ratings_raw)
     tags = clean_tags(tags_raw)
     movies = clean_movies(movies_raw)
-    pairs = tag_pairs(tags)
-    rated = ratings.select("movie_id").distinct()
     stages = [
         _stage("ratings_raw", ratings_raw),
         _stage("ratings_clean", ratings),
@@ -48,14 +46,33 @@ def cleaning_row_audit(ratings_raw: DataFrame, tags_raw: DataFrame, movies_raw:
         _stage("tags_clean", tags),
         _stage("movies_raw", movies_raw),
         _stage("movies_clean", movies),
-        _stage("top_users_with_genres", user_genre_preference(ratings, movies, 10).select("user_id").distinct()),
-        _stage("tag_pairs", pairs),
-        _stage("rated_movies", rated),
-        _stage("tag_pairs_rated", pairs.join(rated, "movie_id", "left_semi")),
     ]
-    out = stages[0]
-    for s in stages[1:]:
-        out = out.unionByName(s)
+    return _union(stages).unionByName(preparation_counts(ratings, tags, movies))
+
+
+def preparation_counts(ratings: DataFrame, tags: DataFrame, movies: DataFrame) -> DataFrame:
+    """The report-preparation stages of the audit, from typed tables.
+
+    A pipeline that has just written the typed tables (and observed the raw
+    and clean counts while writing) adds these four rows without touching the
+    raw tables again.
+    """
+    pairs = tag_pairs(tags)
+    rated = ratings.select("movie_id").distinct()
+    return _union(
+        [
+            _stage("top_users_with_genres", user_genre_preference(ratings, movies, 10).select("user_id").distinct()),
+            _stage("tag_pairs", pairs),
+            _stage("rated_movies", rated),
+            _stage("tag_pairs_rated", pairs.join(rated, "movie_id", "left_semi")),
+        ]
+    )
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
     return out
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cinemetric.operators import movies as movie_ops
 from cinemetric.operators import tags as tag_ops
 from cinemetric.operators import users as user_ops
-from cinemetric.operators.audit import cleaning_row_audit
+from cinemetric.operators.audit import preparation_counts
 from cinemetric.operators.catalogue import genre_distribution
 from cinemetric.operators.cleaning import clean_movies, clean_ratings, clean_tags
 from cinemetric.sources.landed import read_landed, read_table, write_table
@@ -193,17 +193,27 @@ def full_refresh_run(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFra
     tables, which cuts the lineage back to the raw scans. Returns ``report,
     row_count, status`` from the export.
     """
-    raw = {name: read_landed(spark, raw_dir, name) for name in ("ratings_raw", "tags_raw", "movies_raw")}
-    typed = {
-        "ratings": clean_ratings(raw["ratings_raw"]),
-        "tags": clean_tags(raw["tags_raw"]),
-        "movies": clean_movies(raw["movies_raw"]),
-    }
-    outputs = {f"{out_dir}/tables/{name}": df for name, df in typed.items()}
-    outputs[f"{out_dir}/audit"] = cleaning_row_audit(raw["ratings_raw"], raw["tags_raw"], raw["movies_raw"]).coalesce(1)
+    cleaners = {"ratings": clean_ratings, "tags": clean_tags, "movies": clean_movies}
+    observed: dict[str, tuple[Observation, Observation]] = {}
+
+    def clean_and_write(name: str) -> None:
+        # Raw and clean row counts are observed while the typed table is written.
+        before, after = Observation(f"{name}_raw"), Observation(f"{name}_clean")
+        raw = read_landed(spark, raw_dir, f"{name}_raw").observe(before, F.count(F.lit(1)).alias("rows"))
+        write_table(cleaners[name](raw).observe(after, F.count(F.lit(1)).alias("rows")), f"{out_dir}/tables/{name}")
+        observed[name] = (before, after)
+
     with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
-        list(pool.map(lambda item: write_table(item[1], item[0]), outputs.items()))
-    tables = {name: read_table(spark, f"{out_dir}/tables/{name}") for name in typed}
+        list(pool.map(clean_and_write, cleaners))
+    counted = []
+    for name in ("ratings", "tags", "movies"):
+        before, after = observed[name]
+        counted += [(f"{name}_raw", int(before.get["rows"])), (f"{name}_clean", int(after.get["rows"]))]
+    tables = {name: read_table(spark, f"{out_dir}/tables/{name}") for name in cleaners}
+    audit = spark.createDataFrame(counted, "stage string, row_count bigint").unionByName(
+        preparation_counts(tables["ratings"], tables["tags"], tables["movies"])
+    )
+    write_table(audit.coalesce(1), f"{out_dir}/audit")
     analysis_reports_run(
         spark, tables["ratings"], tables["movies"], tables["tags"], f"{out_dir}/reports", f"{out_dir}/work"
     )

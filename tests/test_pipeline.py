@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 
+from cinemetric.operators.audit import cleaning_row_audit
 from cinemetric.plans import jobs
 from cinemetric.plans.reports import REPORT_NAMES, REPORTS, analysis_reports_run, full_refresh_run
 from cinemetric.sources.reports import read_report
@@ -42,3 +43,8 @@ def test_full_refresh_is_repeatable(spark, sf001, scratch):
     assert all(status in ("ok", "empty") for _, _, status in first)
     assert {n: _json_rows(f"{scratch}/out/json/{n}") for n in REPORT_NAMES} == snapshot
     assert {n: rows for n, rows, _ in first} == {n: len(snapshot[n]) for n in REPORT_NAMES}
+    audit = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out/audit").collect())
+    direct = cleaning_row_audit(
+        jobs.ratings_raw(spark, sf001), jobs.tags_raw(spark, sf001), jobs.movies_raw(spark, sf001)
+    )
+    assert audit == sorted(tuple(r) for r in direct.collect())
