@@ -423,7 +423,7 @@ def export_reports_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the eleven reports, then export every report folder as JSON Lines."""
     out = run_folder(spark, "export_reports_json")
     report_plans.analysis_reports_run(
-        spark, ratings(spark, base_dir), movies(spark, base_dir), tags(spark, base_dir), f"{out}/reports"
+        spark, ratings(spark, base_dir), movies(spark, base_dir), tags(spark, base_dir), f"{out}/reports", f"{out}/work"
     )
     return report_plans.export_reports_json(spark, f"{out}/reports", f"{out}/json")
 
