@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinemetric.operators.cleaning import TYPED_TABLES_SQL, clean_movies, clean_ratings, clean_tags
+from cinemetric.operators.cleaning import (
+    TYPED_TABLES_SQL,
+    clean_movies,
+    clean_ratings,
+    clean_tags,
+    movie_line_is_clean,
+    rating_line_is_clean,
+    tag_line_is_clean,
+)
 from cinemetric.operators.tags import tag_pairs
 from cinemetric.operators.users import user_genre_preference
 
@@ -36,18 +44,23 @@ def cleaning_row_audit(ratings_raw: DataFrame, tags_raw: DataFrame, movies_raw:
     pairs whose movie is rated. Every figure is a global aggregate, so each
     stage is one partial count per partition plus a one-row merge.
     """
-    ratings = clean_ratings(ratings_raw)
-    tags = clean_tags(tags_raw)
-    movies = clean_movies(movies_raw)
     stages = [
-        _stage("ratings_raw", ratings_raw),
-        _stage("ratings_clean", ratings),
-        _stage("tags_raw", tags_raw),
-        _stage("tags_clean", tags),
-        _stage("movies_raw", movies_raw),
-        _stage("movies_clean", movies),
+        _raw_and_clean("ratings", ratings_raw, rating_line_is_clean()),
+        _raw_and_clean("tags", tags_raw, tag_line_is_clean()),
+        _raw_and_clean("movies", movies_raw, movie_line_is_clean()),
     ]
-    return _union(stages).unionByName(preparation_counts(ratings, tags, movies))
+    typed = preparation_counts(clean_ratings(ratings_raw), clean_tags(tags_raw), clean_movies(movies_raw))
+    return _union(stages).unionByName(typed)
+
+
+def _raw_and_clean(name: str, raw: DataFrame, keep: Column) -> DataFrame:
+    # One scan counts the raw lines and the lines cleaning keeps.
+    counts = raw.agg(F.count(F.lit(1)).alias("raw"), F.count(F.when(keep, 1)).alias("clean"))
+    pairs = F.array(
+        F.struct(F.lit(f"{name}_raw").alias("stage"), F.col("raw").alias("row_count")),
+        F.struct(F.lit(f"{name}_clean").alias("stage"), F.col("clean").alias("row_count")),
+    )
+    return counts.select(F.inline(pairs))
 
 
 def preparation_counts(ratings: DataFrame, tags: DataFrame, movies: DataFrame) -> DataFrame:

@@ -66,6 +66,16 @@ def rating_line_is_clean() -> Column:
     return rating_is_valid(F.col("rating")) & parse_id("user_id").isNotNull() & parse_id("movie_id").isNotNull()
 
 
+def tag_line_is_clean() -> Column:
+    """True for a raw tag line that :func:`clean_tags` keeps."""
+    return parse_id("user_id").isNotNull() & parse_id("movie_id").isNotNull()
+
+
+def movie_line_is_clean() -> Column:
+    """True for a raw catalogue line that :func:`clean_movies` keeps."""
+    return parse_id("movie_id").isNotNull() & ~is_missing("title")
+
+
 def clean_ratings(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Type raw rating lines, dropping lines with a missing or malformed field.
 
@@ -95,7 +105,7 @@ def clean_tags(raw: DataFrame, default: str = "unknown", carry: tuple[str, ...]
     strips to ``''`` keeps its row.
     """
     uid, mid = parse_id("user_id"), parse_id("movie_id")
-    return raw.where(uid.isNotNull() & mid.isNotNull()).select(
+    return raw.where(tag_line_is_clean()).select(
         uid.alias("user_id"),
         mid.alias("movie_id"),
         clean_tag("tag", default).alias("tag"),
@@ -113,7 +123,7 @@ def clean_movies(raw: DataFrame, default: str = "Unknown") -> DataFrame:
     space is deleted, without trimming. Repeated and corrected entries all stay.
     """
     mid = parse_id("movie_id")
-    return raw.where(mid.isNotNull() & ~is_missing("title")).select(
+    return raw.where(movie_line_is_clean()).select(
         mid.alias("movie_id"),
         F.col("title"),
         clean_genres("genres", default).alias("genres"),
