@@ -191,6 +191,7 @@ def user_genre_consistency(
     ratings: DataFrame,
     movies: DataFrame,
     bounds: tuple[float, float] = (0.5, 1.0),
+    genres: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Each user's rounded mean in the two largest genres, their gap and a level.
 
@@ -200,9 +201,15 @@ def user_genre_consistency(
     means. Means are rounded half up to 2 decimals and the gap is taken exactly
     on whole hundredths (4.1 and 3.6 give 0.5). Level: gap below the first bound
     is ``high``, below the second ``moderate``, else ``inconsistent``. With
-    fewer than two genres the result is empty.
+    fewer than two genres the result is empty. ``genres`` may name the two
+    genres to compare instead.
     """
-    genres = numbered_top_genres(movies, 2)
+    if genres is None:
+        genres = numbered_top_genres(movies, 2)
+    else:
+        genres = movies.sparkSession.createDataFrame(
+            [(genres[0], 1), (genres[1], 2)], "genre string, slot int"
+        )
     bridge = movie_genres(movies).join(F.broadcast(genres.select("genre", "slot")), "genre")
     r = exact_rating("rating")
     per_user = (

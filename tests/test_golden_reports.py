@@ -76,3 +76,13 @@ def test_high_and_low_score_tags(spark):
 def test_tag_rating_preference(spark):
     got = rows(tags.tag_rating_preference(ratings_df(spark), tags_df(spark), min_movies=2))
     assert got == [("fun", 4.38, 2, 2), ("dull", 1.88, 2, 2)]
+
+
+def test_user_genre_consistency_with_chosen_genres(spark):
+    got = sorted(rows(users.user_genre_consistency(ratings_df(spark), movies_df(spark), genres=("Comedy", "SciFi"))))
+    # Comedy is on movies 1 and 3, SciFi on movie 3; users 4 and 5 rated no SciFi movie.
+    assert got == [
+        (1, "Comedy", "SciFi", 4.5, 4.0, 0.5, "moderate"),
+        (2, "Comedy", "SciFi", 2.5, 1.0, 1.5, "inconsistent"),
+        (3, "Comedy", "SciFi", 2.75, 1.0, 1.75, "inconsistent"),
+    ]
