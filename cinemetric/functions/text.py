@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import re
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,19 +48,25 @@ def release_year(title: Column | str) -> Column:
     return F.when(t.rlike(RELEASE_YEAR), F.regexp_extract(t, RELEASE_YEAR, 1).cast("int"))
 
 
-_WHITESPACE_RUN = re.compile(r"\s+")
+def _make_folder():
+    # Built in a closure so the folding function travels to Python workers by
+    # value: the workers then need only the standard library, not this package.
+    import re as _re
+    import unicodedata as _unicodedata
+
+    runs = _re.compile(r"\s+")
 
+    def fold(text: str | None) -> str | None:
+        if text is None:
+            return None
+        folded = _unicodedata.normalize("NFKC", text).lower()
+        return runs.sub(" ", folded).strip(" ")
 
-def normal_form(text: str | None) -> str | None:
-    """NFKC, full Unicode lower case, white-space runs collapsed to one space, trimmed."""
-    if text is None:
-        return None
-    folded = unicodedata.normalize("NFKC", text).lower()
-    return _WHITESPACE_RUN.sub(" ", folded).strip(" ")
+    return fold
 
 
-def _normal_forms(texts: pd.Series) -> pd.Series:
-    return texts.map(normal_form, na_action="ignore")
+normal_form = _make_folder()
+normal_form.__doc__ = "NFKC, full Unicode lower case, white-space runs collapsed to one space, trimmed."
 
 
 def normalize_tag(tag: Column | str) -> Column:
@@ -72,7 +75,12 @@ def normalize_tag(tag: Column | str) -> Column:
     Spark has no Unicode normalisation function, so this one step runs as an
     Arrow-batched pandas UDF; everything around it stays in the JVM.
     """
-    return F.pandas_udf(_normal_forms, "string")(_col(tag))
+    fold = normal_form
+
+    def fold_series(texts: pd.Series) -> pd.Series:
+        return texts.map(fold, na_action="ignore")
+
+    return F.pandas_udf(fold_series, "string")(_col(tag))
 
 
 __all__ = [
