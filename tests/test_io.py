@@ -98,3 +98,17 @@ def test_export_marks_missing_and_empty_reports(spark, scratch):
         "low_score_tags": (0, "failed"),
         "top_active_users": (0, "failed"),
     }
+
+
+def test_part_listing_skips_sub_folders_and_hidden_files(spark, scratch):
+    path = os.path.join(scratch, "listed")
+    write_report(spark.createDataFrame([("a", 1)], "tag string, tag_count bigint"), path)
+    os.makedirs(os.path.join(path, "nested"))
+    with open(os.path.join(path, "nested", "part-99999.csv"), "w") as fh:
+        fh.write("tag,tag_count\nb,2\n")
+    with open(os.path.join(path, ".part-hidden.csv"), "w") as fh:
+        fh.write("x\n")
+    listed = sorted(os.path.basename(r.path) for r in list_report_parts(spark, path).collect())
+    expected = sorted(n for n in os.listdir(path) if n.startswith("part-") and os.path.isfile(os.path.join(path, n)))
+    assert listed == expected and "part-99999.csv" not in listed
+    assert list_report_parts(spark, path, prefix="nothing-").count() == 0
