@@ -80,7 +80,9 @@ def read_landed_csv(
     as one quote (the quote is its own escape character, not the backslash). An
     empty field is NULL. A short line is padded with NULLs and extra fields are
     dropped. ``src_file`` is the file's path relative to ``path``. Every file
-    under ``path`` is read, however deep.
+    under ``path`` is read, however deep. Because a quoted field may span
+    lines, each file is parsed whole by one task; parallelism comes from the
+    number of landed files, which a daily landing keeps high.
     """
     df = (
         spark.read.schema(text_schema(fields))
