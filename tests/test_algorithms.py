@@ -132,3 +132,25 @@ def test_bias_model_is_the_exact_minimiser(spark, data_root):
     assert got.keys() == expected.keys()
     for key, value in expected.items():
         assert got[key] == pytest.approx(value, rel=1e-3, abs=1e-4)
+
+
+def test_blocked_recommendations_equal_brute_force(spark):
+    rng = np.random.default_rng(9)
+    n_users, n_movies, rank = 40, 70, 4
+    uf = rng.normal(size=(n_users, rank)).astype(np.float32)
+    mf = rng.normal(size=(n_movies, rank)).astype(np.float32)
+    # One user rated almost everything; another rated nothing.
+    rated = {(u, m) for u in range(n_users) for m in range(n_movies) if rng.random() < 0.3}
+    rated |= {(0, m) for m in range(n_movies - 3)}
+    rated = {(u, m) for u, m in rated if u != 1}
+    users = spark.createDataFrame([(i, uf[i].tolist()) for i in range(n_users)], "id int, factors array<float>")
+    movies = spark.createDataFrame([(i, mf[i].tolist()) for i in range(n_movies)], "id int, factors array<float>")
+    pairs = spark.createDataFrame(sorted(rated), "user_id int, movie_id int")
+    got = {}
+    for r in models.recommend_from_factors(users, movies, pairs, n=5, block_users=7, block_movies=11).collect():
+        got.setdefault(r.user_id, []).append((r.rank, r.movie_id))
+    scores = uf.astype(np.float64) @ mf.astype(np.float64).T
+    for u in range(n_users):
+        candidates = sorted((-scores[u, m], m) for m in range(n_movies) if (u, m) not in rated)
+        expected = [(i + 1, m) for i, (_, m) in enumerate(candidates[:5])]
+        assert sorted(got.get(u, [])) == expected, u
