@@ -61,11 +61,24 @@ def _path_without_scheme(path: str) -> str:
     return local.rstrip("/")
 
 
-def relative_path(file_path: Column, root: str) -> Column:
-    """The part of a scanned file's path below ``root`` (``a/b/file.csv``)."""
+def decoded_path(file_path: Column) -> Column:
+    """A scanned file's path with URI escapes (``%20`` and the like) decoded.
+
+    A literal ``+`` is protected first, since the decoder would read it as a space.
+    """
+    return F.url_decode(F.regexp_replace(file_path, r"\+", "%2B"))
+
+
+def relative_path(file_path: Column, root: str, encoded: bool = True) -> Column:
+    """The part of a scanned file's path below ``root`` (``a/b/file.csv``).
+
+    ``_metadata.file_path`` is a URI with escapes (``encoded``); the path
+    column of the binary-file source is already plain text.
+    """
     root_path = _path_without_scheme(root)
-    start = F.instr(file_path, root_path + "/") + F.lit(len(root_path) + 1)
-    return file_path.substr(start, F.lit(1 << 30))
+    plain = decoded_path(file_path) if encoded else file_path
+    start = F.instr(plain, root_path + "/") + F.lit(len(root_path) + 1)
+    return plain.substr(start, F.lit(1 << 30))
 
 
 def read_landed_csv(

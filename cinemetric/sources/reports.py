@@ -41,7 +41,7 @@ def list_report_parts(spark: SparkSession, path: str, prefix: str = "part-") ->
         .option("recursiveFileLookup", "true")
         .load(path)
     )
-    rel = relative_path(F.col("path"), path)
+    rel = relative_path(F.col("path"), path, encoded=False)
     return files.where(~rel.contains("/")).select("path", "length")
 
 

@@ -112,3 +112,17 @@ def test_part_listing_skips_sub_folders_and_hidden_files(spark, scratch):
     expected = sorted(n for n in os.listdir(path) if n.startswith("part-") and os.path.isfile(os.path.join(path, n)))
     assert listed == expected and "part-99999.csv" not in listed
     assert list_report_parts(spark, path, prefix="nothing-").count() == 0
+
+
+def test_paths_with_spaces_and_escapes(spark, scratch):
+    root = os.path.join(scratch, "land ing #1+x%")
+    os.makedirs(os.path.join(root, "ratings", "2023 q1"))
+    with open(os.path.join(root, "ratings", "2023 q1", "f+1 %.csv"), "w") as fh:
+        fh.write("1,2,4.0,100\n")
+    assert [tuple(r) for r in landed.read_landed_csv(spark, root).collect()] == [
+        ("1", "2", "4.0", "100", "ratings/2023 q1/f+1 %.csv")
+    ]
+    report = os.path.join(root, "rep ort")
+    write_report(spark.createDataFrame([("a", 1)], "tag string, tag_count bigint"), report)
+    listed = sorted(os.path.basename(r.path) for r in list_report_parts(spark, report).collect())
+    assert listed == sorted(n for n in os.listdir(report) if n.startswith("part-"))
