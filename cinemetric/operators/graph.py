@@ -5,7 +5,10 @@ per rated (user, movie). Components are found with the alternating large-star /
 small-star rounds of Kiveris et al. (2014), which converge in O(log² n) rounds
 and need only joins and ``min`` aggregates per round, so no node's neighbour
 list is ever gathered in one place. Each round's edges are checkpointed, which
-bounds the lineage and lets a lost executor recompute from the last round.
+bounds the lineage and lets a lost executor recompute from the last round. The
+minima are checkpointed before they are joined back: only then are both sides
+of the join plain shuffles, whose skewed partitions adaptive execution splits,
+and the centre of a giant component does not end up in one task.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
-    m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    m = checkpointed(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     return (
         both.join(m, "u")
         .where(F.col("v") > F.col("u"))
@@ -43,7 +46,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     # Orient every edge from the larger node u to the smaller v.
     oriented = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-    m = oriented.groupBy("u").agg(F.min("v").alias("m"))
+    m = checkpointed(oriented.groupBy("u").agg(F.min("v").alias("m")))
     joined = oriented.join(m, "u")
     moved = joined.select(F.col("v").alias("a"), F.col("m").alias("b")).unionByName(
         m.select(F.col("u").alias("a"), F.col("m").alias("b"))
