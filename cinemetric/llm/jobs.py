@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinemetric.llm.language import identify_languages
 from cinemetric.llm.mixing import mix_plan
 from cinemetric.llm.neardup import near_duplicates
+from cinemetric.llm.pages import main_text
 from cinemetric.llm.search import top_k_inner_product
 from cinemetric.llm.sharding import numbered_tree, shard_of, sharded
+from cinemetric.llm.toxicity import bucket, toxicity
 from cinemetric.plans.workspace import shared_root
 
 
@@ -51,3 +54,24 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     return sharded(docs, 40, text_col="text_crc32").select(
         "doc_id", "size", "text_crc32", "law", "shard", "slot", grown.alias("grown_shard")
     )
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from the languages given for two thirds of them."""
+    docs = read(spark, base_dir, "documents")
+    held_out = bucket("doc_id", 3) == 1
+    found = identify_languages(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from four fifths of the labels."""
+    held_out = bucket("doc_id", 5) == 0
+    labels = read(spark, base_dir, "labels").where(~held_out)
+    found = toxicity(read(spark, base_dir, "documents"), labels)
+    return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text(read(spark, base_dir, "pages"))
