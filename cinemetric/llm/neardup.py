@@ -19,9 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinemetric.llm.keyfilter import mostly_matching
 from cinemetric.llm.words import mix, shingle_hashes, text_slices, word_hashes
 from cinemetric.operators.graph import component_labels
 from cinemetric.operators.lineage import checkpointed
@@ -110,8 +112,9 @@ def _fingerprints(words: int, rows: int):
                             pa.array(keys.ravel().view(np.int64)),
                         ),
                         pa.array([signature.get(i) for i in range(len(sets))], pa.binary()),
+                        pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64()),
                     ],
-                    ["id", "n_shingles", "digest", "bands", "signature"],
+                    ["id", "n_shingles", "digest", "bands", "signature", "bytes"],
                 )
 
     return fingerprint
@@ -196,21 +199,20 @@ def near_duplicates(
     prints = checkpointed(
         given.mapInArrow(
             _fingerprints(words, band_rows(similarity)),
-            "id long, n_shingles long, digest binary, bands array<long>, signature binary",
+            "id long, n_shingles long, digest binary, bands array<long>, signature binary, bytes long",
         )
     )
     nodes = prints.where("id is not null and digest is not null")
     classes = checkpointed(nodes.groupBy("digest").agg(F.min("id").alias("id")))
-    nodes = nodes.join(classes, ["digest", "id"]).select("id", "digest", "bands", "signature")
+    nodes = nodes.join(classes, ["digest", "id"]).select("id", "digest", "bands", "signature", "bytes")
 
     banded = nodes.select("id", F.explode("bands").alias("band"))
     buckets = checkpointed(
         banded.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
     )
     members = checkpointed(banded.join(buckets, "band").select("leader", "id").distinct())
-    texts = given.join(members.select("id").distinct(), "id", "left_semi")
-    rows = members.join(nodes.select("id", "digest", "signature"), "id").join(texts, "id")
-    sizes = members.join(texts.select("id", F.octet_length("text").alias("bytes")), "id").groupBy("leader")
+    rows = members.join(nodes.select("id", "digest", "signature", "bytes"), "id")
+    sizes = rows.groupBy("leader")
     blocks = checkpointed(
         sizes.agg(
             F.greatest(
@@ -219,7 +221,8 @@ def near_duplicates(
         )
     )
     dealt = (
-        rows.join(blocks, "leader")
+        rows.join(mostly_matching(given, members), "id")
+        .join(blocks, "leader")
         .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
         .withColumn("against", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("one", F.least("block", "against"))
