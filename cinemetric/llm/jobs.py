@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinemetric.llm.decontamination import leaked_items
 from cinemetric.llm.language import identify_languages
+from cinemetric.llm.licences import licence_notices
 from cinemetric.llm.mixing import mix_plan
 from cinemetric.llm.neardup import near_duplicates
 from cinemetric.llm.pages import main_text
@@ -75,3 +77,13 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every page."""
     return main_text(read(spark, base_dir, "pages"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold benchmark items."""
+    return leaked_items(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
+
+
+def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licences that documents name."""
+    return licence_notices(read(spark, base_dir, "documents"))

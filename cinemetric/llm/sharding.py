@@ -80,7 +80,7 @@ def with_slots(rows: DataFrame, shard_col: str, order: list[Column], slot_col: s
         cut.withColumn("_row", within)
         .join(starts, [shard_col, "_piece"])
         .withColumn(slot_col, (F.col("_start") + F.col("_row") - 1).cast("long"))
-        .drop("_piece", "_row", "_start")
+        .select(*rows.columns, slot_col)
     )
 
 

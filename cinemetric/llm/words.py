@@ -67,14 +67,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """One 64-bit hash per word of all texts, in order, and the offsets of each text's words in them."""
+def word_hashes(texts: pa.Array, blanks: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """One 64-bit hash per word of all texts, in order, and the offsets of each text's words in them.
+
+    ``blanks`` marks the bytes that separate words: white space, unless given.
+    """
     data, rows = text_bytes(texts)
-    space = _SPACE[data]
+    space = blanks[data]
     starts = np.flatnonzero(~space & np.concatenate([[True], space[:-1]]))
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(rows), np.int64)
-    codes = _BYTE_CODES[data]
+    codes = np.where(blanks, np.uint64(0), _BYTE_CODES)[data]
     codes *= _powers(len(data), _BASE)
     sums = np.add.reduceat(codes, starts)
     sums *= _powers(len(data), pow(_BASE, -1, 1 << 64))[starts]
