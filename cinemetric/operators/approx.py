@@ -1,6 +1,6 @@
 """Approximate statistics that stay cheap at any scale.
 
-All three use Spark's mergeable sketches (HyperLogLog++ and the
+All three use Spark's mergeable sketches (HyperLogLog and the
 Greenwald–Khanna quantile summary), which build per partition and merge in
 the shuffle, so the work per group is bounded whatever the group's size.
 """
@@ -12,38 +12,20 @@ from pyspark.sql import functions as F
 
 from cinemetric.operators.users import user_counts
 
-# Relative standard deviation of the distinct-count sketch (about 4 KB per group).
-DISTINCT_RSD = 0.02
-# Movies whose sketch estimate is below this are counted exactly.
-EXACT_BELOW = 1000
+# 2**12 registers: a relative standard error of 1.6%, at 2 KB per popular movie.
+DISTINCT_LOG2_REGISTERS = 12
 # Quantile accuracy: the rank error is at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 ACTIVITY_PERCENTILES = (0.5, 0.9, 0.99, 0.999)
 
 
-def approx_distinct_raters_per_movie(
-    ratings: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW
-) -> DataFrame:
-    """An estimate of the distinct users who rated each movie.
+def approx_distinct_raters_per_movie(ratings: DataFrame, log2_registers: int = DISTINCT_LOG2_REGISTERS) -> DataFrame:
+    """An estimate of the distinct users who rated each movie, from one sketch per movie in one pass.
 
-    Every movie gets a HyperLogLog++ sketch. A sketch's error is relative to
-    the count, so for a movie with a handful of raters one hash collision is a
-    large relative miss; movies whose estimate is below ``exact_below`` are
-    therefore counted exactly, which is cheap because they hold few rows. The
-    popular movies, where exact counting costs, keep the sketch.
+    The sketch holds few users exactly and turns into registers as it grows.
     """
-    sketched = ratings.groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("estimate")
-    )
-    small = sketched.where(F.col("estimate") < exact_below).select("movie_id")
-    exact = (
-        ratings.join(small, "movie_id", "left_semi")
-        .groupBy("movie_id")
-        .agg(F.countDistinct("user_id").alias("exact"))
-    )
-    return sketched.join(exact, "movie_id", "left").select(
-        "movie_id", F.coalesce(F.col("exact"), F.col("estimate")).alias("approx_user_count")
-    )
+    sketch = F.hll_sketch_agg("user_id", F.lit(log2_registers))
+    return ratings.groupBy("movie_id").agg(F.hll_sketch_estimate(sketch).alias("approx_user_count"))
 
 
 def approx_movie_median_rating(

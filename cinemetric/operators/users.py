@@ -172,7 +172,7 @@ def genre_rating_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     per_user = (
         um.join(mg, "movie_id")
         .groupBy("genre", "user_id")
-        .agg(F.sum(F.col("n") * F.col("m")).alias("n"), F.sum(F.col("s") * F.col("m")).alias("s"))
+        .agg(F.sum(F.col("n") * F.col("m")).alias("n"), F.sum(F.col("s") * F.col("m").cast("decimal(9,0)")).alias("s"))
     )
     out = per_user.groupBy("genre").agg(
         F.sum("n").alias("rating_count"),

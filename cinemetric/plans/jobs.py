@@ -325,20 +325,27 @@ def trending_movies_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# Standing tables merged by landing day
+# Standing tables: the history first, then the newest landing day merged into it
+
+
+def _in_two_merges(spark: SparkSession, rows: DataFrame, path: str, merge: Callable[..., None]) -> None:
+    day = F.date_trunc("day", "landed_at")
+    newest = rows.agg(F.max(day)).first()[0]
+    merge(spark, rows.where(day < F.lit(newest)), path)
+    merge(spark, rows.where(day == F.lit(newest)), path)
 
 
 def latest_ratings_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge every landing day into a standing latest-ratings table and read it."""
+    """Merge all landed ratings into a standing latest-ratings table and read it."""
     path = f"{run_folder(spark, 'latest_ratings')}/latest_ratings"
-    upsert_ops.merge_ratings_by_day(spark, ratings(spark, base_dir), path)
+    _in_two_merges(spark, ratings(spark, base_dir), path, upsert_ops.merge_ratings)
     return upsert_ops.read_latest_ratings(spark, path)
 
 
 def movie_catalogue_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge every landing day of the catalogue into a standing catalogue and read it."""
+    """Merge all landed catalogue files into a standing catalogue and read it."""
     path = f"{run_folder(spark, 'catalogue')}/catalogue"
-    upsert_ops.merge_catalogue_by_day(spark, movies(spark, base_dir), path)
+    _in_two_merges(spark, movies(spark, base_dir), path, upsert_ops.merge_catalogue)
     return upsert_ops.read_catalogue(spark, path)
 
 

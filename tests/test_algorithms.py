@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cinemetric.operators import activity, approx, graph, models, upserts
+from cinemetric.operators import activity, approx, graph, models, quality, upserts, users
 from cinemetric.plans import jobs
 from tests.fixtures import ratings_df
 
@@ -103,11 +103,11 @@ def test_remerging_a_day_changes_nothing(spark, scratch):
     first = spark.createDataFrame([(1, 1, 3.0, 10, day1), (1, 2, 4.0, 10, day1), (2, 1, 1.0, None, day1)], schema)
     second = spark.createDataFrame([(1, 1, 5.0, 20, day2), (1, 2, 2.0, 5, day2)], schema)
     path = os.path.join(scratch, "latest")
-    upserts.merge_ratings_by_day(spark, first, path)
-    upserts.merge_ratings_by_day(spark, second, path)
+    upserts.merge_ratings(spark, first, path)
+    upserts.merge_ratings(spark, second, path)
     once = sorted(tuple(r) for r in upserts.read_latest_ratings(spark, path).collect())
-    upserts.merge_ratings_by_day(spark, second, path)
-    upserts.merge_ratings_by_day(spark, first, path)
+    upserts.merge_ratings(spark, second, path)
+    upserts.merge_ratings(spark, first, path)
     again = sorted(tuple(r) for r in upserts.read_latest_ratings(spark, path).collect())
     assert once == again == [(1, 1, 5.0, 20, day2), (1, 2, 4.0, 10, day1)]
 
@@ -154,3 +154,45 @@ def test_blocked_recommendations_equal_brute_force(spark):
         candidates = sorted((-scores[u, m], m) for m in range(n_movies) if (u, m) not in rated)
         expected = [(i + 1, m) for i, (_, m) in enumerate(candidates[:5])]
         assert sorted(got.get(u, [])) == expected, u
+
+
+def test_two_catalogue_files_of_one_day_both_survive(spark, scratch):
+    schema = "movie_id int, title string, genres string, landed_at timestamp"
+    early, late = dt.datetime(2023, 1, 1, 2, 0), dt.datetime(2023, 1, 1, 2, 15)
+    path = os.path.join(scratch, "catalogue")
+    upserts.merge_catalogue(spark, spark.createDataFrame([(1, "A", "Drama", early), (2, "B", "Drama", early)], schema), path)
+    upserts.merge_catalogue(spark, spark.createDataFrame([(2, "C", "Comedy", late), (3, "D", "", late)], schema), path)
+    rows = sorted((r.movie_id, r.title) for r in upserts.read_catalogue(spark, path).collect())
+    assert rows == [(1, "A"), (2, "C"), (3, "D")]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_extreme_event_times_fail_no_report(spark, ansi):
+    landed = dt.datetime(2023, 1, 2)
+    times = [-(1 << 63), (1 << 63) - 1, 0, 1672531200, -1]
+    r = spark.createDataFrame(
+        [(u, 1, 3.0, t, landed) for u in (1, 2) for t in times],
+        "user_id int, movie_id int, rating double, rated_at bigint, landed_at timestamp",
+    )
+    m = spark.createDataFrame([(1, "A", "Drama", landed)], "movie_id int, title string, genres string, landed_at timestamp")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        for report in (
+            quality.late_arrival_report, activity.monthly_rating_volume, activity.hourly_activity_profile,
+            activity.cohort_retention, activity.trending_movies_weekly, users.user_rating_stats,
+        ):
+            assert report(r).collect()
+        assert activity.genre_monthly_trend(r, m).collect()
+        assert sum(x.rating_count for x in activity.rating_sessions(r).collect()) == 10
+        assert activity.rating_sessions(r).count() == 8
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_genre_mean_keeps_all_decimals(spark):
+    landed = dt.datetime(2023, 1, 2)
+    r = spark.createDataFrame([(1, 1, 3.12345678, 5, landed)], "user_id int, movie_id int, rating double, rated_at bigint, landed_at timestamp")
+    m = spark.createDataFrame([(1, "A", "Drama", landed)], "movie_id int, title string, genres string, landed_at timestamp")
+    assert users.genre_rating_summary(r, m).first().avg_rating == 3.12345678
+    assert activity.genre_monthly_trend(r, m).first().avg_rating == 3.12345678
