@@ -26,6 +26,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Documents per permuted block, until a source has MOST_BLOCKS; from there on, its blocks grow.
 BLOCK_DOCS = 256
 MOST_BLOCKS = 4096
+#: Parts of an output shard that different tasks shuffle and write.
+SHARD_PIECES = 256
 
 
 def _uniform(*key: Column) -> Column:
@@ -256,7 +258,7 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shard
     return (
         docs.join(taken, same)
         .withColumn("_shard", F.explode("_shards"))
-        .repartition(shards, "_shard")
+        .repartition("_shard", F.pmod(F.xxhash64("_id", "_text"), F.lit(SHARD_PIECES)))
         .sortWithinPartitions("_shard", F.xxhash64("_id", "_text", "_shard", F.lit(seed)))
         .select(*[docs[c] for c in docs.columns])
     )

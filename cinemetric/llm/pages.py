@@ -44,6 +44,15 @@ LABELLED_BLOCKS = """
 90 0.0  80 0.0  60 0.0 -1 0
 25 0.2  60 0.0  25 0.2 -1 0
  3 0.0  20 0.0   2 0.0 -1 0
+55 0.0   6 0.0  62 0.0 -1 0
+62 0.1  55 0.0  48 0.0 -1 0
+48 0.0  62 0.1   3 1.0 -1 0
+14 0.0  70 0.0  66 0.0 -1 0
+ 7 0.0   1 1.0  58 0.0 -1 0
+ 5 0.0  64 0.0  71 0.0 -1 0
+110 0.2  3 0.0   2 1.0 -1 0
+20 0.0   0 0.0   0 0.0 -1 0
+ 3 0.0   0 0.0   0 0.0 -1 0
 55 0.0   6 0.0  62 0.0  0 1
 62 0.1  55 0.0  48 0.0  0 1
 48 0.0  62 0.1   3 1.0  0 1
