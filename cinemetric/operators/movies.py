@@ -105,8 +105,7 @@ def top_rated_movies_by_genre(
         candidates,
         ["genre"],
         [F.desc("avg_h"), F.asc("movie_id")],
-        k,
-        spread=["movie_id"],
+        k
     )
     return ranked.select(
         "genre",

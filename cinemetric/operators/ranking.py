@@ -1,11 +1,8 @@
 """Deterministic top-k, globally and per group, that never sorts a whole group in one task.
 
-A per-group top-k written as ``row_number() over (partition by g order by ...)``
-puts every row of a group into one task; a genre or a popular movie can hold a
-third of all rows. :func:`top_k_per_group` ranks in two steps instead: first
-within (group, bucket) where the bucket spreads a group over many tasks, then
-within the group over at most ``buckets * k`` survivors. The result is exact:
-every member of a group's top k is in the top k of its own bucket.
+For a filter on ``row_number()``, Spark cuts every group to its first k rows
+within each task before it shuffles them, so a group that holds a third of all
+rows sends k rows per task.
 """
 
 from __future__ import annotations
@@ -15,8 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
-
 
 def _as_cols(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -37,24 +32,10 @@ def top_k_per_group(
     order: Sequence[Column | str],
     k: int,
     rank_col: str = "rank",
-    spread: Sequence[str] | None = None,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Rows ranked 1..k within each group by ``order``, with an int ``rank_col``.
 
-    ``order`` must be a total order within a group. ``spread`` names columns
-    whose hash splits a group over ``buckets`` buckets for the first ranking
-    step; without it the ranking is done in one step.
+    ``order`` must be a total order within a group.
     """
-    order_cols = _as_cols(order)
-    if spread:
-        bucket = F.pmod(F.hash(*[F.col(c) for c in spread]), F.lit(buckets))
-        first = Window.partitionBy(*group, "__bucket").orderBy(*order_cols)
-        df = (
-            df.withColumn("__bucket", bucket)
-            .withColumn("__pre", F.row_number().over(first))
-            .where(F.col("__pre") <= k)
-            .drop("__bucket", "__pre")
-        )
-    w = Window.partitionBy(*group).orderBy(*order_cols)
+    w = Window.partitionBy(*group).orderBy(*_as_cols(order))
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= k)

@@ -185,8 +185,7 @@ def movie_similarity_topk(ratings: DataFrame, k: int = 10, min_common: int = 20)
         both,
         ["movie_id"],
         [F.desc("similarity"), F.asc("similar_movie_id")],
-        k,
-        spread=["similar_movie_id"],
+        k
     )
     return ranked.select(
         "movie_id", "rank", "similar_movie_id", "similarity", F.col("common").alias("common_users")

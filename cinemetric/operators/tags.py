@@ -120,18 +120,14 @@ def normalized_tag_frequency(tags_raw: DataFrame) -> DataFrame:
 
 
 def movie_top_tags(tags_raw: DataFrame, k: int = 3) -> DataFrame:
-    """Each tagged movie's k folded tags with the most distinct users, ties by tag.
-
-    Ranking runs in two steps (buckets of tags, then the movie), so a movie with
-    a huge tag vocabulary is never sorted in one task.
-    """
+    """Each tagged movie's k folded tags with the most distinct users, ties by tag."""
     per_tag = (
         normalized_tags(tags_raw)
         .groupBy("movie_id", "tag")
         .agg(F.countDistinct("user_id").alias("user_count"))
     )
     ranked = top_k_per_group(
-        per_tag, ["movie_id"], [F.desc("user_count"), F.asc("tag")], k, spread=["tag"]
+        per_tag, ["movie_id"], [F.desc("user_count"), F.asc("tag")], k
     )
     return ranked.select("movie_id", "rank", "tag", "user_count")
 

@@ -6,7 +6,6 @@ import random
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cinemetric.functions.numeric import round_ratio
@@ -66,13 +65,13 @@ def test_half_up_rounding_matches_decimal(spark):
     assert got == want
 
 
-def test_bucketed_top_k_equals_single_ranking(spark):
+def test_top_k_per_group_equals_sorting_each_group(spark):
     rng = random.Random(5)
     # One hot group holds most rows, with many ties on the score.
     rows = [(("hot" if rng.random() < 0.6 else f"g{rng.randint(0, 30)}"), i, rng.randint(0, 20)) for i in range(5000)]
     df = spark.createDataFrame(rows, "g string, item int, score int")
     order = [F.desc("score"), F.asc("item")]
-    bucketed = top_k_per_group(df, ["g"], order, 7, spread=["item"], buckets=16)
-    w = Window.partitionBy("g").orderBy(*order)
-    single = df.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= 7)
-    assert sorted(bucketed.collect()) == sorted(single.collect())
+    got = sorted((r.g, r.rank, r.item) for r in top_k_per_group(df, ["g"], order, 7).collect())
+    groups = {g for g, _, _ in rows}
+    best = {g: sorted((-score, item) for own, item, score in rows if own == g)[:7] for g in groups}
+    assert got == sorted((g, rank, item) for g in groups for rank, (_, item) in enumerate(best[g], 1))
