@@ -57,30 +57,76 @@ def argument_errors(name: Column, arguments: Column, schemas: Mapping[str, Mappi
     return F.when(is_object, checks).otherwise(F.array(F.lit("arguments are not a JSON object")))
 
 
+def _chains(singles: DataFrame) -> DataFrame:
+    """Follow calls that use one other call to the first that does not: ``conversation, call_id, to, far``.
+
+    ``singles`` has a row with ``to``, the used call, for each such call. Every
+    round doubles the distance ``far`` covered, so a chain of a thousand calls
+    takes ten. Chains that never end, because they run in a circle, are left out.
+    """
+    chains = checkpointed(singles.withColumns({"far": F.lit(1).cast("long"), "done": F.lit(False)}))
+    longest, covered = chains.count(), 1
+    while covered <= 2 * longest and not chains.where("not done").isEmpty():
+        onward = chains.select("conversation", F.col("call_id").alias("to"), F.col("to").alias("next"), F.col("far").alias("more"))
+        chains = checkpointed(
+            chains.join(onward, ["conversation", "to"], "left").select(
+                "conversation",
+                "call_id",
+                F.coalesce("next", "to").alias("to"),
+                (F.col("far") + F.coalesce("more", F.lit(0))).alias("far"),
+                F.col("next").isNull().alias("done"),
+            )
+        )
+        covered *= 2
+    return chains.where("done").drop("done")
+
+
 def call_steps(calls: DataFrame) -> DataFrame:
     """``conversation, call_id, step`` for calls given with ``uses``, an array of the calls they use.
 
     Calls that are not there do not hold others up. A call that uses itself,
     directly or through others, never gets a step and is left out, as are
-    calls that use it.
+    calls that use it. Chains of calls that each use one other are followed as
+    a whole; only calls that bring several results together take a round each
+    time one builds on another.
     """
-    ids = calls.select("conversation", "call_id")
+    key = ["conversation", "call_id"]
+    ids = calls.select(*key)
     uses = calls.select("conversation", F.col("call_id").alias("user"), F.explode("uses").alias("call_id")).distinct()
-    uses = checkpointed(uses.join(ids, ["conversation", "call_id"], "left_semi"))
-    users = uses.select("conversation", F.col("user").alias("call_id"))
-    ready = checkpointed(ids.join(users, ["conversation", "call_id"], "left_anti").withColumn("step", F.lit(0)))
-    steps, step = ready, 0
-    while not uses.isEmpty():
-        step += 1
-        waiting = checkpointed(uses.join(ready, ["conversation", "call_id"], "left_anti"))
-        freed = uses.select("conversation", F.col("user").alias("call_id")).join(
-            waiting.select("conversation", F.col("user").alias("call_id")), ["conversation", "call_id"], "left_anti"
+    uses = uses.join(ids, key, "left_semi").select("conversation", F.col("user").alias("call_id"), F.col("call_id").alias("to"))
+    degrees = uses.groupBy(*key).agg(F.count("*").alias("n"), F.min("to").alias("to"))
+    degrees = checkpointed(degrees)
+    singles = degrees.where("n = 1").select(*key, "to")
+    chains = checkpointed(_chains(singles))
+
+    # What calls with several uses wait for: the end of each chain, and how far it is.
+    through = chains.select("conversation", F.col("call_id").alias("to"), F.col("to").alias("end"), "far")
+    circular = singles.join(chains, key, "left_anti").select("conversation", F.col("call_id").alias("to"), F.lit(True).alias("lost"))
+    waiting = checkpointed(
+        uses.join(degrees.where("n > 1").select(*key), key, "left_semi")
+        .join(through, ["conversation", "to"], "left")
+        .join(circular, ["conversation", "to"], "left")
+        .select(
+            *key,
+            F.when(F.col("lost").isNull(), F.coalesce("end", "to")).alias("end"),
+            (F.coalesce("far", F.lit(0)) + 1).alias("far"),
+        )
+    )
+    steps = checkpointed(ids.join(degrees, key, "left_anti").withColumn("step", F.lit(0).cast("long")))
+    while not waiting.isEmpty():
+        known = steps.select("conversation", F.col("call_id").alias("end"), "step")
+        reached = waiting.join(known, ["conversation", "end"], "left").groupBy(*key)
+        ready = checkpointed(
+            reached.agg(F.max(F.col("step") + F.col("far")).alias("step"), F.count_if(F.col("step").isNull()).alias("open"))
+            .where("open = 0").select(*key, "step")
         )
-        ready = checkpointed(freed.distinct().withColumn("step", F.lit(step)))
         if ready.isEmpty():
             break
-        steps, uses = steps.unionByName(ready), waiting
-    return steps
+        steps = checkpointed(steps.unionByName(ready))
+        waiting = checkpointed(waiting.join(ready, key, "left_anti"))
+    ends = steps.select("conversation", F.col("call_id").alias("to"), "step")
+    chained = chains.join(ends, ["conversation", "to"]).select(*key, (F.col("step") + F.col("far")).alias("step"))
+    return steps.unionByName(chained)
 
 
 def linked_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping[str, str]]) -> DataFrame:

@@ -14,7 +14,7 @@ from cinemetric.llm.mixing import mix_plan, mixed, split_quotas
 from cinemetric.llm.neardup import near_duplicates
 from cinemetric.llm.search import top_k_inner_product
 from cinemetric.llm.sharding import numbered_tree, shard_of, sharded
-from cinemetric.llm.toolcalls import linked_calls
+from cinemetric.llm.toolcalls import call_steps, linked_calls
 
 
 def _prose(rng: random.Random, n: int) -> list[str]:
@@ -167,3 +167,17 @@ def test_tool_calls_are_linked_ordered_and_validated(spark):
         '{"arguments":{"city":"Ulm","days":2},"id":"a","name":"weather","result":"sun","step":0}'
     )
     assert json.loads(got[1, "b"].json)["result"] == ""
+
+
+def test_steps_equal_the_longest_chain_of_uses(spark):
+    rng = random.Random(6)
+    uses = {i: rng.sample(range(i), min(i, rng.choice([0, 1, 1, 1, 1, 2, 3]))) for i in range(120)}
+    uses |= {i: [i - 1] for i in range(121, 200)} | {120: []}
+    depth: dict[int, int] = {}
+    for i in range(200):
+        depth[i] = max((depth[j] + 1 for j in uses[i]), default=0)
+    uses |= {300: [301], 301: [302], 302: [300], 303: [302], 304: [303, 5], 305: [304], 306: [306], 307: [999]}
+    depth[307] = 0
+    calls = spark.createDataFrame([(1, str(i), [str(j) for j in u]) for i, u in uses.items()], "conversation long, call_id string, uses array<string>")
+    assert {int(r.call_id): r.step for r in call_steps(calls).collect()} == depth
+    assert call_steps(calls.where("false")).count() == 0
