@@ -115,7 +115,7 @@ def clean_tags(raw: DataFrame, default: str = "unknown", carry: tuple[str, ...]
     )
 
 
-def clean_movies(raw: DataFrame, default: str = "Unknown") -> DataFrame:
+def clean_movies(raw: DataFrame, default: str = "Unknown", carry: tuple[str, ...] = ()) -> DataFrame:
     """Type raw catalogue lines with a valid id and a non-blank title.
 
     The title is kept exactly as written. A missing genre list becomes
@@ -128,9 +128,16 @@ def clean_movies(raw: DataFrame, default: str = "Unknown") -> DataFrame:
         F.col("title"),
         clean_genres("genres", default).alias("genres"),
         F.col("landed_at"),
+        *carry,
     )
 
 
+def quarantine(raw: DataFrame, table: str) -> DataFrame:
+    """Every line that cleaning drops from a raw ``table``, with all its columns and the first rule it broke."""
+    reasons = {"ratings_raw": rating_reject_reason, "tags_raw": tag_reject_reason, "movies_raw": movie_reject_reason}
+    return raw.withColumn("reason", reasons[table]()).where(F.col("reason").isNotNull())
+
+
 def quarantine_ratings(raw: DataFrame) -> DataFrame:
     """Every raw rating line that cleaning drops, unchanged, with the first rule it broke.
 

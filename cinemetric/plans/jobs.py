@@ -22,6 +22,7 @@ from cinemetric.operators import audit as audit_ops
 from cinemetric.operators import catalogue as catalogue_ops
 from cinemetric.operators import cleaning as cleaning_ops
 from cinemetric.operators import graph as graph_ops
+from cinemetric.operators import history as history_ops
 from cinemetric.operators import models as model_ops
 from cinemetric.operators import movies as movie_ops
 from cinemetric.operators import quality as quality_ops
@@ -29,6 +30,7 @@ from cinemetric.operators import similarity as similarity_ops
 from cinemetric.operators import tags as tag_ops
 from cinemetric.operators import upserts as upsert_ops
 from cinemetric.operators import users as user_ops
+from cinemetric.plans import erasure
 from cinemetric.plans import reports as report_plans
 from cinemetric.plans.workspace import run_folder, shared_root
 from cinemetric.sources.landed import read_landed, read_table, write_table
@@ -349,6 +351,29 @@ def movie_catalogue_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return upsert_ops.read_catalogue(spark, path)
 
 
+def rating_feed_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the landed feed files into the standing feed ratings, keyed by delivery id, and read them."""
+    out = run_folder(spark, "rating_feed")
+
+    def merge(session: SparkSession, lines: DataFrame, path: str) -> None:
+        upsert_ops.merge_feed(session, lines, path, f"{out}/quarantine")
+
+    _in_two_merges(spark, read_landed(spark, base_dir, "ratings_feed"), f"{out}/ratings", merge)
+    return upsert_ops.read_feed(spark, f"{out}/ratings")
+
+
+def movie_catalogue_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every version of each movie's catalogue entry and read them back."""
+    path = f"{run_folder(spark, 'catalogue_history')}/history"
+    write_table(history_ops.movie_catalogue_history(movies(spark, base_dir)), path)
+    return read_table(spark, path)
+
+
+def movie_rating_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Movies and months whose ratings depart from all earlier ones."""
+    return history_ops.movie_rating_shifts(ratings(spark, base_dir))
+
+
 # ----------------------------------------------------------------------------
 # Approximate statistics
 
@@ -438,3 +463,12 @@ def export_reports_json(spark: SparkSession, base_dir: str) -> DataFrame:
 def full_refresh_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean, audit, report and export end to end under a fresh run folder."""
     return report_plans.full_refresh_run(spark, base_dir, run_folder(spark, "full_refresh_run"))
+
+
+def user_erasure_run(spark: SparkSession, base_dir: str, user_ids: tuple[int, ...] = (17, 23, 31)) -> DataFrame:
+    """Store the typed and rejected ratings and tags, then erase some users from them and from the reports."""
+    out = run_folder(spark, "user_erasure_run")
+    erasure.store_tables(ratings_raw(spark, base_dir), tags_raw(spark, base_dir), f"{out}/store")
+    return erasure.erase_users(
+        spark, f"{out}/store", movies(spark, base_dir), user_ids, f"{out}/reports", f"{out}/work"
+    )

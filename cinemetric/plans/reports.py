@@ -18,7 +18,7 @@ from cinemetric.operators import users as user_ops
 from cinemetric.operators.audit import preparation_counts
 from cinemetric.operators.catalogue import genre_distribution
 from cinemetric.operators.cleaning import clean_movies, clean_ratings, clean_tags
-from cinemetric.sources.landed import read_landed, read_table, write_table
+from cinemetric.sources.landed import LANDED_TABLES, landed_csv_table, read_landed, read_table, write_table
 from cinemetric.sources.reports import export_json, read_report, write_report
 
 log = logging.getLogger(__name__)
@@ -184,37 +184,59 @@ def export_reports_json(
     return spark.createDataFrame(rows, "report string, row_count bigint, status string")
 
 
-def full_refresh_run(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
-    """Clean the three raw tables, audit, compute the eleven reports and export them.
-
-    Writes ``tables/{ratings,tags,movies}``, ``audit``, ``reports/<name>`` and
-    ``json/<name>`` under ``out_dir``, each replacing earlier output, so a rerun
-    on the same input gives the same files. Reports read the written typed
-    tables, which cuts the lineage back to the raw scans. Returns ``report,
-    row_count, status`` from the export.
-    """
+def _refresh(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str) -> tuple[DataFrame, dict[str, int]]:
+    """Tables, audit, reports and JSON exports from the three raw tables: the export's status, and row counts by stage."""
     cleaners = {"ratings": clean_ratings, "tags": clean_tags, "movies": clean_movies}
     observed: dict[str, tuple[Observation, Observation]] = {}
 
     def clean_and_write(name: str) -> None:
         # Raw and clean row counts are observed while the typed table is written.
         before, after = Observation(f"{name}_raw"), Observation(f"{name}_clean")
-        raw = read_landed(spark, raw_dir, f"{name}_raw").observe(before, F.count(F.lit(1)).alias("rows"))
-        write_table(cleaners[name](raw).observe(after, F.count(F.lit(1)).alias("rows")), f"{out_dir}/tables/{name}")
+        lines = raw[f"{name}_raw"].observe(before, F.count(F.lit(1)).alias("rows"))
+        write_table(cleaners[name](lines).observe(after, F.count(F.lit(1)).alias("rows")), f"{out_dir}/tables/{name}")
         observed[name] = (before, after)
 
     with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
         list(pool.map(clean_and_write, cleaners))
-    counted = []
-    for name in ("ratings", "tags", "movies"):
-        before, after = observed[name]
-        counted += [(f"{name}_raw", int(before.get["rows"])), (f"{name}_clean", int(after.get["rows"]))]
+    counted = {}
+    for name, (before, after) in sorted(observed.items()):
+        counted |= {f"{name}_raw": int(before.get["rows"]), f"{name}_clean": int(after.get["rows"])}
     tables = {name: read_table(spark, f"{out_dir}/tables/{name}") for name in cleaners}
-    audit = spark.createDataFrame(counted, "stage string, row_count bigint").unionByName(
+    audit = spark.createDataFrame(list(counted.items()), "stage string, row_count bigint").unionByName(
         preparation_counts(tables["ratings"], tables["tags"], tables["movies"])
     )
     write_table(audit.coalesce(1), f"{out_dir}/audit")
     analysis_reports_run(
         spark, tables["ratings"], tables["movies"], tables["tags"], f"{out_dir}/reports", f"{out_dir}/work"
     )
-    return export_reports_json(spark, f"{out_dir}/reports", f"{out_dir}/json")
+    return export_reports_json(spark, f"{out_dir}/reports", f"{out_dir}/json"), counted
+
+
+def full_refresh_run(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
+    """Clean the three raw tables, audit, compute the eleven reports and export them.
+
+    Writes ``tables/{ratings,tags,movies}``, ``audit``, ``reports/<name>`` and
+    ``json/<name>`` under ``out_dir``, each replacing earlier output, so a rerun
+    on the same input gives the same files. Reports read the written typed
+    tables, which cuts the lineage back to the raw scans. Returns ``report,
+    row_count, status`` from the export.
+    """
+    return _refresh(spark, {name: read_landed(spark, raw_dir, name) for name in LANDED_TABLES}, out_dir)[0]
+
+
+def csv_refresh_run(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
+    """The full refresh from landed CSV files in ``landing_dir``'s folders ``ratings_raw``, ``tags_raw`` and ``movies_raw``.
+
+    Returns ``kind, name, row_count``: the three typed tables and the eleven
+    exported reports, those without rows included. A report that can't be
+    exported is an error.
+    """
+    raw = {name: landed_csv_table(spark.read, f"{landing_dir}/{name}", name) for name in LANDED_TABLES}
+    exported, counted = _refresh(spark, raw, out_dir)
+    reports = exported.collect()
+    failed = [r.report for r in reports if r.status == "failed"]
+    if failed:
+        raise RuntimeError(f"reports not exported: {', '.join(failed)}")
+    rows = [("table", name, counted[f"{name}_clean"]) for name in ("ratings", "tags", "movies")]
+    rows += [("report", r.report, r.row_count) for r in reports]
+    return spark.createDataFrame(rows, "kind string, name string, row_count bigint")

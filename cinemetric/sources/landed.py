@@ -81,6 +81,19 @@ def relative_path(file_path: Column, root: str, encoded: bool = True) -> Column:
     return plain.substr(start, F.lit(1 << 30))
 
 
+def _csv_lines(reader, path: str, fields: tuple[str, ...] | list[str], header: bool = False) -> DataFrame:
+    return (
+        reader.schema(text_schema(fields))
+        .option("header", header)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("mode", "PERMISSIVE")
+        .option("recursiveFileLookup", True)
+        .csv(path)
+    )
+
+
 def read_landed_csv(
     spark: SparkSession,
     path: str,
@@ -97,14 +110,19 @@ def read_landed_csv(
     lines, each file is parsed whole by one task; parallelism comes from the
     number of landed files, which a daily landing keeps high.
     """
-    df = (
-        spark.read.schema(text_schema(fields))
-        .option("header", header)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("mode", "PERMISSIVE")
-        .option("recursiveFileLookup", True)
-        .csv(path)
+    lines = _csv_lines(spark.read, path, fields, header)
+    return lines.select(*fields, relative_path(F.col("_metadata.file_path"), path).alias("src_file"))
+
+
+def landed_csv_table(reader, path: str, table: str) -> DataFrame:
+    """Landed CSV files under ``path`` as a raw table: its text fields, ``landed_at`` and ``src_file``.
+
+    A file's modification time is its landing time. ``reader`` is
+    ``spark.read``, or ``spark.readStream`` to take the files as they land.
+    """
+    fields = LANDED_TABLES[table]
+    return _csv_lines(reader, path, fields).select(
+        *fields,
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        relative_path(F.col("_metadata.file_path"), path).alias("src_file"),
     )
-    return df.select(*fields, relative_path(F.col("_metadata.file_path"), path).alias("src_file"))

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-LANDED = ("ratings_raw", "tags_raw", "movies_raw")
+LANDED = ("ratings_raw", "tags_raw", "movies_raw", "ratings_feed")
 
 
 def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
