@@ -251,14 +251,17 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shard
     taken = (
         mix_plan(docs, id_col, text_col=text_col, shards=shards, seed=seed, **plan)
         .where("copies > 0")
-        .groupBy(F.col(id_col).alias("_id"), F.col("text_hash").alias("_text"))
-        .agg(F.max_by("shards", "copies").alias("_shards"))
+        .groupBy(F.col(id_col).alias("id"), "text_hash")
+        .agg(F.max_by("shards", "copies").alias("shards"))
     )
-    same = docs[id_col].eqNullSafe(taken["_id"]) & (F.xxhash64(docs[text_col]) == taken["_text"])
+    rows = docs.select(
+        F.struct("*").alias("row"), F.col(id_col).alias("own_id"), F.xxhash64(text_col).alias("own_hash")
+    )
+    same = F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("text_hash"))
     return (
-        docs.join(taken, same)
-        .withColumn("_shard", F.explode("_shards"))
-        .repartition("_shard", F.pmod(F.xxhash64("_id", "_text"), F.lit(SHARD_PIECES)))
-        .sortWithinPartitions("_shard", F.xxhash64("_id", "_text", "_shard", F.lit(seed)))
-        .select(*[docs[c] for c in docs.columns])
+        rows.join(taken, same)
+        .withColumn("shard", F.explode("shards"))
+        .repartition("shard", F.pmod(F.xxhash64("id", "text_hash"), F.lit(SHARD_PIECES)))
+        .sortWithinPartitions("shard", F.xxhash64("id", "text_hash", "shard", F.lit(seed)))
+        .select("row.*")
     )

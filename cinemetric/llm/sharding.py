@@ -69,18 +69,19 @@ def with_slots(rows: DataFrame, shard_col: str, order: list[Column], slot_col: s
     starts where the pieces before it end.
     """
     pieces = max(1, math.ceil(rows.select(shard_col).count() / SLOT_ROWS))
-    cut = rows.withColumn("_piece", F.pmod(F.xxhash64(*order), F.lit(pieces)))
-    before = Window.partitionBy(shard_col).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    cut = rows.select(
+        F.struct("*").alias("row"), F.col(shard_col).alias("shard"), F.struct(*order).alias("order")
+    ).withColumn("piece", F.pmod(F.xxhash64("order"), F.lit(pieces)))
+    before = Window.partitionBy("shard").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        cut.groupBy(shard_col, "_piece").agg(F.count("*").alias("_rows"))
-        .select(shard_col, "_piece", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+        cut.groupBy("shard", "piece").agg(F.count("*").alias("rows"))
+        .select("shard", "piece", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
     )
-    within = F.row_number().over(Window.partitionBy(shard_col, "_piece").orderBy(*order))
+    within = F.row_number().over(Window.partitionBy("shard", "piece").orderBy("order"))
     return (
-        cut.withColumn("_row", within)
-        .join(starts, [shard_col, "_piece"])
-        .withColumn(slot_col, (F.col("_start") + F.col("_row") - 1).cast("long"))
-        .select(*rows.columns, slot_col)
+        cut.withColumn("nth", within)
+        .join(starts, ["shard", "piece"])
+        .select("row.*", (F.col("start") + F.col("nth") - 1).cast("long").alias(slot_col))
     )
 
 

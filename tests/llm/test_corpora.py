@@ -181,3 +181,15 @@ def test_steps_equal_the_longest_chain_of_uses(spark):
     calls = spark.createDataFrame([(1, str(i), [str(j) for j in u]) for i, u in uses.items()], "conversation long, call_id string, uses array<string>")
     assert {int(r.call_id): r.step for r in call_steps(calls).collect()} == depth
     assert call_steps(calls.where("false")).count() == 0
+
+
+def test_columns_of_any_name_pass_through(spark):
+    names = ["id", "_id", "row", "order", "piece", "start", "nth", "own_id", "own_hash", "text_hash", "shards", "copies", "turn", "size"]
+    rows = [(1, "a b c", "s"), (1, "a b c", "s"), (None, None, None), (2, "", "s"), (3, "d e f", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").select("*", *[F.lit(n).alias(n) for n in names])
+    placed = sharded(docs, 3)
+    assert placed.columns == [*docs.columns, "shard", "slot"] and placed.count() == len(rows)
+    mix = mixed(docs, shards=2)
+    assert mix.columns == docs.columns
+    assert all(r[n] == n for r in mix.collect() + placed.collect() for n in names)
+    assert near_duplicates(docs).count() == len(rows)
