@@ -18,7 +18,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinemetric.operators.cleaning import TYPED_TABLES_SQL
@@ -111,7 +111,9 @@ def pair_products(
         F.pmod(F.hash("user_id"), F.lit(k)).alias("k"),
         F.pmod(F.hash("movie_id"), F.lit(b)).alias("i"),
     )
-    spread = blocked.select("*", F.explode(F.sequence(F.lit(0), F.lit(b - 1))).alias("j"))
+    # A rating only meets movies of blocks in which the same user rated something.
+    rated = F.collect_set("i").over(Window.partitionBy("user_id"))
+    spread = blocked.withColumn("rated", rated).select("*", F.explode("rated").alias("j"))
     routed = spread.select(
         "user_id",
         "movie_id",

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cinemetric.operators import activity, approx, graph, models, quality, upserts, users
+from cinemetric.operators import activity, approx, graph, models, quality, similarity, upserts, users
 from cinemetric.plans import jobs
 from tests.fixtures import ratings_df
 
@@ -196,3 +196,18 @@ def test_genre_mean_keeps_all_decimals(spark):
     m = spark.createDataFrame([(1, "A", "Drama", landed)], "movie_id int, title string, genres string, landed_at timestamp")
     assert users.genre_rating_summary(r, m).first().avg_rating == 3.12345678
     assert activity.genre_monthly_trend(r, m).first().avg_rating == 3.12345678
+
+
+@pytest.mark.parametrize("block_users,block_movies", [(1000, 1000), (1000, 7), (9, 1000), (9, 7)])
+def test_pair_products_equal_brute_force_for_any_blocks(spark, block_users, block_movies):
+    rng = np.random.default_rng(5)
+    # Most users rate few movies, two rate nearly all.
+    seen = rng.random((40, 30)) < np.where(np.arange(40) < 2, 0.9, 0.15)[:, None]
+    value = rng.integers(1, 11, seen.shape) / 2 * seen
+    entries = spark.createDataFrame(
+        [(int(u), int(m), float(value[u, m])) for u, m in zip(*np.nonzero(seen))], "user_id int, movie_id int, value double"
+    )
+    common, dots = seen.T.astype(int) @ seen.astype(int), value.T @ value
+    expected = {(a, b): (common[a, b], dots[a, b]) for a in range(30) for b in range(a + 1, 30) if common[a, b] >= 2}
+    got = similarity.pair_products(entries, 2, block_users=block_users, block_movies=block_movies).collect()
+    assert {(r.movie_a, r.movie_b): (r.common, r.dot) for r in got} == expected and len(got) == len(expected)
