@@ -1,12 +1,13 @@
 """Benchmark items that leaked into documents, found by SimHash.
 
-An item is fingerprinted at its start and at its end, over a window of half its
-words (rounded down to a power of two), so that an edit leaves one of the two
-intact. Every window of the same sizes in every document gets a SimHash of its
-words as well. Fingerprints of 64 bits are split into four blocks: two that
-differ in at most three bits agree in at least one block, so looking up the
-blocks misses none of them. Where a fingerprint matches, the item is laid over
-the document there, and the weighted similarity of their word shingles decides.
+Fingerprints are SimHashes of windows as long as a word shingle. An item is
+looked up by those of its shingles, rarest first, that together weigh more than
+a match may lack, so every match leaves one of them untouched, wherever the item
+was edited. Fingerprints of 64 bits are split into four blocks: two that differ
+in at most three bits agree in at least one block, so looking up the blocks
+misses none of them. Around each fingerprint found, the item is laid over the
+document at every place that holds it, and the weighted similarity of their
+word shingles decides.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ ITEMS_PER_PASS = 10_000
 
 
 class Fingerprints:
-    """SimHashes of items for one window size, found by any of their four 16-bit blocks."""
+    """SimHashes of windows of items, found by any of their four 16-bit blocks."""
 
     def __init__(self, prints: np.ndarray, item: np.ndarray, offset: np.ndarray) -> None:
         self.prints, self.item, self.offset = prints, item, offset
@@ -72,61 +73,89 @@ def simhashes(sums: np.ndarray, size: int) -> np.ndarray:
     return np.packbits((sums[size:] - sums[:-size]) > size // 2, axis=1).view(np.uint64).ravel()
 
 
-def window_size(words: int) -> int:
-    return 1 << max(0, (words // 2).bit_length() - 1)
+def untouched(weights: np.ndarray, similarity: float) -> np.ndarray:
+    """The fewest shingles, heaviest first, of which any match of ``similarity`` or more holds one."""
+    order = np.argsort(-weights, kind="stable")
+    enough = np.cumsum(weights[order]) > (1 - similarity) * weights.sum() + 1e-9
+    return order[: int(np.argmax(enough)) + 1] if enough.any() else order
 
 
-def weighted_similarity(one: np.ndarray, other: np.ndarray, known: np.ndarray, weights: np.ndarray) -> float:
-    """Weight of the common shingles over the weight of all; shingles not ``known`` weigh 1."""
+def laid_similarities(
+    text: np.ndarray, weights: np.ndarray, item: np.ndarray, weight: float, size: int, first: int, count: int
+) -> np.ndarray:
+    """Weight of the common shingles over the weight of all, for ``size`` shingles of ``text`` from each place on.
 
-    def weigh(shingles: np.ndarray) -> float:
-        at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
-        return float(np.where(known[at] == shingles, weights[at], 1.0).sum())
+    The ``count`` places begin at ``first``, which is negative if the item may
+    stand out over the start of the text. ``weight`` is that of the whole item.
+    """
+    at = np.arange(len(text))
+    order = np.argsort(text, kind="stable")
+    again = text[order[1:]] == text[order[:-1]]
+    since = at - size + 1
+    since[order[1:][again]] = np.maximum(since[order[1:][again]], order[:-1][again] + 1)
+    since, until = np.clip(since - first, 0, count), np.clip(at + 1 - first, 0, count)
+
+    def held(values: np.ndarray) -> np.ndarray:
+        return np.cumsum(np.bincount(since, values, count + 1) - np.bincount(until, values, count + 1))[:count]
 
-    return weigh(np.intersect1d(one, other, assume_unique=True)) / max(weigh(np.union1d(one, other)), 1e-12)
+    common = held(np.where(np.isin(text, item), weights, 0.0))
+    return (common / (weight + held(weights) - common)).round(12)
 
 
 def _leaks(items: pa.Table, size: int, similarity: float):
     hashes, offsets = word_hashes(items["text"].combine_chunks())
     words = [hashes[offsets[i] : offsets[i + 1]] for i in range(len(items))]
     ids = items["item"].to_pylist()
-    shingles = [np.unique(shingle_hashes(w, size)) for w in words]
+    firsts = [np.unique(shingle_hashes(w, size), return_index=True) for w in words]
+    shingles = [own for own, _ in firsts]
     known, shared = np.unique(np.concatenate([np.zeros(1, np.uint64), *shingles]), return_counts=True)
     weights = 1.0 / shared
-    by_size: dict[int, list[tuple[np.uint64, int, int]]] = {}
-    for i, own in enumerate(words):
-        if len(own) >= size:
-            window = window_size(len(own))
-            prints = simhashes(bit_sums(own), window)
-            by_size.setdefault(window, []).extend({(prints[0], i, 0), (prints[-1], i, len(own) - window)})
-    index = {
-        window: Fingerprints(np.array([p for p, _, _ in rows], np.uint64), *np.array([r[1:] for r in rows]).T)
-        for window, rows in by_size.items()
-    }
+
+    def weigh(some: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(known, some), len(known) - 1)
+        return np.where(known[at] == some, weights[at], 1.0)
+
+    totals = [float(weigh(own).sum()) for own in shingles]
+    prints, rows = [np.zeros(0, np.uint64)], [np.zeros((2, 0), np.int64)]
+    for i, (own, begins) in enumerate(firsts):
+        if len(own):
+            some = begins[untouched(weigh(own), similarity)]
+            prints.append(simhashes(bit_sums(words[i]), size)[some])
+            rows.append(np.stack([np.full(len(some), i), some]))
+    index = Fingerprints(np.concatenate(prints), *np.concatenate(rows, axis=1))
+    lengths = np.array([max(len(w) - size + 1, 0) for w in words], np.int64)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in text_slices(batch.column(1), 1 << 20):
                 hashes, offsets = word_hashes(texts)
-                sums = bit_sums(hashes)
                 best: dict[tuple[int, int], tuple[float, int]] = {}
-                for window, prints in index.items():
-                    if len(hashes) < window:
-                        continue
-                    at, which = prints.within_radius(simhashes(sums, window))
+                if len(hashes) >= size and len(index.prints):
+                    at, which = index.within_radius(simhashes(bit_sums(hashes), size))
                     rows = np.searchsorted(offsets, at, side="right") - 1
-                    laid = np.stack([rows, prints.item[which], at - prints.offset[which]])
-                    for row, item, begin in np.unique(laid, axis=1).T:
-                        low, high = max(begin, offsets[row]), min(begin + len(words[item]), offsets[row + 1])
-                        part = np.unique(shingle_hashes(hashes[low:high], size))
-                        alike = weighted_similarity(part, shingles[item], known, weights)
-                        if alike >= similarity:
-                            found = (alike, -int(low - offsets[row]))
+                    inside = at + size <= offsets[rows + 1]
+                    hits = np.stack([rows, index.item[which], at, at - index.offset[which]])[:, inside]
+                    hits = hits[:, np.lexsort(hits[2::-1])]
+                    apart = (np.diff(hits[:2]) != 0).any(axis=0) | (np.diff(hits[2]) >= lengths[hits[1, 1:]])
+                    for near in np.split(hits, np.flatnonzero(apart) + 1, axis=1) if hits.size else ():
+                        row, item, low = (int(x) for x in near[:3, 0])
+                        low -= lengths[item] - 1
+                        count = int(near[2, -1]) - low + 1
+                        begin, end = max(low, offsets[row]), min(near[2, -1] + len(words[item]), offsets[row + 1])
+                        text = shingle_hashes(hashes[begin:end], size)
+                        alike = laid_similarities(
+                            text, weigh(text), shingles[item], totals[item], lengths[item], low - begin, count
+                        )
+                        if alike.max() >= similarity:
+                            places = low + np.flatnonzero(alike == alike.max())
+                            in_line = places[np.isin(places, near[3])]
+                            place = max((in_line if len(in_line) else places)[0], offsets[row])
+                            found = float(alike.max()), -int(place - offsets[row])
                             best[row, item] = max(found, best.get((row, item), found))
                 keys = list(best)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).take(pa.array([start + int(r) for r, _ in keys], pa.int64())),
+                        batch.column(0).take(pa.array([start + r for r, _ in keys], pa.int64())),
                         pa.array([ids[i] for _, i in keys], items["item"].type),
                         pa.array([best[k][0] for k in keys], pa.float64()),
                         pa.array([-best[k][1] for k in keys], pa.int64()),

@@ -82,6 +82,35 @@ def test_leaked_items_are_found_and_clean_texts_left_alone(spark):
     assert leaked_items(table, bench.where("false")).count() == leaked_items(table.where("false"), bench).count() == 0
 
 
+def test_leaks_edited_anywhere_are_found(spark):
+    rng = random.Random(5)
+    items = [_prose(rng, n) for n in (22, 30, 41, 59, 100) for _ in range(6)]
+    rows = []
+    for i, item in enumerate(items):
+        quoted = ['"' + item[0], *item[1:-1], item[-1] + '"']
+        middle = [*item[: len(item) // 2], "changed", *item[len(item) // 2 + 1 :]]
+        both = [quoted[0], *middle[1:-1], quoted[-1]]
+        swapped = item[len(item) // 2 :] + item[: len(item) // 2]
+        for edit, words in enumerate((quoted, middle, both, swapped)):
+            rows.append((10 * i + edit, " ".join([*_prose(rng, 30), *words, *_prose(rng, 30)])))
+
+    def shingles(words):
+        return {tuple(words[k : k + 5]) for k in range(len(words) - 4)}
+
+    expected = {}
+    for doc, text in rows:
+        words, item = text.split(), items[doc // 10]
+        pairs = [(shingles(words[k : k + len(item)]), shingles(item)) for k in range(len(words) - len(item) + 1)]
+        if (alike := max(len(a & b) / len(a | b) for a, b in pairs)) >= 0.8:
+            expected[doc, doc // 10] = pytest.approx(alike)
+    assert {doc % 10 for doc, _ in expected} == {0, 1, 2, 3}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([*enumerate(map(" ".join, items))], "item_id long, text string")
+    found = leaked_items(docs, bench).collect()
+    assert {(r.doc_id, r.item_id): r.similarity for r in found} == expected
+    assert all(r.word == 30 for r in found if r.doc_id % 10 < 3)
+
+
 def test_mix_meets_the_targets(spark):
     rng = random.Random(4)
     sources = ["a", "b", "c", None]
