@@ -102,16 +102,29 @@ def laid_similarities(
     return (common / (weight + held(weights) - common)).round(12)
 
 
-def _leaks(items: pa.Table, size: int, similarity: float):
+def _item_shingles(size: int):
+    """Each item's shingles, once per item."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, offsets = word_hashes(batch.column(0))
+            for low, high in zip(offsets[:-1], offsets[1:]):
+                own = np.unique(shingle_hashes(hashes[low:high], size))
+                yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64))], ["shingle"])
+
+    return shingles
+
+
+def _leaks(items: pa.Table, known: np.ndarray, weights: np.ndarray, size: int, similarity: float):
     hashes, offsets = word_hashes(items["text"].combine_chunks())
     words = [hashes[offsets[i] : offsets[i + 1]] for i in range(len(items))]
     ids = items["item"].to_pylist()
     firsts = [np.unique(shingle_hashes(w, size), return_index=True) for w in words]
     shingles = [own for own, _ in firsts]
-    known, shared = np.unique(np.concatenate([np.zeros(1, np.uint64), *shingles]), return_counts=True)
-    weights = 1.0 / shared
 
     def weigh(some: np.ndarray) -> np.ndarray:
+        if not len(known):
+            return np.ones(len(some))
         at = np.minimum(np.searchsorted(known, some), len(known) - 1)
         return np.where(known[at] == some, weights[at], 1.0)
 
@@ -180,7 +193,7 @@ def leaked_items(
 
     One row per document and item, with the best similarity and the number of
     words before that place. Shingles of ``words`` words weigh less the more
-    items share them. Null and empty texts and items shorter than a shingle
+    items of the whole benchmark share them. Null and empty texts and items shorter than a shingle
     match nothing. Documents are read once per ``ITEMS_PER_PASS`` items, so a
     benchmark of any size fits.
     """
@@ -188,6 +201,11 @@ def leaked_items(
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).cast("string").alias("text"))
     items = items.where("text is not null").distinct()
     passes = max(1, math.ceil(items.count() / ITEMS_PER_PASS))
+    shared = items.select("text").mapInArrow(_item_shingles(words), "shingle long").groupBy("shingle").count()
+    shared = shared.where("count > 1").toArrow()
+    known = shared["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(known)
+    known, weights = known[order], 1.0 / shared["count"].to_numpy()[order]
     schema = (
         f"id {given.schema['id'].dataType.simpleString()}, item {items.schema['item'].dataType.simpleString()}, "
         "similarity double, word long"
@@ -195,6 +213,6 @@ def leaked_items(
     found = None
     for part in range(passes):
         some = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == part).toArrow()
-        leaks = given.mapInArrow(_leaks(some, words, similarity), schema)
+        leaks = given.mapInArrow(_leaks(some, known, weights, words, similarity), schema)
         found = leaks if found is None else found.unionByName(leaks)
     return found.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "similarity", "word")

@@ -111,6 +111,18 @@ def test_leaks_edited_anywhere_are_found(spark):
     assert all(r.word == 30 for r in found if r.doc_id % 10 < 3)
 
 
+def test_leaks_do_not_depend_on_the_passes(spark, monkeypatch):
+    rng = random.Random(6)
+    asked = _prose(rng, 12)
+    items = [[*asked, *_prose(rng, 20)] for _ in range(12)]
+    docs = [(i, " ".join(["changed", *item[1:6], "too", *item[7:]])) for i, item in enumerate(items)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    bench = spark.createDataFrame([*enumerate(map(" ".join, items))], "item_id long, text string")
+    whole = sorted(leaked_items(table, bench).collect())
+    monkeypatch.setattr("cinemetric.llm.decontamination.ITEMS_PER_PASS", 2)
+    assert len(whole) == 12 and sorted(leaked_items(table, bench).collect()) == whole
+
+
 def test_mix_meets_the_targets(spark):
     rng = random.Random(4)
     sources = ["a", "b", "c", None]
