@@ -113,3 +113,15 @@ def test_licence_notices(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {(r.doc_id, r.licence) for r in licence_notices(docs).collect()}
     assert got == {(0, "MIT"), (1, "GPL-3.0"), (3, "Apache-2.0")}
+
+
+def test_licence_notices_within_prose(spark):
+    notice = "This work is licensed under the GNU General Public License, version 2."
+    texts = [
+        "Some prose comes first. Released under the MIT License. More text of any kind follows on the same line.",
+        f"Before it stands prose. {notice} Licensed under CC BY-SA 4.0. After it stands more.",
+        "One may be released from it under the terms of a licence.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.doc_id, r.licence, r.dice) for r in licence_notices(docs).collect()}
+    assert got == {(0, "MIT", 1.0), (1, "GPL-2.0", 1.0), (1, "CC-BY-SA-4.0", 1.0)}
