@@ -10,6 +10,7 @@ versions of a licence are much alike.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from cinemetric.llm.decontamination import laid_similarities
 from cinemetric.llm.words import shingle_hashes, text_slices, word_hashes
 
-#: Notices by which works commonly name their licence, by SPDX identifier.
-TEMPLATES = {
+#: Short notices by which works commonly name their licence, by SPDX identifier.
+NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "BSD-2-Clause": "Licensed under the BSD 2-Clause License.",
     "BSD-3-Clause": "Licensed under the BSD 3-Clause License.",
@@ -42,6 +43,12 @@ _APART = np.ones(256, dtype=bool)
 _APART[48:58] = _APART[65:91] = _APART[97:123] = _APART[128:] = False
 
 
+def licence_templates() -> list[tuple[str, str]]:
+    """SPDX identifiers with the short notices, the licences' full texts and their standard headers."""
+    texts = sorted(files("cinemetric.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name)
+    return [*NOTICES.items(), *((f.name.removesuffix(".txt").split("_")[0], f.read_text("utf-8")) for f in texts)]
+
+
 class _Template:
     """A licence's bigrams, and how many of them within how many places a match has."""
 
@@ -135,15 +142,17 @@ def licence_notices(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    templates: Mapping[str, str] = TEMPLATES,
+    templates: Mapping[str, str] | None = None,
     similarity: float = SIMILARITY,
 ) -> DataFrame:
     """Licences that documents name: ``id_col``, ``licence`` and its best ``dice``, one row per document and licence.
 
+    Unless ``templates`` are given, those of ``licence_templates`` are sought.
     Templates need two words or more. Null and empty texts name none. A place
     counts for the template it is nearest to, the first one of equals.
     """
     given = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = given.schema["id"].dataType.simpleString()
-    found = given.mapInArrow(_scan(list(templates.items()), similarity), f"id {kind}, licence string, dice double")
+    wanted = licence_templates() if templates is None else list(templates.items())
+    found = given.mapInArrow(_scan(wanted, similarity), f"id {kind}, licence string, dice double")
     return found.withColumnRenamed("id", id_col)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from cinemetric.llm.language import codewords, identify_languages
-from cinemetric.llm.licences import licence_notices
+from cinemetric.llm.licences import NOTICES, licence_notices, licence_templates
 from cinemetric.llm.pages import main_text
 from cinemetric.llm.toxicity import best_threshold, toxicity
 from cinemetric.llm.words import shingle_hashes, text_slices, word_hashes
@@ -125,3 +125,15 @@ def test_licence_notices_within_prose(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {(r.doc_id, r.licence, r.dice) for r in licence_notices(docs).collect()}
     assert got == {(0, "MIT", 1.0), (1, "GPL-2.0", 1.0), (1, "CC-BY-SA-4.0", 1.0)}
+
+
+def test_whole_licence_texts_and_headers(spark):
+    """Each text stands whole and with every 40th word changed, between prose."""
+    rows, expected = [], set()
+    for licence, text in licence_templates()[len(NOTICES) :]:
+        edited = [w if i % 40 != 20 else "changed" for i, w in enumerate(text.split())]
+        for words in (text, " ".join(edited)):
+            expected.add((len(rows), licence))
+            rows.append((len(rows), f"Some prose comes before it. {words} And some more comes after it."))
+    got = licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.licence) for r in got} == expected and len(expected) == 28
