@@ -2,8 +2,10 @@
 
 A page becomes a flat list of text blocks. Each block is described by its
 number of words and the share of them inside links, the same for its two
-neighbours, and whether the innermost telling element around it is the article
-or a part like a menu, a footer or an advert. A decision tree trained on the
+neighbours, whether the innermost telling element around it is the article or a
+part like a menu or a footer, and what the names of elements around it suggest.
+Such names also stand on whole layouts and on sections of articles, so running
+text outvotes all but those of adverts, comments and the like. A decision tree trained on the
 small labelled table below decides which blocks are main text.
 """
 
@@ -18,58 +20,119 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled blocks: words, link density, the same of the block before and of the block after, place, main text.
+#: Labelled blocks: words, link density, the same of the block before and of the block after, place, name, main text.
 #: The place is 1 inside an article, -1 inside a part that is not, 0 where no element tells.
+#: The name is 1 inside a part named like a sidebar or a search, 2 inside one named like an advert or comments.
 LABELLED_BLOCKS = """
- 9 0.0   0 0.0  60 0.0  1 1
- 1 0.0  45 0.0  80 0.0  1 1
- 2 0.0   3 0.0   1 0.0  1 1
-60 0.0   9 0.0  75 0.1  1 1
-75 0.1  60 0.0   4 0.0  1 1
- 4 1.0  75 0.0  50 0.0  1 1
-35 0.6  40 0.1  30 0.0  1 1
-220 0.0  1 0.0   6 1.0  1 1
- 1 1.0   1 1.0   1 1.0  1 1
- 2 1.0   0 0.0   2 1.0  1 1
- 3 1.0   2 1.0   1 1.0  1 1
- 6 0.8  55 0.0   4 1.0  1 1
- 4 0.0   2 1.0   3 1.0  1 1
-30 0.9   4 1.0   5 1.0  1 1
- 1 1.0   0 0.0   1 1.0 -1 0
- 1 1.0   1 1.0   1 1.0 -1 0
- 2 1.0   1 1.0   8 0.0 -1 0
- 8 0.0   1 1.0   9 0.0 -1 0
-12 0.0  70 0.0   0 0.0 -1 0
-40 0.0  12 0.0  30 0.0 -1 0
-90 0.0  80 0.0  60 0.0 -1 0
-25 0.2  60 0.0  25 0.2 -1 0
- 3 0.0  20 0.0   2 0.0 -1 0
-55 0.0   6 0.0  62 0.0 -1 0
-62 0.1  55 0.0  48 0.0 -1 0
-48 0.0  62 0.1   3 1.0 -1 0
-14 0.0  70 0.0  66 0.0 -1 0
- 7 0.0   1 1.0  58 0.0 -1 0
- 5 0.0  64 0.0  71 0.0 -1 0
-110 0.2  3 0.0   2 1.0 -1 0
-20 0.0   0 0.0   0 0.0 -1 0
- 3 0.0   0 0.0   0 0.0 -1 0
-55 0.0   6 0.0  62 0.0  0 1
-62 0.1  55 0.0  48 0.0  0 1
-48 0.0  62 0.1   3 1.0  0 1
-14 0.0  70 0.0  66 0.0  0 1
- 7 0.0   1 1.0  58 0.0  0 1
- 5 0.0  64 0.0  71 0.0  0 1
-110 0.2  3 0.0   2 1.0  0 1
-20 0.0   0 0.0   0 0.0  0 1
- 3 0.0   0 0.0   0 0.0  0 1
- 2 1.0   0 0.0   2 1.0  0 0
- 3 1.0   2 1.0   1 1.0  0 0
- 1 1.0   3 1.0   7 0.0  0 0
-30 0.9   4 1.0   5 1.0  0 0
- 6 0.8  55 0.0   4 1.0  0 0
- 4 0.0   2 1.0   3 1.0  0 0
- 6 0.0   3 1.0   2 1.0  0 0
-16 0.7  12 0.8   9 1.0  0 0
+ 9 0.0   0 0.0  60 0.0  1 0 1
+ 1 0.0  45 0.0  80 0.0  1 0 1
+ 2 0.0   3 0.0   1 0.0  1 0 1
+60 0.0   9 0.0  75 0.1  1 0 1
+75 0.1  60 0.0   4 0.0  1 0 1
+ 4 1.0  75 0.0  50 0.0  1 0 1
+35 0.6  40 0.1  30 0.0  1 0 1
+220 0.0  1 0.0   6 1.0  1 0 1
+ 1 1.0   1 1.0   1 1.0  1 0 1
+ 2 1.0   0 0.0   2 1.0  1 0 1
+ 3 1.0   2 1.0   1 1.0  1 0 1
+ 6 0.8  55 0.0   4 1.0  1 0 1
+ 4 0.0   2 1.0   3 1.0  1 0 1
+30 0.9   4 1.0   5 1.0  1 0 1
+ 1 1.0   0 0.0   1 1.0 -1 0 0
+ 1 1.0   1 1.0   1 1.0 -1 0 0
+ 2 1.0   1 1.0   8 0.0 -1 0 0
+ 8 0.0   1 1.0   9 0.0 -1 0 0
+12 0.0  70 0.0   0 0.0 -1 0 0
+40 0.0  12 0.0  30 0.0 -1 0 0
+90 0.0  80 0.0  60 0.0 -1 0 0
+25 0.2  60 0.0  25 0.2 -1 0 0
+ 3 0.0  20 0.0   2 0.0 -1 0 0
+55 0.0   6 0.0  62 0.0 -1 0 0
+62 0.1  55 0.0  48 0.0 -1 0 0
+48 0.0  62 0.1   3 1.0 -1 0 0
+14 0.0  70 0.0  66 0.0 -1 0 0
+ 7 0.0   1 1.0  58 0.0 -1 0 0
+ 5 0.0  64 0.0  71 0.0 -1 0 0
+110 0.2  3 0.0   2 1.0 -1 0 0
+20 0.0   0 0.0   0 0.0 -1 0 0
+ 3 0.0   0 0.0   0 0.0 -1 0 0
+55 0.0   6 0.0  62 0.0  0 0 1
+62 0.1  55 0.0  48 0.0  0 0 1
+48 0.0  62 0.1   3 1.0  0 0 1
+14 0.0  70 0.0  66 0.0  0 0 1
+ 7 0.0   1 1.0  58 0.0  0 0 1
+ 5 0.0  64 0.0  71 0.0  0 0 1
+110 0.2  3 0.0   2 1.0  0 0 1
+20 0.0   0 0.0   0 0.0  0 0 1
+ 3 0.0   0 0.0   0 0.0  0 0 1
+ 2 1.0   0 0.0   2 1.0  0 0 0
+ 3 1.0   2 1.0   1 1.0  0 0 0
+ 1 1.0   3 1.0   7 0.0  0 0 0
+30 0.9   4 1.0   5 1.0  0 0 0
+ 6 0.8  55 0.0   4 1.0  0 0 0
+ 4 0.0   2 1.0   3 1.0  0 0 0
+ 6 0.0   3 1.0   2 1.0  0 0 0
+16 0.7  12 0.8   9 1.0  0 0 0
+60 0.0   2 0.0  50 0.0  1 1 1
+30 0.1  60 0.0  40 0.0  1 1 1
+45 0.0  30 0.1   3 0.0  1 1 1
+ 2 0.0  70 0.0  60 0.0  1 1 1
+ 3 0.0  40 0.0  35 0.0  1 1 1
+ 3 1.0  60 0.0   3 1.0  1 1 0
+ 1 1.0   3 1.0   1 1.0  1 1 0
+ 2 0.0  60 0.0   3 1.0  1 1 0
+ 5 0.0  55 0.0   6 0.8  1 1 0
+30 0.9   4 1.0   5 1.0  1 1 0
+ 8 0.0   3 1.0   5 0.0  1 1 0
+12 0.0  70 0.0   0 0.0  1 1 0
+ 3 0.0  40 0.0  12 0.0  1 2 0
+12 0.0   3 0.0  60 0.0  1 2 0
+60 0.0  12 0.0  45 0.1  1 2 0
+90 0.0  60 0.0   2 1.0  1 2 0
+ 2 1.0  90 0.0   1 1.0  1 2 0
+60 0.0   2 0.0  50 0.0  0 1 1
+30 0.1  60 0.0  40 0.0  0 1 1
+45 0.0  30 0.1   3 0.0  0 1 1
+ 2 0.0  70 0.0  60 0.0  0 1 1
+ 3 0.0  40 0.0  35 0.0  0 1 1
+ 3 1.0  60 0.0   3 1.0  0 1 0
+ 1 1.0   3 1.0   1 1.0  0 1 0
+ 2 0.0  60 0.0   3 1.0  0 1 0
+ 5 0.0  55 0.0   6 0.8  0 1 0
+30 0.9   4 1.0   5 1.0  0 1 0
+ 8 0.0   3 1.0   5 0.0  0 1 0
+12 0.0  70 0.0   0 0.0  0 1 0
+ 3 0.0  40 0.0  12 0.0  0 2 0
+12 0.0   3 0.0  60 0.0  0 2 0
+60 0.0  12 0.0  45 0.1  0 2 0
+90 0.0  60 0.0   2 1.0  0 2 0
+ 2 1.0  90 0.0   1 1.0  0 2 0
+50 0.0  55 0.0   0 0.0  1 2 0
+25 0.0   0 0.0   0 0.0  1 2 0
+40 0.0  30 0.0  35 0.0  1 2 0
+ 7 0.0  60 0.0   1 1.0  1 2 0
+70 0.1   1 1.0  80 0.0  1 2 0
+ 2 0.0  45 0.0  50 0.0  1 2 0
+220 0.0  2 0.0   6 0.0  1 2 0
+50 0.0  55 0.0   0 0.0  1 1 1
+35 0.0   0 0.0   0 0.0  1 1 1
+80 0.1   1 1.0   2 1.0  1 1 1
+50 0.0  55 0.0   0 0.0  0 2 0
+25 0.0   0 0.0   0 0.0  0 2 0
+40 0.0  30 0.0  35 0.0  0 2 0
+ 7 0.0  60 0.0   1 1.0  0 2 0
+70 0.1   1 1.0  80 0.0  0 2 0
+ 2 0.0  45 0.0  50 0.0  0 2 0
+220 0.0  2 0.0   6 0.0  0 2 0
+50 0.0  55 0.0   0 0.0  0 1 1
+35 0.0   0 0.0   0 0.0  0 1 1
+80 0.1   1 1.0   2 1.0  0 1 1
+ 3 1.0  60 0.0  50 0.0  1 1 0
+12 0.8   5 0.0  90 0.0  1 1 0
+25 0.0  60 0.0  40 0.0  1 1 1
+ 3 1.0  60 0.0  50 0.0  0 1 0
+12 0.8   5 0.0  90 0.0  0 1 0
+25 0.0  60 0.0  40 0.0  0 1 1
 """
 
 _SILENT = {"script", "style", "title", "noscript", "template", "textarea", "select", "button", "iframe", "svg", "head", "object"}
@@ -79,23 +142,30 @@ _INLINE = set(
     "strong sub sup time tt u var wbr img".split()
 )
 _OUTSIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "header"}
-_OUTSIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
-    r"sidebar|menu|nav|navbar|navigation|breadcrumbs?|header|footer|masthead|comments?|replies|disqus|related|share|"
-    r"sharing|social|login|search|widget)(?:$|[\s_-])",
+_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:(ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|popup|modal|newsletter|subscribe|comments?|"
+    r"replies|disqus|login)|banner|notice|sidebar|menu|nav|navbar|navigation|breadcrumbs?|header|footer|masthead|related|"
+    r"share|sharing|social|search|widget)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "form", "menu"}
 
 
+def _name(attrs: dict[str, str | None]) -> int:
+    """What an element's class and id suggest, as in ``LABELLED_BLOCKS``."""
+    found = _NAMES.finditer(f"{attrs.get('class') or ''} {attrs.get('id') or ''}")
+    return max((2 if match[1] else 1 for match in found), default=0)
+
+
 class _Blocks(HTMLParser):
-    """Collects ``[text parts, words in links, place]`` per flat block."""
+    """Collects ``[text parts, words in links, (place, name)]`` per flat block."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[list] = [[[], 0, 0]]
-        self.open: list[tuple[str, int, bool]] = []
-        self.place, self.silent, self.link = 0, False, False
+        self.blocks: list[list] = [[[], 0, (0, 0)]]
+        self.open: list[tuple[str, tuple[int, int], bool]] = []
+        self.place, self.silent, self.link = (0, 0), False, False
 
     def _cut(self) -> None:
         if self.blocks[-1][0]:
@@ -118,18 +188,16 @@ class _Blocks(HTMLParser):
         self.open.append((tag, self.place, self.silent))
         self.silent = self.silent or tag in _SILENT
         given = dict(attrs)
-        named = f"{given.get('class') or ''} {given.get('id') or ''}"
-        if tag in ("article", "main") and self.place == 0:
-            self.place = 1
+        place, name = self.place
+        if tag in ("article", "main"):
+            if place == 0:
+                self.place = 1, 2 if name == 2 and _name(given) == 2 else 0
         elif tag == "body":
             self.silent = False
-        elif (
-            (tag in _OUTSIDE and not (tag == "header" and self.place == 1))
-            or given.get("role") in _ROLES
-            or "hidden" in given
-            or (tag not in ("html", "article", "main") and _OUTSIDE_NAMES.search(named))
-        ):
-            self.place = -1
+        elif (tag in _OUTSIDE and not (tag == "header" and place == 1)) or given.get("role") in _ROLES or "hidden" in given:
+            self.place = -1, 0
+        if tag not in ("html", "article", "main", *_HEADINGS) and self.place[0] >= 0:
+            self.place = self.place[0], max(name, _name(given))
         if tag != "span":
             self.link = False
             self._cut()
@@ -169,7 +237,7 @@ def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
     found = [(words, linked, place) for parts, linked, place in parser.blocks if (words := "".join(parts).split())]
     own = np.array([[len(w), linked / len(w)] for w, linked, _ in found]).reshape(-1, 2)
     around = np.vstack([np.zeros((1, 2)), own, np.zeros((1, 2))])
-    place = np.array([[p] for _, _, p in found]).reshape(-1, 1)
+    place = np.array([p for _, _, p in found]).reshape(-1, 2)
     return [" ".join(w) for w, _, _ in found], np.hstack([own, around[:-2], around[2:], place])
 
 
@@ -200,8 +268,11 @@ def is_main(tree: tuple, features: np.ndarray) -> np.ndarray:
 
 
 def trained_tree() -> tuple:
+    """The tree of the labelled blocks, parted first by whether a name tells, so named ones don't sway the others."""
     table = np.array([line.split() for line in LABELLED_BLOCKS.strip().splitlines()], dtype=float)
-    return fit_tree(table[:, :-1], table[:, -1] > 0)
+    name = table.shape[1] - 2
+    parts = [table[table[:, name] == 0], table[table[:, name] > 0]]
+    return name, 0.5, *(fit_tree(part[:, :-1], part[:, -1] > 0) for part in parts)
 
 
 def _extract(tree: tuple):

@@ -54,6 +54,20 @@ def test_main_text_is_the_article(spark):
     assert got[5][0] == " ".join(["word"] * 40)
 
 
+def test_names_do_not_hide_running_text(spark):
+    prose = " ".join(["word"] * 50)
+    pages = [
+        f"<div class='layout has-sidebar'><div class='sidebar'><a href='/'>Home</a></div><article><p>Short.</p><p>{prose}</p></article></div>",
+        f"<article><p>{prose}</p><section id='related-work'><h2>Related work</h2><p>{prose}</p></section></article>",
+        f"<article><h2 id='search-results'>Results</h2><p>{prose}</p><div class='share'><a href='/'>Share</a></div></article>",
+        f"<article><p>{prose}</p><div id='comments'><article class='comment'><p>{prose}</p></article></div></article>",
+        f"<div class='has-header'><p>{prose}</p></div><div id='comments'><article class='comment'><p>{prose}</p></article></div>",
+    ]
+    table = spark.createDataFrame([(i, "u", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    got = [r.text for r in main_text(table).orderBy("page_id").collect()]
+    assert got == [f"Short. {prose}", f"{prose} Related work {prose}", f"Results {prose}", prose, prose]
+
+
 @pytest.mark.parametrize("n", [2, 3, 4, 9, 40])
 def test_codewords_differ_in_half_their_bits(n):
     codes = codewords(n)
