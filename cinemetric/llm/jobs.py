@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetric.llm.decontamination import leaked_items
+from cinemetric.llm.divergence import source_divergence
 from cinemetric.llm.language import identify_languages
 from cinemetric.llm.licences import licence_notices
 from cinemetric.llm.mixing import mix_plan
 from cinemetric.llm.neardup import near_duplicates
 from cinemetric.llm.pages import main_text
+from cinemetric.llm.passages import without_repeated_passages
 from cinemetric.llm.search import top_k_inner_product
 from cinemetric.llm.sharding import numbered_tree, shard_of, sharded
 from cinemetric.llm.toxicity import bucket, toxicity
@@ -87,3 +89,30 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licences that documents name."""
     return licence_notices(read(spark, base_dir, "documents"))
+
+
+def document_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's number of words, and what is left of it without passages of 35 words that stand elsewhere too."""
+    found = without_repeated_passages(read(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def run_summary(found: DataFrame) -> DataFrame:
+    """Per row of ``periods.collapsed_runs``: the number of runs, the longest one, and digests of all runs and of the text."""
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(-r["length"], r["start"], r["period"], r["length"].alias("length"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def document_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the vocabulary of each source of documents departs from its language and from other sources."""
+    return source_divergence(read(spark, base_dir, "documents"))

@@ -1,7 +1,7 @@
 """Words of whole Arrow text columns as 64-bit hashes, computed with NumPy.
 
 A word is a run of characters other than space and ASCII 9 to 13; A-Z count as
-a-z. Both rules concern ASCII bytes only, so they hold on UTF-8 directly, and
+a-z, if wanted. Both rules concern ASCII bytes only, so they hold on UTF-8 directly, and
 a batch of texts is hashed in a few passes over its bytes without creating one
 Python object per word.
 """
@@ -29,8 +29,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))[_FOLD]
-_BYTE_CODES[_SPACE] = 0
+#: A code per byte: as it stands, and with A-Z as a-z.
+AS_WRITTEN = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+FOLDED = AS_WRITTEN[_FOLD]
 _BASE = 0xD1342543DE82EF95
 
 
@@ -67,17 +68,20 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array, blanks: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    texts: pa.Array, blanks: np.ndarray = _SPACE, codes: np.ndarray = FOLDED
+) -> tuple[np.ndarray, np.ndarray]:
     """One 64-bit hash per word of all texts, in order, and the offsets of each text's words in them.
 
     ``blanks`` marks the bytes that separate words: white space, unless given.
+    Letters A-Z count as a-z, unless ``codes`` is ``AS_WRITTEN``.
     """
     data, rows = text_bytes(texts)
     space = blanks[data]
     starts = np.flatnonzero(~space & np.concatenate([[True], space[:-1]]))
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(rows), np.int64)
-    codes = np.where(blanks, np.uint64(0), _BYTE_CODES)[data]
+    codes = np.where(blanks, np.uint64(0), codes)[data]
     codes *= _powers(len(data), _BASE)
     sums = np.add.reduceat(codes, starts)
     sums *= _powers(len(data), pow(_BASE, -1, 1 << 64))[starts]
