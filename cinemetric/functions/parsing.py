@@ -7,6 +7,8 @@ whether the session runs with ANSI casts on or off.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ WS = r"[ \t\n\x0B\f\r]"
 # a final line terminator).
 _INTEGER_FIELD = rf"^{WS}*([+-]?[0-9]+){WS}*\z"
 
+# The least and the greatest rating, unless a caller names another scale.
+RATING_SCALE = ("0", "5")
 # A rating as written: digits and dots only, no trimming.
 RATING_CHARS = r"^[0-9.]+\z"
 # One decimal number: ``5``, ``5.``, ``.5`` or ``4.25``; not ``.`` or ``1.2.3``.
@@ -65,16 +69,32 @@ def rating_has_bad_chars(field: Column | str) -> Column:
     return ~c.rlike(RATING_CHARS)
 
 
-def rating_is_valid_number(field: Column | str) -> Column:
-    """True when the rating text reads as one decimal number within [0, 5]."""
+def _in_range(number: Column, scale: tuple[str, str]) -> Column:
+    """True when a text that matches ``RATING_NUMBER`` lies within ``scale``, both ends included.
+
+    Whole parts are compared as numbers and fractions as text without trailing
+    zeros, so digits beyond the precision of any number type count too.
+    """
+    whole = F.coalesce(F.regexp_extract(number, r"^0*([0-9]*)", 1).try_cast("decimal(38,0)"), F.lit(Decimal(0)))
+    too_long = F.length(F.regexp_extract(number, r"^0*([0-9]*)", 1)) > 38
+    value = F.struct(whole.alias("whole"), F.regexp_extract(number, r"\.([0-9]*?)0*\z", 1).alias("fraction"))
+    bounds = []
+    for bound in scale:
+        left, _, right = f"{Decimal(bound):f}".partition(".")
+        bounds.append(F.struct(F.lit(Decimal(left)).cast("decimal(38,0)").alias("whole"), F.lit(right.rstrip("0")).alias("fraction")))
+    return ~too_long & (value >= bounds[0]) & (value <= bounds[1])
+
+
+def rating_is_valid_number(field: Column | str, scale: tuple[str, str] = RATING_SCALE) -> Column:
+    """True when the rating text reads as one decimal number within ``scale``."""
     c = F.col(field) if isinstance(field, str) else field
-    return c.rlike(RATING_NUMBER) & c.rlike(RATING_IN_RANGE)
+    return c.rlike(RATING_NUMBER) & (c.rlike(RATING_IN_RANGE) if scale == RATING_SCALE else _in_range(c, scale))
 
 
-def rating_is_valid(field: Column | str) -> Column:
-    """True when the rating, exactly as written, is one decimal number within [0, 5]."""
+def rating_is_valid(field: Column | str, scale: tuple[str, str] = RATING_SCALE) -> Column:
+    """True when the rating, exactly as written, is one decimal number within ``scale``."""
     c = F.col(field) if isinstance(field, str) else field
-    return c.rlike(RATING_VALID)
+    return c.rlike(RATING_VALID) if scale == RATING_SCALE else rating_is_valid_number(c, scale)
 
 
 def parse_rating(field: Column | str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinemetric.functions.parsing import (
+    RATING_SCALE,
     is_missing,
     parse_epoch_seconds,
     parse_id,
@@ -27,13 +28,13 @@ TAG_REJECT_REASONS = ("missing_field", "bad_id")
 MOVIE_REJECT_REASONS = ("missing_field", "bad_id")
 
 
-def rating_reject_reason() -> Column:
+def rating_reject_reason(scale: tuple[str, str] = RATING_SCALE) -> Column:
     """The first check a raw rating line fails, or NULL when it passes all of them."""
     uid, mid, rating = F.col("user_id"), F.col("movie_id"), F.col("rating")
     return (
         F.when(is_missing(uid) | is_missing(mid) | is_missing(rating), F.lit("missing_field"))
         .when(rating_has_bad_chars(rating), F.lit("bad_rating_format"))
-        .when(~rating_is_valid_number(rating), F.lit("bad_rating_value"))
+        .when(~rating_is_valid_number(rating, scale), F.lit("bad_rating_value"))
         .when(parse_id(uid).isNull() | parse_id(mid).isNull(), F.lit("bad_id"))
     )
 
@@ -60,10 +61,10 @@ def movie_reject_reason() -> Column:
     return _id_reason("movie_id", required=("title",))
 
 
-def rating_line_is_clean() -> Column:
+def rating_line_is_clean(scale: tuple[str, str] = RATING_SCALE) -> Column:
     """True for a raw rating line that :func:`clean_ratings` keeps."""
     # One pattern covers the missing, format and value checks of a rating.
-    return rating_is_valid(F.col("rating")) & parse_id("user_id").isNotNull() & parse_id("movie_id").isNotNull()
+    return rating_is_valid(F.col("rating"), scale) & parse_id("user_id").isNotNull() & parse_id("movie_id").isNotNull()
 
 
 def tag_line_is_clean() -> Column:
@@ -76,18 +77,18 @@ def movie_line_is_clean() -> Column:
     return parse_id("movie_id").isNotNull() & ~is_missing("title")
 
 
-def clean_ratings(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def clean_ratings(raw: DataFrame, carry: tuple[str, ...] = (), scale: tuple[str, str] = RATING_SCALE) -> DataFrame:
     """Type raw rating lines, dropping lines with a missing or malformed field.
 
     Kept: both ids are integers fitting 32 bits (surrounding white space
     ignored), and the rating, exactly as written, is digits and dots forming one
-    decimal number in [0, 5]. ``rated_at`` is the integer it holds, else NULL.
-    Repeated lines stay repeated; header lines fail the checks. ``carry``
+    decimal number in ``scale``, both ends included: 0 to 5 unless given, as
+    decimal texts of 0 or more. ``rated_at`` is the integer it holds, else NULL. Repeated lines stay repeated; header lines fail the checks. ``carry``
     names raw columns (such as ``src_file``) to keep alongside.
     """
     uid, mid = parse_id("user_id"), parse_id("movie_id")
     rating = F.col("rating")
-    return raw.where(rating_line_is_clean()).select(
+    return raw.where(rating_line_is_clean(scale)).select(
         uid.alias("user_id"),
         mid.alias("movie_id"),
         parse_rating(rating).alias("rating"),
@@ -138,13 +139,13 @@ def quarantine(raw: DataFrame, table: str) -> DataFrame:
     return raw.withColumn("reason", reasons[table]()).where(F.col("reason").isNotNull())
 
 
-def quarantine_ratings(raw: DataFrame) -> DataFrame:
+def quarantine_ratings(raw: DataFrame, scale: tuple[str, str] = RATING_SCALE) -> DataFrame:
     """Every raw rating line that cleaning drops, unchanged, with the first rule it broke.
 
     Together with :func:`clean_ratings` it partitions the raw table: nothing is
     lost silently.
     """
-    reason = rating_reject_reason()
+    reason = rating_reject_reason(scale)
     return raw.select(
         "user_id", "movie_id", "rating", "rated_at", "landed_at", "src_file", reason.alias("reason")
     ).where(F.col("reason").isNotNull())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cinemetric.functions.numeric import exact_rating
 from cinemetric.operators.activity import timely, utc_month
-from cinemetric.operators.cleaning import TYPED_TABLES_SQL
+from cinemetric.operators.cleaning import CLEAN_RATINGS_SQL, TYPED_TABLES_SQL
 
 #: Ratings are summed in whole units of this fraction, so comparisons are exact.
 RATING_UNITS = 10**10
@@ -35,6 +35,24 @@ def movie_catalogue_history(movies: DataFrame) -> DataFrame:
     )
 
 
+def ratings_as_catalogued(ratings: DataFrame, history: DataFrame) -> DataFrame:
+    """Every rating row with the title and genres that its movie had when it was rated, and since when.
+
+    ``history`` holds the versions of :func:`movie_catalogue_history`. They are
+    reduced to one row per movie before the join, so a rating matches one row at
+    most and a popular movie's ratings stay where skew handling can split them.
+    All three columns are null for ratings without a time, those before the
+    movie's first version, and movies that the catalogue lacks. A rating made in
+    the moment of a correction gets the new version.
+    """
+    # A whole second is not before an instant exactly if it is not before the next whole second.
+    since = F.call_function("div", F.unix_micros("valid_from") + F.lit(999_999), F.lit(1_000_000)).alias("since")
+    versions = history.groupBy("movie_id").agg(F.sort_array(F.collect_list(F.struct("valid_from", since, "title", "genres"))).alias("versions"))
+    then = F.filter("versions", lambda v: v["since"] <= F.col("rated_at"))
+    found = ratings.join(versions, "movie_id", "left").withColumn("then", F.try_element_at(then, F.lit(-1)))
+    return found.select(*ratings.columns, "then.title", "then.genres", "then.valid_from")
+
+
 def movie_rating_shifts(ratings: DataFrame, min_ratings: int = 15, min_shift: float = 0.5) -> DataFrame:
     """Movies and months whose mean rating departs by ``min_shift`` or more from all earlier months.
 
@@ -101,3 +119,11 @@ JOIN (SELECT movie_id, month, count(*) AS n, sum(units) AS s FROM timed GROUP BY
 GROUP BY a.movie_id, a.month, a.n, a.s
 HAVING a.n >= 15 AND sum(b.n) >= 15 AND abs(a.s * sum(b.n) - sum(b.s) * a.n) * 2 >= 10000000000 * a.n * sum(b.n)
 """
+
+RATINGS_AS_CATALOGUED_SQL = f"""WITH history AS ({MOVIE_CATALOGUE_HISTORY_SQL}),
+ratings AS ({CLEAN_RATINGS_SQL})
+SELECT r.*, h.title, h.genres, h.valid_from
+FROM ratings r LEFT JOIN history h
+  ON r.movie_id = h.movie_id AND CAST(r.rated_at AS HUGEINT) * 1000000 >= epoch_us(h.valid_from)
+ AND (h.valid_to IS NULL OR CAST(r.rated_at AS HUGEINT) * 1000000 < epoch_us(h.valid_to))
+"""

@@ -21,13 +21,15 @@ from cinemetric.operators.ranking import top_k
 CONSISTENCY_LEVELS = ("high", "moderate", "inconsistent")
 
 
-def rating_distribution(ratings: DataFrame) -> DataFrame:
+def rating_distribution(ratings: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Ratings per rating value and each value's share of all ratings, ascending by value.
 
     The total is a window sum over the grouped rows (one per distinct value),
-    so it never needs a second scan of the ratings.
+    so it never needs a second scan of the ratings. ``counts`` may pass
+    precomputed ``rating, rating_count`` rows.
     """
-    counts = ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("rating_count"))
+    if counts is None:
+        counts = ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("rating_count"))
     total = F.sum("rating_count").over(Window.partitionBy())
     return counts.select(
         "rating", "rating_count", percent(F.col("rating_count"), total).alias("share_pct")
@@ -92,23 +94,28 @@ def top_user_contribution(
 
 
 def user_genre_preference(
-    ratings: DataFrame, movies: DataFrame, k: int = 10, counts: DataFrame | None = None
+    ratings: DataFrame,
+    movies: DataFrame,
+    k: int = 10,
+    counts: DataFrame | None = None,
+    genre_sums: DataFrame | None = None,
 ) -> DataFrame:
     """Ratings per genre for each of the k most active users.
 
     The users are chosen before any join (a user whose movies are all
     uncatalogued still takes a slot). The k-row user list is broadcast into a
     semi join, so only their ratings reach the genre join. A rating counts once
-    per matching bridge row.
+    per matching bridge row. ``genre_sums`` may pass precomputed ``user_id,
+    genre, rating_count, rating_sum`` rows.
     """
     top = top_active_users(ratings, k, counts).select("user_id")
-    mine = ratings.join(F.broadcast(top), "user_id", "left_semi")
-    return (
-        mine.join(movie_genres(movies), "movie_id")
-        .groupBy("user_id", "genre")
-        .agg(F.count(F.lit(1)).alias("rating_count"))
-        .orderBy(F.asc("user_id"), F.desc("rating_count"), F.asc("genre"))
-    )
+    if genre_sums is None:
+        mine = ratings.join(F.broadcast(top), "user_id", "left_semi").join(movie_genres(movies), "movie_id")
+        per_genre = mine.groupBy("user_id", "genre").agg(F.count(F.lit(1)).alias("rating_count"))
+    else:
+        mine = genre_sums.join(F.broadcast(top), "user_id", "left_semi")
+        per_genre = mine.select("user_id", "genre", "rating_count")
+    return per_genre.orderBy(F.asc("user_id"), F.desc("rating_count"), F.asc("genre"))
 
 
 def user_genre_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -192,6 +199,7 @@ def user_genre_consistency(
     movies: DataFrame,
     bounds: tuple[float, float] = (0.5, 1.0),
     genres: tuple[str, str] | None = None,
+    genre_sums: DataFrame | None = None,
 ) -> DataFrame:
     """Each user's rounded mean in the two largest genres, their gap and a level.
 
@@ -202,7 +210,8 @@ def user_genre_consistency(
     on whole hundredths (4.1 and 3.6 give 0.5). Level: gap below the first bound
     is ``high``, below the second ``moderate``, else ``inconsistent``. With
     fewer than two genres the result is empty. ``genres`` may name the two
-    genres to compare instead.
+    genres to compare instead, and ``genre_sums`` may pass precomputed
+    ``user_id, genre, rating_count, rating_sum`` rows.
     """
     if genres is None:
         genres = numbered_top_genres(movies, 2)
@@ -210,17 +219,20 @@ def user_genre_consistency(
         genres = movies.sparkSession.createDataFrame(
             [(genres[0], 1), (genres[1], 2)], "genre string, slot int"
         )
-    bridge = movie_genres(movies).join(F.broadcast(genres.select("genre", "slot")), "genre")
-    r = exact_rating("rating")
+    slots = F.broadcast(genres.select("genre", "slot"))
+    if genre_sums is None:
+        bridge = movie_genres(movies).join(slots, "genre").select("movie_id", "slot")
+        rated = ratings.join(bridge, "movie_id").select("user_id", "slot", exact_rating("rating").alias("s"), F.lit(1).alias("n"))
+    else:
+        rated = genre_sums.join(slots, "genre").select("user_id", "slot", F.col("rating_sum").alias("s"), F.col("rating_count").alias("n"))
+    of = lambda slot, c: F.sum(F.when(F.col("slot") == slot, F.col(c)))
     per_user = (
-        ratings.select("user_id", "movie_id", "rating")
-        .join(bridge.select("movie_id", "slot"), "movie_id")
-        .groupBy("user_id")
+        rated.groupBy("user_id")
         .agg(
-            F.sum(F.when(F.col("slot") == 1, r)).alias("sum_a"),
-            F.count(F.when(F.col("slot") == 1, F.lit(1))).alias("n_a"),
-            F.sum(F.when(F.col("slot") == 2, r)).alias("sum_b"),
-            F.count(F.when(F.col("slot") == 2, F.lit(1))).alias("n_b"),
+            of(1, "s").cast("decimal(28,10)").alias("sum_a"),
+            of(1, "n").alias("n_a"),
+            of(2, "s").cast("decimal(28,10)").alias("sum_b"),
+            of(2, "n").alias("n_b"),
         )
         .where((F.col("n_a") > 0) & (F.col("n_b") > 0))
     )

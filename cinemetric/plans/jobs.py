@@ -12,10 +12,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cinemetric.operators import active_users as active_user_ops
 from cinemetric.operators import activity as activity_ops
 from cinemetric.operators import approx as approx_ops
 from cinemetric.operators import audit as audit_ops
@@ -27,14 +29,15 @@ from cinemetric.operators import models as model_ops
 from cinemetric.operators import movies as movie_ops
 from cinemetric.operators import quality as quality_ops
 from cinemetric.operators import similarity as similarity_ops
+from cinemetric.operators import similar_users as similar_user_ops
 from cinemetric.operators import tags as tag_ops
 from cinemetric.operators import upserts as upsert_ops
 from cinemetric.operators import users as user_ops
-from cinemetric.plans import erasure
+from cinemetric.plans import current_reports, erasure
 from cinemetric.plans import reports as report_plans
 from cinemetric.plans.workspace import run_folder, shared_root
 from cinemetric.sources.landed import read_landed, read_table, write_table
-from cinemetric.sources.reports import read_report, write_report
+from cinemetric.sources.reports import read_json_array, read_report, write_report
 
 log = logging.getLogger(__name__)
 
@@ -369,6 +372,12 @@ def movie_catalogue_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, path)
 
 
+def ratings_as_catalogued(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every rating with its movie's title and genres of the time it was given."""
+    history = history_ops.movie_catalogue_history(movies(spark, base_dir))
+    return history_ops.ratings_as_catalogued(ratings(spark, base_dir), history)
+
+
 def movie_rating_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Movies and months whose ratings depart from all earlier ones."""
     return history_ops.movie_rating_shifts(ratings(spark, base_dir))
@@ -390,10 +399,28 @@ def approx_user_activity_percentiles(spark: SparkSession, base_dir: str) -> Data
     return approx_ops.approx_user_activity_percentiles(ratings(spark, base_dir))
 
 
+def active_users_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store a summary of active users per day, merge the newest landing day into it, and estimate every period from it."""
+    out, rows = run_folder(spark, "active_users"), ratings(spark, base_dir)
+    day = F.date_trunc("day", "landed_at")
+    newest = rows.agg(F.max(day)).first()[0]
+    write_table(active_user_ops.day_summaries(rows.where(day < F.lit(newest))), f"{out}/earlier")
+    landed = active_user_ops.day_summaries(rows.where(day == F.lit(newest)))
+    write_table(active_user_ops.merged_summaries(read_table(spark, f"{out}/earlier"), landed), f"{out}/days")
+    return active_user_ops.active_users_by_period(read_table(spark, f"{out}/days"))
+
+
 # ----------------------------------------------------------------------------
 # Graph and item-to-item similarity
 
 
+def similar_user_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users who rated nearly the same movies, on the site or in the app."""
+    shared_root(spark)
+    feed = cleaning_ops.clean_ratings(read_landed(spark, base_dir, "ratings_feed"))
+    return similar_user_ops.similar_users(ratings(spark, base_dir).unionByName(feed))
+
+
 def user_movie_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Connected components of the user–movie graph (rounds checkpoint to the shared folder)."""
     shared_root(spark)
@@ -460,6 +487,40 @@ def export_reports_json(spark: SparkSession, base_dir: str) -> DataFrame:
     return report_plans.export_reports_json(spark, f"{out}/reports", f"{out}/json")
 
 
+def report_json_arrays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the eleven reports, export each as one JSON array, and return the arrays' elements as read back."""
+    out = run_folder(spark, "report_json_arrays")
+    report_plans.analysis_reports_run(
+        spark, ratings(spark, base_dir), movies(spark, base_dir), tags(spark, base_dir), f"{out}/reports", f"{out}/work"
+    )
+    report_plans.export_report_arrays(spark, f"{out}/reports", f"{out}/json")
+    elements = []
+    for name, schema in report_plans.REPORT_SCHEMAS.items():
+        rows = read_json_array(spark, f"{out}/json/{name}", schema)
+        record = F.to_json(F.struct(*[c for c in rows.columns if c != "position"]), {"ignoreNullFields": "false"})
+        elements.append(rows.select(F.lit(name).alias("report"), "position", record.alias("record")))
+    return reduce(DataFrame.unionByName, elements)
+
+
+def reports_kept_current(
+    spark: SparkSession, base_dir: str, start: str = "2024-01-01", user_ids: tuple[int, ...] = (17, 23, 31)
+) -> DataFrame:
+    """The reports as of ``start``, brought up to date with all later landing days, and with some users erased."""
+    store = f"{run_folder(spark, 'reports_kept_current')}/store"
+    typed = [ratings(spark, base_dir), tags(spark, base_dir), movies(spark, base_dir)]
+    before = F.unix_seconds("landed_at") < F.unix_seconds(F.lit(f"{start}T00:00:00Z").cast("timestamp"))
+    states = []
+    for state, change in (
+        ("start", lambda: current_reports.load_changes(spark, store, *[t.where(before) for t in typed])),
+        ("loaded", lambda: current_reports.load_changes(spark, store, *[t.where(~before) for t in typed])),
+        ("erased", lambda: current_reports.erase_users(spark, store, user_ids)),
+    ):
+        change()
+        records = current_reports.report_records(current_reports.read_reports(spark, store))
+        states.append(records.select(F.lit(state).alias("state"), "report", "record"))
+    return reduce(DataFrame.unionByName, states)
+
+
 def full_refresh_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean, audit, report and export end to end under a fresh run folder."""
     return report_plans.full_refresh_run(spark, base_dir, run_folder(spark, "full_refresh_run"))

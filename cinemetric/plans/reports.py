@@ -19,7 +19,7 @@ from cinemetric.operators.audit import preparation_counts
 from cinemetric.operators.catalogue import genre_distribution
 from cinemetric.operators.cleaning import clean_movies, clean_ratings, clean_tags
 from cinemetric.sources.landed import LANDED_TABLES, landed_csv_table, read_landed, read_table, write_table
-from cinemetric.sources.reports import export_json, read_report, write_report
+from cinemetric.sources.reports import export_json, export_json_array, read_report, write_report
 
 log = logging.getLogger(__name__)
 
@@ -39,14 +39,14 @@ class Report:
 def _consistency(t: dict[str, DataFrame]) -> DataFrame:
     if "user_genre_consistency" in t:
         return t["user_genre_consistency"]
-    return user_ops.user_genre_consistency(t["ratings"], t["movies"])
+    return user_ops.user_genre_consistency(t["ratings"], t["movies"], genre_sums=t.get("user_genre_sums"))
 
 
 REPORTS: tuple[Report, ...] = (
     Report(
         "rating_distribution",
         "rating double, rating_count bigint, share_pct double",
-        lambda t: user_ops.rating_distribution(t["ratings"]),
+        lambda t: user_ops.rating_distribution(t["ratings"], counts=t.get("rating_counts")),
     ),
     Report(
         "top_active_users",
@@ -61,7 +61,9 @@ REPORTS: tuple[Report, ...] = (
     Report(
         "user_genre_preference",
         "user_id int, genre string, rating_count bigint",
-        lambda t: user_ops.user_genre_preference(t["ratings"], t["movies"], counts=t.get("user_counts")),
+        lambda t: user_ops.user_genre_preference(
+            t["ratings"], t["movies"], counts=t.get("user_counts"), genre_sums=t.get("user_genre_sums")
+        ),
     ),
     Report(
         "genre_distribution",
@@ -77,7 +79,7 @@ REPORTS: tuple[Report, ...] = (
         "user_genre_consistency",
         "user_id int, genre_a string, genre_b string, avg_rating_a double, avg_rating_b double, "
         "rating_gap double, consistency_level string",
-        lambda t: user_ops.user_genre_consistency(t["ratings"], t["movies"]),
+        _consistency,
     ),
     Report(
         "consistency_distribution",
@@ -104,6 +106,17 @@ REPORTS: tuple[Report, ...] = (
 REPORT_NAMES = tuple(r.name for r in REPORTS)
 REPORT_SCHEMAS = {r.name: r.schema for r in REPORTS}
 
+#: By which column, greatest first, a report's JSON array is ordered; users' genres are ordered by user before.
+ARRAY_ORDER = {
+    "top_active_users": "rating_count",
+    "user_genre_preference": "rating_count",
+    "genre_distribution": "movie_count",
+    "top_rated_movies": "avg_rating",
+    "high_score_tags": "tag_count",
+    "low_score_tags": "tag_count",
+    "tag_rating_preference": "tag_avg_rating",
+}
+
 
 def _write_counted(df: DataFrame, path: str, name: str) -> int:
     observation = Observation(f"rows_{name}")
@@ -134,6 +147,16 @@ def analysis_reports_run(
         for name, df in shared.items():
             write_table(df, f"{work_dir}/{name}")
             tables[name] = read_table(spark, f"{work_dir}/{name}")
+    return write_reports(spark, tables, report_dir)
+
+
+def write_reports(spark: SparkSession, tables: dict[str, DataFrame | None], report_dir: str) -> DataFrame:
+    """Write the eleven reports from ``ratings``, ``movies`` and ``tags``, or from what they share.
+
+    With ``rating_counts``, ``user_counts``, ``movie_sums`` and
+    ``user_genre_sums`` given, no report reads ``ratings``, which may then be
+    None. Returns ``report, row_count``.
+    """
 
     def run(report: Report) -> int:
         n = _write_counted(report.build(tables), f"{report_dir}/{report.name}", report.name)
@@ -184,6 +207,22 @@ def export_reports_json(
     return spark.createDataFrame(rows, "report string, row_count bigint, status string")
 
 
+def export_report_arrays(spark: SparkSession, report_dir: str, json_dir: str) -> None:
+    """Convert each report folder to one file with an ordered JSON array.
+
+    Ties, and reports that ``ARRAY_ORDER`` doesn't name, are ordered by their columns from left to right.
+    """
+
+    def export(name: str) -> None:
+        rows = read_report(spark, f"{report_dir}/{name}", REPORT_SCHEMAS[name], strict=True)
+        first = ["user_id"] if name == "user_genre_preference" else []
+        greatest = [F.desc(ARRAY_ORDER[name])] if name in ARRAY_ORDER else []
+        export_json_array(rows, f"{json_dir}/{name}", [*map(F.asc, first), *greatest, *map(F.asc, rows.columns)])
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
+        list(pool.map(export, REPORT_NAMES))
+
+
 def _refresh(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str) -> tuple[DataFrame, dict[str, int]]:
     """Tables, audit, reports and JSON exports from the three raw tables: the export's status, and row counts by stage."""
     cleaners = {"ratings": clean_ratings, "tags": clean_tags, "movies": clean_movies}

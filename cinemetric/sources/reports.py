@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,6 +75,10 @@ def round_floating(df: DataFrame, digits: int = 2) -> DataFrame:
 
     The double goes through its shortest decimal form, so 2.125 gives 2.13.
     """
+    return df.select(*_rounded(df, digits))
+
+
+def _rounded(df: DataFrame, digits: int) -> list[Column]:
     cols = []
     for field in df.schema.fields:
         if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
@@ -80,7 +86,7 @@ def round_floating(df: DataFrame, digits: int = 2) -> DataFrame:
             cols.append(c.alias(field.name))
         else:
             cols.append(F.col(field.name))
-    return df.select(*cols)
+    return cols
 
 
 def export_json(df: DataFrame, path: str, digits: int = 2) -> int:
@@ -94,3 +100,24 @@ def export_json(df: DataFrame, path: str, digits: int = 2) -> int:
     out = round_floating(df, digits).observe(observation, F.count(F.lit(1)).alias("rows"))
     out.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
     return int(observation.get.get("rows", 0))
+
+
+def export_json_array(df: DataFrame, path: str, order: Sequence[Column], digits: int = 2) -> None:
+    """Write a report as one JSON array in a single file, the form that web pages load, replacing earlier output.
+
+    Elements stand in the order of the columns ``order``; floating columns are
+    rounded half up afterwards. A report without rows gives an empty array. One
+    task sorts and writes the file, which suits reports, not tables.
+    """
+    element = F.to_json(F.struct(*_rounded(df, digits)), {"ignoreNullFields": "false"})
+    ends = df.sparkSession.createDataFrame([(0, "["), (2, "]")], "_part int, _line string")
+    lines = df.withColumns({"_part": F.lit(1), "_line": element}).unionByName(ends, allowMissingColumns=True)
+    in_order = lines.repartition(1).sortWithinPartitions("_part", *order).withColumn("_place", F.monotonically_increasing_id())
+    comma = F.when((F.col("_part") == 1) & (F.col("_place") > 1), F.lit(",")).otherwise("")
+    in_order.select(F.concat(comma, "_line").alias("value")).write.mode("overwrite").text(path)
+
+
+def read_json_array(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The elements of an exported array as rows, with their ``position`` from 1."""
+    elements = spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST").json(path)
+    return elements.withColumn("position", F.monotonically_increasing_id() + 1)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cinemetric.operators.cleaning import clean_movies, clean_ratings, clean_tags, quarantine, quarantine_ratings
 from cinemetric.sources.landed import LANDED_TABLES, landed_csv_table
-from cinemetric.streaming.landing import landed_file_stream, read_batches, run_until_caught_up, write_batch
+from cinemetric.streaming.landing import MAX_FILE_AGE, landed_file_stream, read_batches, run_until_caught_up, write_batch
 
 RATINGS_SCHEMA = "user_id int, movie_id int, rating double, rated_at bigint, landed_at timestamp, src_file string"
 TAGS_SCHEMA = "user_id int, movie_id int, tag string, tagged_at bigint, landed_at timestamp, src_file string"
@@ -98,7 +98,7 @@ def load_csv_files(
             write_batch(per_file, f"{out_dir}/{table}/files", batch_id)
             lines.unpersist()
 
-        reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", MAX_FILE_AGE)
         stream = landed_csv_table(reader, f"{landing_dir}/{table}", table)
         run_until_caught_up(stream, f"{checkpoint}/{table}", load, name=f"csv_load_{table}")
 
