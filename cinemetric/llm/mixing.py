@@ -26,6 +26,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Documents per permuted block, until a source has MOST_BLOCKS; from there on, its blocks grow.
 BLOCK_DOCS = 256
 MOST_BLOCKS = 4096
+#: How often a source's last block is searched for documents that still fit its target.
+FILLS = 4
 #: Parts of an output shard that different tasks shuffle and write.
 SHARD_PIECES = 256
 
@@ -203,16 +205,20 @@ def mix_plan(
     )
     placed = dealt.join(checkpointed(quotas.join(runs, "turn")), "turn")
 
-    order = Window.partitionBy("turn").orderBy(F.xxhash64("text_hash", "id", F.lit(seed)), "id", "text_hash")
-    fits = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) <= F.col("open")
-    spare = F.col("open") - F.sum(F.when(F.col("fits"), F.col("size")).otherwise(0)).over(Window.partitionBy("turn"))
+    # Large documents first, so that small ones can fill what is left.
+    order = Window.partitionBy("turn").orderBy(F.desc("size"), F.xxhash64("text_hash", "id", F.lit(seed)), "id", "text_hash")
+    partly = placed.where("block = last_block").withColumns({"fits": F.lit(False), "spare": F.col("open")})
+    for _ in range(FILLS):
+        # A document larger than what is left is passed over; smaller ones after it may still fit.
+        may = ~F.col("fits") & (F.col("size") <= F.col("spare"))
+        so_far = F.sum(F.when(may, F.col("size"))).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        partly = partly.withColumn("fits", F.col("fits") | (may & (so_far <= F.col("spare"))))
+        taken = F.sum(F.when(F.col("fits"), F.col("size")).otherwise(0)).over(Window.partitionBy("turn"))
+        partly = partly.withColumn("spare", F.col("open") - taken)
     gap = F.when(~F.col("fits"), F.abs(F.col("size") - F.col("spare")))
     closest = F.row_number().over(Window.partitionBy("turn").orderBy(gap.asc_nulls_last(), "id", "text_hash")) == 1
     partly = (
-        placed.where("block = last_block")
-        .withColumn("fits", fits)
-        .withColumn("spare", spare)
-        .withColumn("closest", closest)
+        partly.withColumn("closest", closest)
         .withColumn("extra", F.col("fits") | (F.col("closest") & (gap < F.col("spare"))))
         .drop("fits", "spare", "closest")
     )

@@ -141,7 +141,11 @@ _INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q ruby rt rp s samp small span strike "
     "strong sub sup time tt u var wbr img".split()
 )
-_OUTSIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "header"}
+#: Elements around other things than the article. Those of the first kind are sometimes left open, or wrap a whole page.
+_BEFORE, _OUTSIDE = {"nav", "menu", "header"}, {"footer", "aside", "dialog"}
+_FIELDS = {"input", "select", "textarea", "button"}
+#: Words per field from which a form is a page with fields rather than fields with labels.
+FORM_WORDS = 40
 _NAMES = re.compile(
     r"(?:^|[\s_-])(?:(ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|popup|modal|newsletter|subscribe|comments?|"
     r"replies|disqus|login)|banner|notice|sidebar|menu|nav|navbar|navigation|breadcrumbs?|header|footer|masthead|related|"
@@ -159,13 +163,18 @@ def _name(attrs: dict[str, str | None]) -> int:
 
 
 class _Blocks(HTMLParser):
-    """Collects ``[text parts, words in links, (place, name)]`` per flat block."""
+    """Collects ``[text parts, words in links, (place, name)]`` per flat block.
+
+    The place is -2 where no article can begin, -1 where one still can.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[list] = [[[], 0, (0, 0)]]
         self.open: list[tuple[str, tuple[int, int], bool]] = []
         self.place, self.silent, self.link = (0, 0), False, False
+        #: Open forms: the depth and the first block of each, its fields, and whether an article stands in it.
+        self.forms: list[list] = []
 
     def _cut(self) -> None:
         if self.blocks[-1][0]:
@@ -176,6 +185,8 @@ class _Blocks(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
             self.link = True
+        if self.forms and tag in _FIELDS and dict(attrs).get("type") != "hidden":
+            self.forms[-1][2] += 1
         if tag in _INLINE and not (tag == "span" and attrs):
             return
         if tag == "br":
@@ -190,19 +201,40 @@ class _Blocks(HTMLParser):
         given = dict(attrs)
         place, name = self.place
         if tag in ("article", "main"):
-            if place == 0:
+            for form in self.forms:
+                form[3] = True
+            if place in (-1, 0) or (tag == "main" and place < 0):
                 self.place = 1, 2 if name == 2 and _name(given) == 2 else 0
         elif tag == "body":
             self.silent = False
-        elif (tag in _OUTSIDE and not (tag == "header" and place == 1)) or given.get("role") in _ROLES or "hidden" in given:
-            self.place = -1, 0
-        if tag not in ("html", "article", "main", *_HEADINGS) and self.place[0] >= 0:
+        elif tag in _OUTSIDE or given.get("role") in _ROLES or "hidden" in given:
+            self.place = -2, 0
+        elif tag in _BEFORE and not (tag == "header" and place == 1):
+            self.place = min(place, -1), 0
+        if tag not in ("html", "body", "article", "main", *_HEADINGS) and self.place[0] >= 0:
             self.place = self.place[0], max(name, _name(given))
         if tag != "span":
             self.link = False
             self._cut()
         elif self.place != self.blocks[-1][2]:
             self._cut()
+        if tag == "form":
+            self.forms.append([len(self.open), len(self.blocks) - 1, 0, False])
+
+    def _close_forms(self, depth: int) -> None:
+        """Put the text of forms opened at ``depth`` or deeper outside the article, unless they wrap it."""
+        while self.forms and self.forms[-1][0] > depth:
+            _, first, fields, article = self.forms.pop()
+            if self.forms:
+                self.forms[-1][2] += fields
+            inside = self.blocks[first:]
+            if not article and sum(len("".join(b[0]).split()) for b in inside) <= FORM_WORDS * (fields + 1):
+                for block in inside:
+                    block[2] = -2, 0
+
+    def close(self) -> None:
+        super().close()
+        self._close_forms(-1)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
@@ -215,11 +247,14 @@ class _Blocks(HTMLParser):
             self._cut()
         for depth in range(len(self.open) - 1, -1, -1):
             if self.open[depth][0] == tag:
+                self._close_forms(depth)
                 before = self.place
                 _, self.place, self.silent = self.open[depth]
                 del self.open[depth:]
                 if tag != "span" or before != self.place:
                     self._cut()
+                if tag == "form" and not self.blocks[-1][0]:
+                    self.blocks[-1][2] = self.place
                 break
 
     def handle_data(self, data: str) -> None:
@@ -237,7 +272,7 @@ def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
     found = [(words, linked, place) for parts, linked, place in parser.blocks if (words := "".join(parts).split())]
     own = np.array([[len(w), linked / len(w)] for w, linked, _ in found]).reshape(-1, 2)
     around = np.vstack([np.zeros((1, 2)), own, np.zeros((1, 2))])
-    place = np.array([p for _, _, p in found]).reshape(-1, 2)
+    place = np.array([(max(p, -1), name) for _, _, (p, name) in found]).reshape(-1, 2)
     return [" ".join(w) for w, _, _ in found], np.hstack([own, around[:-2], around[2:], place])
 
 

@@ -123,6 +123,13 @@ def test_leaks_do_not_depend_on_the_passes(spark, monkeypatch):
     assert len(whole) == 12 and sorted(leaked_items(table, bench).collect()) == whole
 
 
+def test_mix_meets_the_targets_of_uneven_documents(spark):
+    rows = [(f"s{s:02}", 1000 * s + i, "w " * (900 if i == 0 else 10)) for s in range(24) for i in range(101)]
+    plan = mix_plan(spark.createDataFrame(rows, "source string, doc_id long, text string"))
+    per_source = plan.groupBy((F.col("doc_id") / 1000).cast("int")).agg(F.sum("taken").alias("taken"), F.first("target").alias("target"))
+    assert all(abs(r.taken - r.target) <= 0.02 * r.target for r in per_source.collect())
+
+
 def test_mix_meets_the_targets(spark):
     rng = random.Random(4)
     sources = ["a", "b", "c", None]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,8 @@ import pytest
 
 from cinemetric.llm.language import codewords, identify_languages
 from cinemetric.llm.licences import NOTICES, licence_notices, licence_templates
-from cinemetric.llm.pages import main_text
+from cinemetric.llm.pages import is_main, main_text, text_blocks, trained_tree
+from cinemetric.llm import toxicity as models
 from cinemetric.llm.toxicity import best_threshold, toxicity
 from cinemetric.llm.words import shingle_hashes, text_slices, word_hashes
 
@@ -54,6 +57,27 @@ def test_main_text_is_the_article(spark):
     assert got[5][0] == " ".join(["word"] * 40)
 
 
+@pytest.mark.parametrize(
+    "page,main",
+    [
+        ("<body><form action=x><input type=hidden name=s><nav>Home</nav><article>{0}</article></form></body>", "{0}"),
+        ("<form><input type=hidden><input name=q><p>{0}</p><p>{0}</p></form>", "{0} {0}"),
+        ("<nav><ul><li><a href=/>Home</a></ul><article><h1>Title</h1>{0}</article><footer>Imprint of ours</footer>", "Title {0}"),
+        ("<body class='no-login'><p>{0}</p></body>", "{0}"),
+        ("<body class='cookies-not-set'><div class=menu><a href=/>Home</a></div><p>{0}</p></body>", "{0}"),
+        ("<article><p>{0}</p><form>Sign up for letters <input name=mail><button>Go</button></form><p>{0}</p></article>", "{0} {0}"),
+        ("<article>{0}</article><aside><article>Another story, told in a box of its own.</article></aside>", "{0}"),
+        ("<article>{0}</article><section class=comments><form>Leave a reply <textarea></textarea></form><p>{0}</p></section>", "{0}"),
+        ("<form><p>{0}</p><p>{0}</p>", "{0} {0}"),
+    ],
+)
+def test_articles_in_telling_wrappers_are_found(page, main):
+    prose = " ".join(["word"] * 50)
+    blocks, features = text_blocks(page.format(prose))
+    kept = [b for b, keep in zip(blocks, is_main(trained_tree(), features)) if keep]
+    assert " ".join(kept) == main.format(prose)
+
+
 def test_names_do_not_hide_running_text(spark):
     prose = " ".join(["word"] * 50)
     pages = [
@@ -112,6 +136,54 @@ def test_toxic_words_are_learned(spark):
     assert {r.score for r in toxicity(odd, docs.select("doc_id", "toxic").where("false")).collect()} == {0.0}
 
 
+def _plain_ratio(training: list[tuple[str, int]], text: str) -> float:
+    """The same models with dictionaries, one character after the other."""
+    n, cut, shared = models.ORDER, models.DISCOUNT, models.SHARED
+
+    def grams(word: str) -> list[str]:
+        padded = " " * (n - 1) + word + " "
+        return [padded[i : i + n] for i in range(len(word) + 1)]
+
+    counts = [Counter(g for t, toxic in training if toxic == label for w in t.lower().split() for g in grams(w)) for label in (0, 1)]
+    levels = {n: counts[0] + counts[1]}
+    for k in range(n - 1, 0, -1):
+        levels[k] = Counter(g[1:] for g in levels[k + 1])
+
+    def seen(level: Counter, context: str) -> list[int]:
+        return [c for g, c in level.items() if g[:-1] == context]
+
+    def both(gram: str) -> float:
+        if not gram:
+            return 1 / 256
+        others = seen(levels[len(gram)], gram[:-1])
+        left = sum(min(c, cut) for c in others) * both(gram[1:])
+        return (max(levels[len(gram)][gram] - cut, 0) + left) / sum(others)
+
+    def ratio(gram: str) -> float:
+        if not seen(levels[n], gram[:-1]):
+            return 0.0
+        likely = []
+        for own in counts:
+            others = seen(own, gram[:-1])
+            below = both(gram) if gram in levels[n] else 1.0  # equal for both classes
+            likely.append((max(own[gram] - cut, 0) + (sum(min(c, cut) for c in others) + shared) * below) / (sum(others) + shared))
+        return math.log(likely[1] / likely[0])
+
+    words = text.lower().split()
+    mixture = [math.log(1 - models.TOXIC_WORDS + models.TOXIC_WORDS * math.exp(sum(map(ratio, grams(w))))) for w in words]
+    return sum(mixture) / math.sqrt(max(len(words), 1))
+
+
+def test_models_equal_plain_ones():
+    rng = random.Random(9)
+    training = [(_words(rng, "abcde"[: 3 + i % 3], 30), i % 3 == 0) for i in range(12)]
+    texts = [_words(rng, "abcdef", 20), "", "a", "Zz zz  ABCA", training[0][0]]
+    batch = pa.RecordBatch.from_arrays([pa.array([t for t, _ in training]), pa.array([int(x) for _, x in training])], ["text", "toxic"])
+    counted = pa.Table.from_batches(models._count([batch]))
+    ratios = models.Ratios(counted["gram"].to_numpy(), *(counted[c].to_numpy().astype(float) for c in ("plain", "toxic")))
+    assert models.text_ratios(pa.array(texts), ratios) == pytest.approx([_plain_ratio(training, t) for t in texts])
+
+
 def test_threshold_has_the_fewest_errors():
     assert best_threshold(np.array([50, 3, 0, 0, 0, 0]), np.array([1, 0, 0, 0, 4, 6])) == 3.0
 
