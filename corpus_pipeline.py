@@ -3,11 +3,17 @@
 ``run`` applies ``STAGES`` in turn. Each stage gets what the one before it kept,
 written as Parquet and read again, so a lost executor repeats one stage at
 most. All but the last return the columns of ``documents``.
+
+Rows are told apart by their place in the Parquet files that a stage reads, not
+by ``doc_id``: documents without an id, or with one that others share, are judged
+and removed like all others. Null and empty texts are clean, have no copies and
+stay; empty tables give an empty corpus; further columns are carried along.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinemetric.llm.decontamination import leaked_items
 from cinemetric.llm.jobs import read
@@ -18,22 +24,27 @@ from cinemetric.llm.toxicity import toxicity
 from cinemetric.plans.workspace import run_folder
 
 SHARDS = 40
+#: Holds each row's key while a stage decides.
+KEY = "_row_key"
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the models trained on all labels don't find toxic."""
-    found = toxicity(docs, read(spark, sf_dir, "labels"))
-    return without(docs, found.where("predicted = 1"))
+    rows = keyed(docs)
+    labels = read(spark, sf_dir, "labels").select("doc_id", "toxic").join(rows.select("doc_id", KEY), "doc_id")
+    return without(rows, toxicity(rows, labels, KEY).where("predicted = 1"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return without(docs, near_duplicates(docs).where("not kept"))
+    rows = keyed(docs)
+    return without(rows, near_duplicates(rows, KEY).where("not kept"))
 
 
 def remove_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return without(docs, leaked_items(docs, read(spark, sf_dir, "benchmark")))
+    rows = keyed(docs)
+    return without(rows, leaked_items(rows, read(spark, sf_dir, "benchmark"), KEY))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +66,14 @@ STAGES = [
 ]
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but for those whose id is among the ``rejected``; documents without an id stay."""
-    return docs.join(rejected.select("doc_id").where("doc_id is not null").distinct(), "doc_id", "left_anti").select(docs.columns)
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs``, as read from Parquet, with a key that stays the same however often and wherever a row is read."""
+    return docs.withColumn(KEY, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+
+
+def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Keyed ``rows`` but for the ``rejected`` ones, without their keys."""
+    return rows.join(rejected.select(KEY).distinct(), KEY, "left_anti").drop(KEY)
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
