@@ -11,7 +11,8 @@ too, and those of users to erase.
 Sums and reports of a change are written to folders of their own. One small
 list then names everything that belongs to the new state, so readers never see
 reports of two states, and a job that dies leaves the store as it was. Landing
-days are noted once they are loaded; loading one again changes nothing.
+days are noted once they are loaded; loading one again changes nothing. Of two
+changes made at the same time, the later one fails and can be made again.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from cinemetric.operators.activity import utc_date
 from cinemetric.operators.catalogue import movie_genres
 from cinemetric.plans.reports import REPORT_SCHEMAS, write_reports
 from cinemetric.sources.reports import read_report
-from cinemetric.sources.versions import current, publish
+from cinemetric.sources.versions import current, newest_version, publish
 
 #: Parts by movie in which ratings are kept, so that a few movies can be read alone.
 PARTS = 64
@@ -52,6 +53,7 @@ class _State:
 
     def __init__(self, spark: SparkSession, store: str) -> None:
         self.spark, self.store = spark, store
+        self.version = newest_version(spark, f"{store}/state")
         listed = current(spark, f"{store}/state")
         self.entries = [tuple(r) for r in listed.select("name", "change").collect()] if listed else []
 
@@ -119,7 +121,7 @@ def _apply(spark: SparkSession, store: str, state: _State, rated: DataFrame, tag
 
     kept = [entry for entry in state.entries if entry[0] in changes]
     new = [(name, change) for name in [*changes, *_SUMS, "reports"]]
-    publish(spark.createDataFrame(kept + new, "name string, change string").coalesce(1), f"{store}/state")
+    publish(spark.createDataFrame(kept + new, "name string, change string").coalesce(1), f"{store}/state", state.version)
 
 
 def load_changes(spark: SparkSession, store: str, ratings: DataFrame, tags: DataFrame, movies: DataFrame) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cinemetric.functions.parsing import parse_id
 from cinemetric.operators.cleaning import clean_ratings, clean_tags, quarantine_ratings
 from cinemetric.plans.reports import analysis_reports_run
-from cinemetric.sources.versions import current, publish
+from cinemetric.sources.versions import current, newest_version, publish
 
 STORED = ("ratings", "tags", "rejected_ratings")
 
@@ -37,11 +37,11 @@ def erase_users(
     counts = []
     for name in STORED:
         path = f"{store_dir}/{name}"
-        rows = current(spark, path)
+        version, rows = newest_version(spark, path), current(spark, path)
         user = parse_id("user_id") if name == "rejected_ratings" else F.col("user_id")
         erased = F.coalesce(user.isin(ids), F.lit(False))
         found = rows.agg(F.count_if(erased).alias("removed"), F.count_if(~erased).alias("kept")).first()
-        publish(rows.where(~erased), path)
+        publish(rows.where(~erased), path, version)
         counts.append((name, found["removed"], found["kept"]))
     ratings, tags = (current(spark, f"{store_dir}/{name}") for name in ("ratings", "tags"))
     analysis_reports_run(spark, ratings, movies, tags, report_dir, work_dir)

@@ -23,6 +23,7 @@ from cinemetric.operators import approx as approx_ops
 from cinemetric.operators import audit as audit_ops
 from cinemetric.operators import catalogue as catalogue_ops
 from cinemetric.operators import cleaning as cleaning_ops
+from cinemetric.operators import cube as cube_ops
 from cinemetric.operators import graph as graph_ops
 from cinemetric.operators import history as history_ops
 from cinemetric.operators import models as model_ops
@@ -325,6 +326,10 @@ def genre_monthly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity_ops.genre_monthly_trend(ratings(spark, base_dir), movies(spark, base_dir))
 
 
+def rating_totals_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cube_ops.rating_totals_cube(ratings(spark, base_dir), movies(spark, base_dir))
+
+
 def trending_movies_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity_ops.trending_movies_weekly(ratings(spark, base_dir))
 

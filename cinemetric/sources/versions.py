@@ -2,8 +2,9 @@
 
 Every new state of a table is written to a folder of its own. Only when that is
 complete does one small record name it as the table's newest version, and
-readers follow the newest record. A job that dies while writing leaves the
-table as it was. Earlier versions stay on disk until their owner removes them;
+readers follow the newest record. Records are claimed by a rename that fails if
+the version exists, so of two jobs that build on the same version, one gets it
+and the other is told. A job that dies while writing leaves the table as it was. Earlier versions stay on disk until their owner removes them;
 :func:`superseded` lists their folders.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,27 +20,60 @@ from pyspark.sql import functions as F
 _RECORD = "version long, folder string"
 
 
+class VersionConflict(RuntimeError):
+    """Another job has published a version since the one that these rows build on."""
+
+
 def _records(spark: SparkSession, path: str) -> DataFrame:
     try:
-        return spark.read.schema(_RECORD).parquet(f"{path}/versions")
+        return spark.read.schema(_RECORD).option("recursiveFileLookup", "true").parquet(f"{path}/versions")
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], _RECORD)
 
 
+def _claim(spark: SparkSession, record: str, versions: str, version: int) -> bool:
+    """Move a written record to its version's place; False if that is taken."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    fs = jvm.org.apache.hadoop.fs
+    files = fs.FileContext.getFileContext(fs.Path(versions).toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdir(fs.Path(versions), jvm.org.apache.hadoop.fs.permission.FsPermission.getDirDefault(), True)
+    try:
+        files.rename(fs.Path(record), fs.Path(f"{versions}/{version}"), gateway.new_array(getattr(fs, "Options$Rename"), 0))
+    except Py4JJavaError as taken:
+        if "FileAlreadyExistsException" not in taken.java_exception.getClass().getName():
+            raise
+        return False
+    return True
+
+
 def _newest(spark: SparkSession, path: str) -> tuple[int, str | None]:
     newest = _records(spark, path).agg(F.max(F.struct("version", "folder")).alias("r")).first()["r"]
     return (newest["version"], newest["folder"]) if newest else (0, None)
 
 
-def publish(df: DataFrame, path: str) -> None:
-    """Write ``df`` as the newest version of the table at ``path``; it may read the version it replaces."""
+def newest_version(spark: SparkSession, path: str) -> int:
+    """The number of the newest version of the table at ``path``; 0 before the first."""
+    return _newest(spark, path)[0]
+
+
+def publish(df: DataFrame, path: str, after: int | None = None) -> None:
+    """Write ``df`` as the version of the table at ``path`` that follows version ``after``, which it may read.
+
+    ``after`` is the newest version of the moment, unless given.
+
+    Raises :class:`VersionConflict` if another job has published that version;
+    the table then stays as that job left it, and the change can be made anew on top.
+    """
     spark = df.sparkSession
+    after = newest_version(spark, path) if after is None else after
     folder = f"rows-{uuid.uuid4().hex}"
     df.write.parquet(f"{path}/{folder}")
-    record = spark.createDataFrame([(_newest(spark, path)[0] + 1, folder)], _RECORD)
-    record.coalesce(1).write.mode("append").parquet(f"{path}/versions")
+    record = f"{path}/records/{folder}"
+    spark.createDataFrame([(after + 1, folder)], _RECORD).coalesce(1).write.parquet(record)
+    if not _claim(spark, record, f"{path}/versions", after + 1):
+        raise VersionConflict(f"version {after + 1} of {path} was published by another job")
 
 
 def current(spark: SparkSession, path: str) -> DataFrame | None:

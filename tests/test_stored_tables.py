@@ -87,3 +87,23 @@ def test_a_shift_of_exactly_the_limit_is_reported(spark):
     (found,) = history.movie_rating_shifts(ratings).collect()
     assert (found.movie_id, found.month, found.rating_count, found.earlier_count) == (1, dt.date(1970, 3, 1), 15, 15)
     assert found["shift"] == pytest.approx(0.5)
+
+
+def test_merges_at_the_same_time_lose_no_row(spark, scratch, monkeypatch):
+    columns = "user_id int, movie_id int, rating double, rated_at long, landed_at timestamp"
+    rated = lambda user: spark.createDataFrame([(user, 1, 4.0, 5, dt.datetime(2024, 1, 1))], columns)
+    upserts.merge_ratings(spark, rated(1), scratch)
+    publish, meanwhile = upserts.publish, [2, 3]
+
+    def overtaken(rows, path, after):
+        # Another merge that starts from the same version gets ahead, twice.
+        if meanwhile:
+            upserts.merge_ratings(spark, rated(meanwhile.pop()), path)
+        publish(rows, path, after)
+
+    monkeypatch.setattr(upserts, "publish", overtaken)
+    upserts.merge_ratings(spark, rated(4), scratch)
+    assert sorted(r.user_id for r in upserts.read_latest_ratings(spark, scratch).collect()) == [1, 2, 3, 4]
+    with pytest.raises(versions.VersionConflict):
+        versions.publish(rated(5), scratch, 1)
+    assert upserts.read_latest_ratings(spark, scratch).count() == 4
