@@ -24,6 +24,7 @@ from cinemetric.operators import audit as audit_ops
 from cinemetric.operators import catalogue as catalogue_ops
 from cinemetric.operators import cleaning as cleaning_ops
 from cinemetric.operators import cube as cube_ops
+from cinemetric.operators import duplicate_titles as duplicate_ops
 from cinemetric.operators import graph as graph_ops
 from cinemetric.operators import history as history_ops
 from cinemetric.operators import models as model_ops
@@ -31,10 +32,11 @@ from cinemetric.operators import movies as movie_ops
 from cinemetric.operators import quality as quality_ops
 from cinemetric.operators import similarity as similarity_ops
 from cinemetric.operators import similar_users as similar_user_ops
+from cinemetric.operators import tag_rules as tag_rule_ops
 from cinemetric.operators import tags as tag_ops
 from cinemetric.operators import upserts as upsert_ops
 from cinemetric.operators import users as user_ops
-from cinemetric.plans import current_reports, erasure
+from cinemetric.plans import current_reports, data_export, erasure
 from cinemetric.plans import reports as report_plans
 from cinemetric.plans.workspace import run_folder, shared_root
 from cinemetric.sources.landed import read_landed, read_table, write_table
@@ -442,6 +444,18 @@ def movie_similarity_topk(spark: SparkSession, base_dir: str) -> DataFrame:
     return similarity_ops.movie_similarity_topk(ratings(spark, base_dir))
 
 
+def duplicate_catalogue_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current catalogue entries that are probably the same film under two ids."""
+    shared_root(spark)
+    return duplicate_ops.duplicate_titles(catalogue_ops.current_catalogue(movies(spark, base_dir)))
+
+
+def tag_implications(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tags that imply others, spelling variants of a tag counted as one."""
+    shared_root(spark)
+    return tag_rule_ops.tag_implications(tag_ops.normalized_tags(tags_raw(spark, base_dir)))
+
+
 # ----------------------------------------------------------------------------
 # Rating models
 
@@ -538,3 +552,13 @@ def user_erasure_run(spark: SparkSession, base_dir: str, user_ids: tuple[int, ..
     return erasure.erase_users(
         spark, f"{out}/store", movies(spark, base_dir), user_ids, f"{out}/reports", f"{out}/work"
     )
+
+
+def user_data_export(spark: SparkSession, base_dir: str, user_ids: tuple[int, ...] = (17, 23, 31)) -> DataFrame:
+    """Write everything stored about some users, a folder for each, and return it read back."""
+    out = run_folder(spark, "user_data_export")
+    catalogue = catalogue_ops.current_catalogue(movies(spark, base_dir))
+    feed = read_landed(spark, base_dir, "ratings_feed")
+    lines = data_export.stored_lines(ratings_raw(spark, base_dir), tags_raw(spark, base_dir), feed, catalogue, user_ids)
+    data_export.export_users(lines, user_ids, out)
+    return data_export.read_export(spark, out)
