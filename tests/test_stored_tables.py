@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinemetric.operators import history, upserts
 from cinemetric.plans import erasure
@@ -93,17 +94,34 @@ def test_merges_at_the_same_time_lose_no_row(spark, scratch, monkeypatch):
     columns = "user_id int, movie_id int, rating double, rated_at long, landed_at timestamp"
     rated = lambda user: spark.createDataFrame([(user, 1, 4.0, 5, dt.datetime(2024, 1, 1))], columns)
     upserts.merge_ratings(spark, rated(1), scratch)
-    publish, meanwhile = upserts.publish, [2, 3]
+    publish, meanwhile = versions._publish, [2, 3]
 
-    def overtaken(rows, path, after):
+    def overtaken(session, path, version, records):
         # Another merge that starts from the same version gets ahead, twice.
         if meanwhile:
             upserts.merge_ratings(spark, rated(meanwhile.pop()), path)
-        publish(rows, path, after)
+        publish(session, path, version, records)
 
-    monkeypatch.setattr(upserts, "publish", overtaken)
+    monkeypatch.setattr(versions, "_publish", overtaken)
     upserts.merge_ratings(spark, rated(4), scratch)
     assert sorted(r.user_id for r in upserts.read_latest_ratings(spark, scratch).collect()) == [1, 2, 3, 4]
     with pytest.raises(versions.VersionConflict):
         versions.publish(rated(5), scratch, 1)
     assert upserts.read_latest_ratings(spark, scratch).count() == 4
+
+
+def test_a_merge_writes_only_the_parts_it_touches(spark, scratch):
+    greatest = lambda df: df.groupBy("id").agg(F.max("value").alias("value"))
+    numbers = lambda *ids, value=0: spark.createDataFrame([(i, value) for i in ids], "id long, value long")
+    merge = lambda rows: versions.merge(rows, scratch, ["id"], greatest, parts=8)
+    merge(numbers())
+    assert versions.current(spark, scratch).count() == 0
+    # The empty table was written as a whole, and so is this one; the next merge deals it into parts.
+    versions.publish(numbers(*range(100)), scratch)
+    merge(numbers(100))
+    assert versions.superseded(spark, scratch).count() == 2
+    merge(numbers(7, value=1))
+    merge(numbers())
+    replaced = versions.superseded(spark, scratch).where("version > 2").collect()
+    assert len(replaced) == 1 and 7 in {r.id for r in spark.read.parquet(f"{scratch}/{replaced[0].folder}").collect()}
+    assert rows(versions.current(spark, scratch)) == rows(numbers(*range(7), *range(8, 101)).union(numbers(7, value=1)))
