@@ -72,15 +72,17 @@ normal_form.__doc__ = "NFKC, full Unicode lower case, white-space runs collapsed
 def normalize_tag(tag: Column | str) -> Column:
     """Folded form of a raw tag, so spelling variants of one tag compare equal.
 
-    Spark has no Unicode normalisation function, so this one step runs as an
-    Arrow-batched pandas UDF; everything around it stays in the JVM.
+    ASCII text, most tags by far, is folded in the JVM. Spark has no Unicode
+    normalisation function, so only the rest goes to an Arrow-batched pandas UDF.
     """
-    fold = normal_form
+    fold, text = normal_form, _col(tag)
+    is_ascii = text.rlike(r"^[\x00-\x7F]*\z")
 
     def fold_series(texts: pd.Series) -> pd.Series:
         return texts.map(fold, na_action="ignore")
 
-    return F.pandas_udf(fold_series, "string")(_col(tag))
+    folded = F.trim(F.regexp_replace(F.lower(text), r"[\t-\r\x1C-\x1F ]+", " "))
+    return F.when(is_ascii, folded).otherwise(F.pandas_udf(fold_series, "string")(F.when(~is_ascii, text)))
 
 
 __all__ = [

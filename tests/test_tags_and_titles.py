@@ -1,14 +1,17 @@
-"""Tag implications and duplicate titles equal a comparison of everything with everything."""
+"""Tag counts, tag implications and duplicate titles equal a comparison of everything with everything."""
 
 from __future__ import annotations
 
 import itertools
 import random
+import unicodedata
+from collections import Counter, defaultdict
 
 import pytest
 
 from cinemetric.operators.duplicate_titles import duplicate_titles
 from cinemetric.operators.tag_rules import tag_implications
+from cinemetric.operators.tags import approx_top_tags, movie_top_tags, normalized_tag_frequency
 
 
 def implied(movies: dict[int, set[str]], min_share: int, min_confidence: int) -> list[tuple]:
@@ -82,3 +85,28 @@ def test_duplicate_titles_equal_brute_force(spark):
     rows = duplicate_titles(catalogue).collect()
     assert {(r.movie_a, r.movie_b): r.similarity for r in rows} == pytest.approx(expected) and len(rows) == len(expected)
     assert all((r.title_a, r.title_b) == (movies[r.movie_a][1], movies[r.movie_b][1]) for r in rows)
+
+
+def test_spelling_variants_of_a_tag_count_together(spark):
+    rng = random.Random(4)
+    variants = ["Film Noir", " film\tnoir ", "FILM\x1c\x0bNOIR", "ｆｉｌｍ noir", "film\u00a0noir", "Café", "cafe\u0301", "CAFÉ ", "İ", "ΟΔΟΣ", "a.b", " ", "UnKnown", None]
+    lines = [(str(rng.randint(1, 6)), rng.choice(["1", "2", "3", "x"]), rng.choice(variants)) for _ in range(400)]
+    raw = spark.createDataFrame(lines, "user_id string, movie_id string, tag string")
+    counted = []
+    for user, movie, tag in lines:
+        name = " ".join(unicodedata.normalize("NFKC", tag or "").lower().split())
+        if name not in ("", "unknown") and movie != "x":
+            counted.append((name, int(movie), int(user)))
+    times = Counter(name for name, _, _ in counted)
+    of = lambda name, column: len({c[column] for c in counted if c[0] == name})
+    assert {tuple(r) for r in normalized_tag_frequency(raw).collect()} == {(n, times[n], of(n, 1), of(n, 2)) for n in times}
+    most = sorted(times.items(), key=lambda t: (-t[1], t[0].encode()))[:3]
+    assert [tuple(r) for r in approx_top_tags(raw, 3).collect()] == most
+    users = defaultdict(set)
+    for name, movie, user in counted:
+        users[movie, name].add(user)
+    top = []
+    for movie in (1, 2, 3):
+        ranked = sorted(((-len(u), n.encode(), n) for (m, n), u in users.items() if m == movie))[:2]
+        top += [(movie, rank, name, -count) for rank, (count, _, name) in enumerate(ranked, 1)]
+    assert sorted(tuple(r) for r in movie_top_tags(raw, 2).collect()) == top
