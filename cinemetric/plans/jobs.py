@@ -30,6 +30,7 @@ from cinemetric.operators import history as history_ops
 from cinemetric.operators import models as model_ops
 from cinemetric.operators import movies as movie_ops
 from cinemetric.operators import quality as quality_ops
+from cinemetric.operators import rater_groups as rater_group_ops
 from cinemetric.operators import similarity as similarity_ops
 from cinemetric.operators import similar_users as similar_user_ops
 from cinemetric.operators import tag_rules as tag_rule_ops
@@ -444,6 +445,13 @@ def movie_similarity_topk(spark: SparkSession, base_dir: str) -> DataFrame:
     return similarity_ops.movie_similarity_topk(ratings(spark, base_dir))
 
 
+def coordinated_rater_group(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The app users and movies most densely linked by the feed's ratings, a sign of users who rate in concert."""
+    shared_root(spark)
+    feed = cleaning_ops.clean_ratings(read_landed(spark, base_dir, "ratings_feed"), carry=("delivery_id", "src_file"))
+    return rater_group_ops.densest_rater_group(upsert_ops.feed_ratings(feed))
+
+
 def duplicate_catalogue_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current catalogue entries that are probably the same film under two ids."""
     shared_root(spark)
