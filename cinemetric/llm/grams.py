@@ -1,10 +1,8 @@
-"""Character n-grams of whole Arrow text columns as cells of a fixed table, computed with NumPy.
+"""Trigrams of whole Arrow text columns as numbers, computed with NumPy.
 
-A cell stands for a context (the bytes before) and a symbol (the byte itself).
-Contexts are hashed to ``CONTEXTS`` rows and bytes to ``SYMBOLS`` columns, so a
-model over cells has the same size for any corpus. A-Z count as a-z and all
-white space counts as one blank; letters a to z and blanks keep columns of
-their own.
+A trigram is three successive bytes of a text's UTF-8, read as one number below
+``TRIGRAMS``, so different trigrams never share one. A-Z count as a-z and all
+white space counts as one kind of blank.
 """
 
 from __future__ import annotations
@@ -12,33 +10,24 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from cinemetric.llm.words import mix, text_bytes
+from cinemetric.llm.words import text_bytes
 
-CONTEXTS = 1 << 16
-SYMBOLS = 64
-CELLS = CONTEXTS * SYMBOLS
+TRIGRAMS = 1 << 24
 
-_FOLD = np.arange(256, dtype=np.uint8)
+_FOLD = np.arange(256, dtype=np.int32)
 _FOLD[65:91] += 32
 _FOLD[[9, 10, 11, 12, 13]] = 32
-_SYMBOL = 27 + np.arange(256, dtype=np.int64) * 7 % 37
-_SYMBOL[97:123] = np.arange(1, 27)
-_SYMBOL[32] = 0
 
 
-def gram_cells(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The cell of the ``size``-gram that ends at each byte, each text's offsets, and which bytes are blank.
+def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The trigram that ends at each byte, and each text's offsets.
 
-    A blank follows each text, so grams never hold more of the text before
-    than its last ``size`` - 2 characters.
+    A blank follows each text, so a trigram never holds more of the text before
+    than its last byte.
     """
     data, rows = text_bytes(texts)
     data = _FOLD[data]
-    context = np.zeros(len(data), np.uint64)
-    for back in range(size - 1, 0, -1):
-        context *= np.uint64(257)
-        context[back:] += data[:-back]
-    context = (mix(context) >> np.uint64(48)).astype(np.int64)
-    context *= SYMBOLS
-    context += _SYMBOL[data]
-    return context, rows, data == 32
+    grams = data.copy()
+    grams[1:] += data[:-1] << 8
+    grams[2:] += data[:-2] << 16
+    return grams, rows

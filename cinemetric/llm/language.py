@@ -1,10 +1,11 @@
 """Language identification with error-correcting output codes.
 
 Every language has a codeword of bits. One binary classifier per bit, over
-character trigrams, tells the languages whose bit is set from the others. A
-text's margins for all bits are decoded to the codeword with the least
-loss, so that one classifier's mistake is outvoted by the rest; a text whose
-two best codewords are close is flagged as ambiguous.
+trigrams, tells the languages whose bit is set from the others. A text's margins
+for all bits are decoded to the codeword with the least loss, so that one
+classifier's mistake is outvoted by the rest; a text whose two best codewords are
+close is flagged as ambiguous. The classifiers hold a weight for each trigram that
+occurs in the examples.
 """
 
 from __future__ import annotations
@@ -16,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinemetric.llm.grams import CELLS, gram_cells
+from cinemetric.llm.grams import TRIGRAMS, trigrams
 from cinemetric.llm.words import text_slices
 
-ORDER = 3
-SMOOTHING = 0.5
+#: Added to each trigram's share of a language's text, so that trigrams known from other languages only have one too.
+UNSEEN = 1e-7
 #: Probability of the best language below which a text counts as ambiguous.
 CERTAIN = 0.9
 UNDETERMINED = "und"
@@ -38,30 +39,26 @@ def codewords(languages: int) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count trigrams by language over a whole task."""
-    counts: dict[str, np.ndarray] = {}
+    """Count trigrams by language, a few megabytes of text at a time."""
     for batch in batches:
-        names = np.array(batch.column(1).to_pylist(), dtype=object)
+        names = batch.column(1).dictionary_encode()
+        own = names.indices.to_numpy()
         for start, texts in text_slices(batch.column(0)):
-            cells, rows, _ = gram_cells(texts, ORDER)
-            own = names[start : start + len(texts)]
-            for name in set(own):
-                some = cells[np.repeat(own == name, np.diff(rows))]
-                counts[name] = counts.get(name, 0) + np.bincount(some, minlength=CELLS).astype(np.int32)
-    for name, count in counts.items():
-        seen = np.flatnonzero(count)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([name] * len(seen), pa.string()), pa.array(seen), pa.array(count[seen].astype(np.int64))],
-            ["lang", "cell", "n"],
-        )
+            grams, rows = trigrams(texts)
+            keys = np.repeat(own[start : start + len(texts)].astype(np.int64) * TRIGRAMS, np.diff(rows)) + grams
+            found, counts = np.unique(keys, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [names.dictionary.take(pa.array(found // TRIGRAMS)), pa.array(found % TRIGRAMS), pa.array(counts.astype(np.int64))],
+                ["lang", "gram", "n"],
+            )
 
 
 def bit_weights(counts: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """Per bit and cell, the log-odds of the trigram between languages with the bit and those without.
+    """Per bit and trigram, the log-odds of the trigram between languages with the bit and those without.
 
     Each language has the same weight, however much text it came with.
     """
-    shares = (counts + SMOOTHING * counts.sum(axis=1, keepdims=True) / CELLS) / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1) + UNSEEN
     return np.stack(
         [np.log(shares[bit > 0].mean(axis=0) / shares[bit < 0].mean(axis=0)) for bit in codes.T] or [np.zeros(counts.shape[1])]
     ).astype(np.float32)
@@ -75,15 +72,18 @@ def decode(margins: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return best, 1 / chance.sum(axis=1)
 
 
-def _predict(languages: list[str], cells_used: np.ndarray, weights: np.ndarray, codes: np.ndarray):
+def _predict(languages: list[str], known: np.ndarray, weights: np.ndarray, codes: np.ndarray):
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((len(weights), CELLS), np.float32)
-        table[:, cells_used] = weights
+        # Trigrams without a weight share a last column of zeros.
+        column = np.full(TRIGRAMS, len(known), np.int32)
+        column[known] = np.arange(len(known))
+        table = np.pad(weights, ((0, 0), (0, 1)))
         for batch in batches:
             for start, texts in text_slices(batch.column(1)):
-                cells, rows, _ = gram_cells(texts, ORDER)
+                grams, rows = trigrams(texts)
+                columns = column[grams]
                 # Ten characters' worth of evidence at full weight; more text settles the sign, not the scale.
-                sums = np.stack([np.add.reduceat(w[cells], rows[:-1]) for w in table], axis=1)
+                sums = np.stack([np.add.reduceat(w[columns], rows[:-1]) for w in table], axis=1)
                 margins = sums[:, : codes.shape[1]] / np.sqrt(np.diff(rows))[:, None]
                 best, chance = decode(margins, codes)
                 yield pa.RecordBatch.from_arrays(
@@ -111,8 +111,8 @@ def identify_languages(
     learned = (
         examples.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
         .where("text is not null and lang is not null")
-        .mapInArrow(_count, "lang string, cell long, n long")
-        .groupBy("lang", "cell").agg(F.sum("n").alias("n"))
+        .mapInArrow(_count, "lang string, gram long, n long")
+        .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
         .toArrow()
     )
     languages = sorted(set(learned["lang"].to_pylist()))
@@ -122,11 +122,11 @@ def identify_languages(
     )
     kind = given.schema["id"].dataType.simpleString()
     if languages:
-        used, at = np.unique(learned["cell"].to_numpy(), return_inverse=True)
-        counts = np.zeros((len(languages), len(used)), np.float32)
+        known, at = np.unique(learned["gram"].to_numpy(), return_inverse=True)
+        counts = np.zeros((len(languages), len(known)))
         counts[np.searchsorted(languages, learned["lang"].to_pylist()), at] = learned["n"].to_numpy()
         codes = codewords(len(languages))
-        predict = _predict(languages, used, bit_weights(counts, codes), codes)
+        predict = _predict(languages, known, bit_weights(counts, codes), codes)
         found = given.mapInArrow(predict, f"id {kind}, has_letter boolean, lang_pred string, score double")
     else:
         found = given.select("id", F.lit(False).alias("has_letter"), F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"))

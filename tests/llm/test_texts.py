@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cinemetric.llm.grams import trigrams
 from cinemetric.llm.language import codewords, identify_languages
 from cinemetric.llm.licences import NOTICES, licence_notices, licence_templates
 from cinemetric.llm.pages import is_main, main_text, text_blocks, trained_tree
@@ -103,6 +104,13 @@ def _words(rng: random.Random, letters: str, n: int) -> str:
     return " ".join("".join(rng.choice(letters) for _ in range(rng.randint(2, 7))) for _ in range(n))
 
 
+def test_trigrams_are_the_bytes_of_each_text():
+    grams, rows = trigrams(pa.array(["Ab\tc", None, "é"]))
+    text = b"ab c " + b" " + b"\xc3\xa9 "
+    assert list(rows) == [0, 5, 6, 9]
+    assert list(grams) == [int.from_bytes(text[max(i - 2, 0) : i + 1], "big") for i in range(len(text))]
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(1)
     alphabets = {"aa": "abcdeé", "bb": "cdefgh", "cc": "aehijß"}
