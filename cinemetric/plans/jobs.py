@@ -27,6 +27,7 @@ from cinemetric.operators import cube as cube_ops
 from cinemetric.operators import duplicate_titles as duplicate_ops
 from cinemetric.operators import graph as graph_ops
 from cinemetric.operators import history as history_ops
+from cinemetric.operators import importance as importance_ops
 from cinemetric.operators import models as model_ops
 from cinemetric.operators import movies as movie_ops
 from cinemetric.operators import quality as quality_ops
@@ -445,6 +446,12 @@ def movie_similarity_topk(spark: SparkSession, base_dir: str) -> DataFrame:
     return similarity_ops.movie_similarity_topk(ratings(spark, base_dir))
 
 
+def movie_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often a random walk between movies and their raters passes each movie."""
+    shared_root(spark)
+    return importance_ops.movie_importance(ratings(spark, base_dir))
+
+
 def coordinated_rater_group(spark: SparkSession, base_dir: str) -> DataFrame:
     """The app users and movies most densely linked by the feed's ratings, a sign of users who rate in concert."""
     shared_root(spark)
