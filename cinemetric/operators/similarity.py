@@ -1,88 +1,145 @@
-"""Item-to-item co-rating counts and cosine similarity, by a blocked sparse product.
+"""Item-to-item co-rating counts and cosine similarity, by a sparse product.
 
 Counting, for every pair of movies, the users who rated both is the product
-``AᵀA`` of the user × movie rating matrix. Emitting every movie pair of every
-user would cost the square of each user's activity, and a very active account
-would flood one task. Instead the matrix is cut into blocks: users by hash into
-``K`` user blocks, movies by hash into ``B`` movie blocks, with block sizes
-derived from the data. Each (user block, movie block pair) is one group whose
-dense block product runs in numpy inside ``applyInPandas``; a hot movie is
-just one column of many blocks, and a heavy user one row. The partial products
-of the user blocks are then summed by an ordinary aggregate. Movies with too
-few users to reach the threshold are pruned first, which is exact.
+``AᵀA`` of the user × movie rating matrix. Most pairs have few common users, yet
+each has to be counted, so a row per pair and user would need far more room than
+the ratings. Instead each task takes some of the users and sums their pairs in
+numpy before anything is shuffled. The sums travel as sorted, compressed lists
+of two to four bytes a pair, and are added up by stretches of movies, where pairs
+below the threshold are dropped. A hot movie's pairs are spread over many
+stretches. A few very busy users would have more pairs than all others together;
+they only matter for pairs that nearly reach the threshold without them.
+Movies with too few users to reach the threshold are pruned first, which is exact.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinemetric.operators.cleaning import TYPED_TABLES_SQL
 from cinemetric.operators.lineage import checkpointed
-from cinemetric.operators.ranking import top_k_per_group
+from cinemetric.operators.ranking import top_k, top_k_per_group
 from cinemetric.operators.upserts import latest_ratings
 
-# Largest number of users and movies held in one dense block (about 200 MB of
-# float32 presence and float64 ratings per side at these sizes).
+# Most users whose pairs one task sums, and how many movie ids make one stretch.
 BLOCK_USERS = 16384
 BLOCK_MOVIES = 1024
+# Pairs a task is meant to sum (about 500 MB of working memory; twice as many at most are held at once).
+TASK_PAIRS = 1 << 23
+# Ratings from which a user counts as very busy: more than 8 million pairs.
+BUSY_RATINGS = 4096
 
+_PACKED_SCHEMA = "part int, pairs long, packed binary"
 _GRAM_SCHEMA = "movie_a int, movie_b int, common long, dot double"
 
 
-def _block_products(min_common: int, with_dots: bool):
-    """Co-rating counts (and rating dot products) of one block pair of one user block.
+def _summed_pairs(parts: int, block_movies: int, most_pairs: int, with_dots: bool):
+    """Co-rating counts (and rating dot products) among one task's users, packed for each part of the movie pairs.
 
-    With ``min_common`` above 0 the group holds every user, so its counts are
-    final and pairs below the threshold are dropped before leaving the task.
+    The rows come sorted by user and movie. A pair is one number, the smaller id in its upper half.
     """
 
-    def products(pdf: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"movie_a": [], "movie_b": [], "common": [], "dot": []})
-        diagonal = bool(pdf["lo"].iat[0] == pdf["hi"].iat[0])
-        left = pdf[pdf["side"] == 0]
-        right = left if diagonal else pdf[pdf["side"] == 1]
-        if left.empty or right.empty:
-            return empty
-        users = pd.Index(np.unique(pdf["user_id"].to_numpy()))
-        lm = np.unique(left["movie_id"].to_numpy())
-        rm = lm if diagonal else np.unique(right["movie_id"].to_numpy())
-
-        def dense(part: pd.DataFrame, movies: np.ndarray, dtype, values: bool) -> np.ndarray:
-            rows = users.get_indexer(part["user_id"].to_numpy())
-            cols = np.searchsorted(movies, part["movie_id"].to_numpy())
-            out = np.zeros((len(users), len(movies)), dtype=dtype)
-            out[rows, cols] = part["value"].to_numpy(dtype=dtype) if values else 1.0
-            return out
-
-        lp = dense(left, lm, np.float32, False)
-        rp = lp if diagonal else dense(right, rm, np.float32, False)
-        common = lp.T @ rp
-        a = np.broadcast_to(lm[:, None], common.shape)
-        b = np.broadcast_to(rm[None, :], common.shape)
-        keep = (common >= max(min_common, 1)) & (a < b if diagonal else a != b)
-        ii, jj = np.nonzero(keep)
-        if with_dots and len(ii):
-            lv = dense(left, lm, np.float64, True)
-            rv = lv if diagonal else dense(right, rm, np.float64, True)
-            dots = (lv.T @ rv)[ii, jj]
-        else:
-            dots = np.zeros(len(ii))
-        ma, mb = a[ii, jj], b[ii, jj]
+    def pack(codes: np.ndarray, common: np.ndarray, dots: np.ndarray | None) -> bytes:
+        # Differences of sorted numbers, small counts and round sums are mostly zero bytes, which compress best side by side.
+        columns = [np.diff(codes.view(np.uint64), prepend=np.uint64(0)), common.astype(np.uint32)]
+        columns += [] if dots is None else [dots]
+        planes = b"".join(c.view(np.uint8).reshape(len(c), -1).T.tobytes() for c in columns)
+        return pa.compress(planes, codec="zstd", asbytes=True)
+
+    def sums(users: np.ndarray, movies: np.ndarray, values: np.ndarray) -> Iterator[pd.DataFrame]:
+        first = np.flatnonzero(np.r_[True, users[1:] != users[:-1]])
+        start = np.repeat(first, np.diff(np.r_[first, len(users)]))
+        # Each rating meets the earlier ones of its user.
+        earlier = np.arange(len(users)) - start
+        upto = np.cumsum(earlier)
+        at = 0
+        while at < len(users):
+            end = max(at + 1, int(np.searchsorted(upto, upto[at] - earlier[at] + most_pairs, "right")))
+            times = earlier[at:end]
+            right = np.repeat(np.arange(at, end), times)
+            left = np.arange(len(right)) - np.repeat(np.cumsum(times) - times - start[at:end], times)
+            at = end
+            if not len(right):
+                continue
+            codes = (movies[left] << 32) + movies[right] + 2**31
+            if with_dots:
+                order = np.argsort(codes, kind="stable")
+                codes, products = codes[order], (values[left] * values[right])[order]
+            else:
+                codes.sort()
+            del left, right
+            new = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
+            common = np.diff(np.r_[new, len(codes)])
+            dots = np.add.reduceat(products, new) if with_dots else None
+            codes = codes[new]
+            part = ((codes >> 32) * 1000003 + (codes & 0xFFFFFFFF) // block_movies) % parts
+            order = np.argsort(part, kind="stable")
+            found, begins = np.unique(part[order], return_index=True)
+            pieces = np.split(order, begins[1:])
+            yield pd.DataFrame(
+                {
+                    "part": found.astype(np.int32),
+                    "pairs": [len(p) for p in pieces],
+                    "packed": [pack(codes[p], common[p], dots[p] if with_dots else None) for p in pieces],
+                }
+            )
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, rows = [], 0
+        for batch in batches:
+            held.append(batch)
+            rows += len(batch)
+            if rows >= 1 << 20:
+                table = pd.concat(held)
+                users = table["user_id"].to_numpy()
+                # The last user's ratings may go on in the next batch.
+                whole = int(np.searchsorted(users, users[-1]))
+                if whole:
+                    yield from sums(users[:whole], *[table[c].to_numpy()[:whole] for c in ("movie_id", "value")])
+                held, rows = [table.iloc[whole:]], len(table) - whole
+        if rows:
+            table = pd.concat(held)
+            yield from sums(*[table[c].to_numpy() for c in ("user_id", "movie_id", "value")])
+
+    return count
+
+
+def _total_pairs(min_common: int, with_dots: bool):
+    """Adds up the packed sums of one part of the movie pairs and keeps those with enough common users."""
+    kinds = [np.uint64, np.uint32] + [np.float64] * with_dots
+
+    def unpack(pairs: int, packed: bytes) -> list[np.ndarray]:
+        widths = [np.dtype(kind).itemsize for kind in kinds]
+        planes = np.frombuffer(pa.decompress(packed, decompressed_size=pairs * sum(widths), codec="zstd", asbytes=True), np.uint8)
+        columns = np.split(planes, np.cumsum(widths)[:-1] * pairs)
+        columns = [np.ascontiguousarray(c.reshape(-1, pairs).T).view(kind)[:, 0] for c, kind in zip(columns, kinds)]
+        return [np.cumsum(columns[0], dtype=np.uint64).view(np.int64), *columns[1:]]
+
+    def total(pdf: pd.DataFrame) -> pd.DataFrame:
+        codes, common, *dots = [np.concatenate(c) for c in zip(*map(unpack, pdf["pairs"], pdf["packed"]))]
+        order = np.argsort(codes, kind="stable")
+        codes = codes[order]
+        new = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
+        common = np.add.reduceat(common[order].astype(np.int64), new)
+        keep = common >= min_common
+        codes = codes[new][keep]
         return pd.DataFrame(
             {
-                "movie_a": np.minimum(ma, mb).astype(np.int32),
-                "movie_b": np.maximum(ma, mb).astype(np.int32),
-                "common": np.rint(common[ii, jj]).astype(np.int64),
-                "dot": dots,
+                "movie_a": (codes >> 32).astype(np.int32),
+                "movie_b": ((codes & 0xFFFFFFFF) - 2**31).astype(np.int32),
+                "common": common[keep],
+                "dot": np.add.reduceat(dots[0][order], new)[keep] if with_dots else 0.0,
             }
         )
 
-    return products
+    return total
 
 
 def pair_products(
@@ -91,44 +148,46 @@ def pair_products(
     with_dots: bool = True,
     block_users: int = BLOCK_USERS,
     block_movies: int = BLOCK_MOVIES,
+    task_pairs: int = TASK_PAIRS,
+    busy_ratings: int = BUSY_RATINGS,
 ) -> DataFrame:
     """``movie_a < movie_b, common, dot`` over distinct ``(user_id, movie_id, value)`` entries.
 
     ``common`` counts users with an entry for both movies and ``dot`` sums the
     products of their values (0 without ``with_dots``). Pairs with fewer than
-    ``min_common`` common users are left out.
+    ``min_common`` common users are left out. The most active users with more than
+    ``busy_ratings`` entries, a fifth of ``min_common`` at most, are added to the
+    pairs that may still reach the threshold with them.
     """
-    sizes = entries.agg(
-        F.countDistinct("user_id").alias("users"), F.countDistinct("movie_id").alias("movies")
-    ).first()
-    n_users, n_movies = int(sizes["users"] or 0), int(sizes["movies"] or 0)
-    k = max(1, math.ceil(n_users / block_users))
-    b = max(1, math.ceil(n_movies / block_movies))
-    blocked = entries.select(
-        "user_id",
-        "movie_id",
-        F.col("value").cast("double").alias("value"),
-        F.pmod(F.hash("user_id"), F.lit(k)).alias("k"),
-        F.pmod(F.hash("movie_id"), F.lit(b)).alias("i"),
+    per_user = entries.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).persist()
+    busiest = top_k(per_user.where(F.col("n") > busy_ratings), [F.desc("n"), F.asc("user_id")], min_common // 5)
+    busy = [r["user_id"] for r in busiest.collect()]
+    is_busy = F.col("user_id").isin(busy)
+    sizes = per_user.where(~is_busy).agg(F.count(F.lit(1)).alias("users"), F.sum(F.expr("n * (n - 1) div 2")).alias("pairs")).first()
+    per_user.unpersist()
+    parts = max(1, math.ceil((sizes["pairs"] or 0) / task_pairs))
+    tasks = max(parts, math.ceil(sizes["users"] / block_users))
+    counted = (
+        entries.where(~is_busy)
+        .select("user_id", F.col("movie_id").cast("long").alias("movie_id"), F.col("value").cast("double").alias("value"))
+        .repartition(tasks, "user_id")
+        .sortWithinPartitions("user_id", "movie_id")
+        .mapInPandas(_summed_pairs(parts, block_movies, 2 * task_pairs, with_dots), _PACKED_SCHEMA)
+        .repartition(parts, "part")
+        .groupBy("part")
+        .applyInPandas(_total_pairs(min_common - len(busy), with_dots), _GRAM_SCHEMA)
     )
-    # A rating only meets movies of blocks in which the same user rated something.
-    rated = F.collect_set("i").over(Window.partitionBy("user_id"))
-    spread = blocked.withColumn("rated", rated).select("*", F.explode("rated").alias("j"))
-    routed = spread.select(
-        "user_id",
-        "movie_id",
-        "value",
-        "k",
-        F.least("i", "j").alias("lo"),
-        F.greatest("i", "j").alias("hi"),
-        F.when(F.col("i") <= F.col("j"), 0).otherwise(1).alias("side"),
+    if not busy:
+        return counted
+    near = checkpointed(counted)
+    theirs = entries.where(is_busy).select("user_id", "movie_id", F.col("value").cast("double").alias("value"))
+    added = (
+        near.select("movie_a", "movie_b")
+        .join(theirs.toDF("user_id", "movie_a", "value_a"), "movie_a")
+        .join(theirs.toDF("user_id", "movie_b", "value_b"), ["user_id", "movie_b"])
+        .select("movie_a", "movie_b", F.lit(1).cast("long").alias("common"), (F.col("value_a") * F.col("value_b") if with_dots else F.lit(0.0)).alias("dot"))
     )
-    # With one user block every group's counts are final and can be filtered in place.
-    in_task = min_common if k == 1 else 0
-    partial = routed.groupBy("k", "lo", "hi").applyInPandas(_block_products(in_task, with_dots), _GRAM_SCHEMA)
-    if k == 1:
-        return partial
-    summed = partial.groupBy("movie_a", "movie_b").agg(F.sum("common").alias("common"), F.sum("dot").alias("dot"))
+    summed = near.unionByName(added).groupBy("movie_a", "movie_b").agg(F.sum("common").alias("common"), F.sum("dot").alias("dot"))
     return summed.where(F.col("common") >= min_common)
 
 
@@ -196,7 +255,7 @@ def movie_similarity_topk(ratings: DataFrame, k: int = 10, min_common: int = 20)
 
 # ----------------------------------------------------------------------------
 # DuckDB SQL over the landed tables: the brute-force self-join that
-# the blocked product replaces, used to test it.
+# the product above replaces, used to test it.
 
 CO_RATED_MOVIE_PAIRS_SQL = f"""{TYPED_TABLES_SQL},
 d AS (SELECT DISTINCT user_id, movie_id FROM ratings)

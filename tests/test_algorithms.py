@@ -7,6 +7,7 @@ import math
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -211,3 +212,10 @@ def test_pair_products_equal_brute_force_for_any_blocks(spark, block_users, bloc
     expected = {(a, b): (common[a, b], dots[a, b]) for a in range(30) for b in range(a + 1, 30) if common[a, b] >= 2}
     got = similarity.pair_products(entries, 2, block_users=block_users, block_movies=block_movies).collect()
     assert {(r.movie_a, r.movie_b): (r.common, r.dot) for r in got} == expected and len(got) == len(expected)
+
+
+def test_movie_pairs_are_summed_before_they_are_shuffled():
+    # A thousand users rate the same forty movies: 780 pairs, not 780,000.
+    entries = pd.DataFrame({"user_id": np.repeat(np.arange(1000), 40), "movie_id": np.tile(np.arange(40), 1000), "value": 1.5})
+    rows = pd.concat(similarity._summed_pairs(4, 8, 1 << 20, True)(iter([entries[:25_000], entries[25_000:]])))
+    assert rows["pairs"].sum() == 780 and rows["packed"].str.len().sum() < 8 * 780
