@@ -219,3 +219,19 @@ def test_movie_pairs_are_summed_before_they_are_shuffled():
     entries = pd.DataFrame({"user_id": np.repeat(np.arange(1000), 40), "movie_id": np.tile(np.arange(40), 1000), "value": 1.5})
     rows = pd.concat(similarity._summed_pairs(4, 8, 1 << 20, True)(iter([entries[:25_000], entries[25_000:]])))
     assert rows["pairs"].sum() == 780 and rows["packed"].str.len().sum() < 8 * 780
+
+
+@pytest.mark.parametrize("task_pairs,busy_ratings", [(1 << 23, 20), (40, 20), (40, 1000)])
+def test_pair_products_are_the_same_with_busy_users_and_many_tasks(spark, task_pairs, busy_ratings):
+    rng = np.random.default_rng(6)
+    # Three users rate nearly everything; only two of them may be added afterwards.
+    seen = rng.random((60, 30)) < np.where(np.arange(60) < 3, 0.9, 0.45)[:, None]
+    value = rng.integers(1, 11, seen.shape) / 2 * seen
+    entries = spark.createDataFrame(
+        [(int(u), int(m), float(value[u, m])) for u, m in zip(*np.nonzero(seen))], "user_id int, movie_id int, value double"
+    )
+    common, dots = seen.T.astype(int) @ seen.astype(int), value.T @ value
+    expected = {(a, b): (common[a, b], dots[a, b]) for a in range(30) for b in range(a + 1, 30) if common[a, b] >= 13}
+    assert 50 < len(expected) < 400
+    got = similarity.pair_products(entries, 13, block_movies=5, task_pairs=task_pairs, busy_ratings=busy_ratings).collect()
+    assert {(r.movie_a, r.movie_b): (r.common, r.dot) for r in got} == expected and len(got) == len(expected)
