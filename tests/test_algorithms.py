@@ -135,6 +135,20 @@ def test_bias_model_is_the_exact_minimiser(spark, data_root):
         assert got[key] == pytest.approx(value, rel=1e-3, abs=1e-4)
 
 
+def test_biases_are_the_same_for_any_number_of_blocks(spark):
+    rng = np.random.default_rng(4)
+    rows = [(int(u), int(m), float(r)) for u, m, r in zip(rng.integers(0, 30, 400), rng.integers(0, 20, 400), rng.integers(1, 11, 400) / 2)]
+    ratings = spark.createDataFrame(rows, "user_id int, movie_id int, rating double")
+    known = np.zeros((450, 51))
+    for i, (u, m, _) in enumerate(rows):
+        known[i, [u, 30 + m, 50]] = 1
+    known[400:, :50] = np.sqrt(10) * np.eye(50)
+    values = np.linalg.lstsq(known, np.array([r for *_, r in rows] + [0.0] * 50), rcond=None)[0]
+    got = {(x.kind, x.id): x.value for x in models.baseline_bias_model(ratings, block_cells=60).collect()}
+    places = {("global", None): 50} | {("user", u): u for u in range(30)} | {("movie", m): 30 + m for m in range(20)}
+    assert got == {key: pytest.approx(values[at], abs=1e-7) for key, at in places.items()}
+
+
 def test_blocked_recommendations_equal_brute_force(spark):
     rng = np.random.default_rng(9)
     n_users, n_movies, rank = 40, 70, 4
