@@ -87,6 +87,42 @@ def test_duplicate_titles_equal_brute_force(spark):
     assert all((r.title_a, r.title_b) == (movies[r.movie_a][1], movies[r.movie_b][1]) for r in rows)
 
 
+def rows_of_joins(plan) -> list[int]:
+    """How many rows each join of an executed plan returned."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return rows_of_joins(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return rows_of_joins(plan.plan())
+    rows = [plan.metrics().apply("numOutputRows").value()] if "Join" in plan.nodeName() else []
+    return rows + [n for at in range(plan.children().size()) for n in rows_of_joins(plan.children().apply(at))]
+
+
+def test_titles_that_only_look_similar_are_not_passed_on(spark):
+    rng = random.Random(5)
+    syllables = ["tra", "vel", "mir", "nox", "sol", "qui", "hra", "lin"]
+    titles = {"".join(rng.choices(syllables, k=6)) + " (1995)" for _ in range(400)}
+    catalogue = spark.createDataFrame(list(enumerate(sorted(titles))), "movie_id int, title string")
+    found = duplicate_titles(catalogue)
+    rows = len(found.collect())
+    assert max(rows_of_joins(found._jdf.queryExecution().executedPlan())) <= rows + len(titles)
+
+
+def test_long_titles_are_compared_too(spark):
+    rng = random.Random(6)
+    titles = []
+    for length in (62, 64, 66, 90, 300):
+        name = "".join(rng.choices("abcdefghij", k=length))
+        # As many characters are replaced or added as the limit allows, and one more.
+        titles += [name, "z" * (length // 5) + name[length // 5 :], "z" * (length // 5 + 1) + name[length // 5 + 1 :], name + "y" * (length // 4)]
+    expected = {
+        (i, j): 1 - distance(a, b) / max(len(a), len(b))
+        for (i, a), (j, b) in itertools.combinations(enumerate(titles), 2)
+        if abs(len(a) - len(b)) * 5 <= max(len(a), len(b)) and distance(a, b) * 5 <= max(len(a), len(b))
+    }
+    rows = duplicate_titles(spark.createDataFrame(list(enumerate(titles)), "movie_id int, title string")).collect()
+    assert {(r.movie_a, r.movie_b): r.similarity for r in rows} == pytest.approx(expected) and len(expected) >= 15
+
+
 def test_spelling_variants_of_a_tag_count_together(spark):
     rng = random.Random(4)
     variants = ["Film Noir", " film\tnoir ", "FILM\x1c\x0bNOIR", "ｆｉｌｍ noir", "film\u00a0noir", "Café", "cafe\u0301", "CAFÉ ", "İ", "ΟΔΟΣ", "a.b", " ", "UnKnown", None]
