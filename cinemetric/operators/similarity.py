@@ -2,14 +2,15 @@
 
 Counting, for every pair of movies, the users who rated both is the product
 ``AᵀA`` of the user × movie rating matrix. Most pairs have few common users, yet
-each has to be counted, so a row per pair and user would need far more room than
-the ratings. Instead each task takes some of the users and sums their pairs in
-numpy before anything is shuffled. The sums travel as sorted, compressed lists
-of two to four bytes a pair, and are added up by stretches of movies, where pairs
-below the threshold are dropped. A hot movie's pairs are spread over many
-stretches. A few very busy users would have more pairs than all others together;
-they only matter for pairs that nearly reach the threshold without them.
-Movies with too few users to reach the threshold are pruned first, which is exact.
+each has to be counted, so a row per pair and user, or even one per pair and task,
+would need far more room than the ratings. Instead movies are dealt into blocks and
+each task gets the packed ratings of two of them, about four bytes a rating. It sums
+all pairs between the two in numpy, so only pairs with enough common users ever
+leave a task. The sums of one task are kept as sorted, compressed lists of two to
+four bytes a pair until they are added up. A few very busy users would have more
+pairs than all others together; they only matter for pairs that nearly reach the
+threshold without them. Movies with too few users to reach the threshold are pruned
+first, which is exact.
 """
 
 from __future__ import annotations
@@ -28,15 +29,18 @@ from cinemetric.operators.lineage import checkpointed
 from cinemetric.operators.ranking import top_k, top_k_per_group
 from cinemetric.operators.upserts import latest_ratings
 
-# Most users whose pairs one task sums, and how many movie ids make one stretch.
+# Most users whose ratings are looked at together, and how many movie ids make one stretch.
 BLOCK_USERS = 16384
 BLOCK_MOVIES = 1024
-# Pairs a task is meant to sum (about 500 MB of working memory; twice as many at most are held at once).
+# Pairs summed together (about 500 MB of working memory; twice as many at most are held at once), and how often a task does so.
 TASK_PAIRS = 1 << 23
+TASK_STEPS = 4
+# Most ratings in one block of movies, about 130 MB unpacked.
+BLOCK_RATINGS = 1 << 23
 # Ratings from which a user counts as very busy: more than 8 million pairs.
 BUSY_RATINGS = 4096
 
-_PACKED_SCHEMA = "part int, pairs long, packed binary"
+_BLOCK_SCHEMA = "block int, ratings long, packed binary"
 _GRAM_SCHEMA = "movie_a int, movie_b int, common long, dot double"
 
 
@@ -44,6 +48,7 @@ def _summed_pairs(parts: int, block_movies: int, most_pairs: int, with_dots: boo
     """Co-rating counts (and rating dot products) among one task's users, packed for each part of the movie pairs.
 
     The rows come sorted by user and movie. A pair is one number, the smaller id in its upper half.
+    If the rows name the ``block`` of their movie, only pairs between different blocks count.
     """
 
     def pack(codes: np.ndarray, common: np.ndarray, dots: np.ndarray | None) -> bytes:
@@ -53,7 +58,9 @@ def _summed_pairs(parts: int, block_movies: int, most_pairs: int, with_dots: boo
         planes = b"".join(c.view(np.uint8).reshape(len(c), -1).T.tobytes() for c in columns)
         return pa.compress(planes, codec="zstd", asbytes=True)
 
-    def sums(users: np.ndarray, movies: np.ndarray, values: np.ndarray) -> Iterator[pd.DataFrame]:
+    def sums(table: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        users, movies, values = (table[c].to_numpy() for c in ("user_id", "movie_id", "value"))
+        blocks = table["block"].to_numpy() if "block" in table else None
         first = np.flatnonzero(np.r_[True, users[1:] != users[:-1]])
         start = np.repeat(first, np.diff(np.r_[first, len(users)]))
         # Each rating meets the earlier ones of its user.
@@ -66,6 +73,9 @@ def _summed_pairs(parts: int, block_movies: int, most_pairs: int, with_dots: boo
             right = np.repeat(np.arange(at, end), times)
             left = np.arange(len(right)) - np.repeat(np.cumsum(times) - times - start[at:end], times)
             at = end
+            if blocks is not None:
+                across = blocks[left] != blocks[right]
+                left, right = left[across], right[across]
             if not len(right):
                 continue
             codes = (movies[left] << 32) + movies[right] + 2**31
@@ -102,11 +112,10 @@ def _summed_pairs(parts: int, block_movies: int, most_pairs: int, with_dots: boo
                 # The last user's ratings may go on in the next batch.
                 whole = int(np.searchsorted(users, users[-1]))
                 if whole:
-                    yield from sums(users[:whole], *[table[c].to_numpy()[:whole] for c in ("movie_id", "value")])
+                    yield from sums(table.iloc[:whole])
                 held, rows = [table.iloc[whole:]], len(table) - whole
         if rows:
-            table = pd.concat(held)
-            yield from sums(*[table[c].to_numpy() for c in ("user_id", "movie_id", "value")])
+            yield from sums(pd.concat(held))
 
     return count
 
@@ -142,6 +151,44 @@ def _total_pairs(min_common: int, with_dots: bool):
     return total
 
 
+def _pack_block(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The ratings of one block of movies in one row, sorted by user and movie."""
+    pdf = pdf.sort_values(["user_id", "movie_id"])
+    columns = (pdf["user_id"].to_numpy(np.int32), pdf["movie_id"].to_numpy(np.int32), pdf["value"].to_numpy(np.float64))
+    # Users hardly differ from row to row and values are few, which compresses best side by side.
+    steps = np.diff(columns[0], prepend=np.int32(0))
+    planes = b"".join(c.view(np.uint8).reshape(len(c), -1).T.tobytes() for c in (steps, *columns[1:]))
+    return pd.DataFrame({"block": pdf["block"].iloc[:1], "ratings": len(pdf), "packed": [pa.compress(planes, codec="zstd", asbytes=True)]})
+
+
+def _unpack_block(block: int, ratings: int, packed: bytes) -> pd.DataFrame:
+    planes = np.frombuffer(pa.decompress(packed, decompressed_size=16 * ratings, codec="zstd", asbytes=True), np.uint8)
+    columns = zip(np.split(planes, [4 * ratings, 8 * ratings]), (np.int32, np.int32, np.float64))
+    steps, movies, values = (np.ascontiguousarray(c.reshape(-1, ratings).T).view(kind)[:, 0] for c, kind in columns)
+    return pd.DataFrame({"user_id": np.cumsum(steps, dtype=np.int32), "movie_id": movies, "value": values, "block": np.int32(block)})
+
+
+def _pairs_of_blocks(min_common: int, with_dots: bool, block_users: int, block_movies: int, task_pairs: int):
+    """All pairs between two blocks of movies, or within one, that have enough common users."""
+    summed = _summed_pairs(2 * TASK_STEPS, block_movies, 2 * task_pairs, with_dots)
+    total = _total_pairs(min_common, with_dots)
+
+    def pairs(pdf: pd.DataFrame) -> pd.DataFrame:
+        table = pd.concat(map(_unpack_block, pdf["block"], pdf["ratings"], pdf["packed"]))
+        if pdf["a"].iat[0] == pdf["b"].iat[0]:
+            table = table.drop(columns="block")
+        table = table.sort_values(["user_id", "movie_id"], ignore_index=True)
+        users = table["user_id"].to_numpy()
+        ends = np.r_[np.flatnonzero(users[1:] != users[:-1]) + 1, len(users)]
+        ends = np.unique(np.r_[0, ends[block_users - 1 :: block_users], len(users)])
+        slices = (table.iloc[a:b].astype({"movie_id": np.int64}) for a, b in zip(ends[:-1], ends[1:]))
+        sums = list(summed(slices))
+        found = [total(part) for _, part in pd.concat(sums).groupby("part")] if sums else []
+        return pd.concat(found) if found else pd.DataFrame({"movie_a": [], "movie_b": [], "common": [], "dot": []})
+
+    return pairs
+
+
 def pair_products(
     entries: DataFrame,
     min_common: int = 1,
@@ -163,19 +210,25 @@ def pair_products(
     busiest = top_k(per_user.where(F.col("n") > busy_ratings), [F.desc("n"), F.asc("user_id")], min_common // 5)
     busy = [r["user_id"] for r in busiest.collect()]
     is_busy = F.col("user_id").isin(busy)
-    sizes = per_user.where(~is_busy).agg(F.count(F.lit(1)).alias("users"), F.sum(F.expr("n * (n - 1) div 2")).alias("pairs")).first()
+    sizes = per_user.where(~is_busy).agg(F.sum("n").alias("ratings"), F.sum(F.expr("n * (n - 1) div 2")).alias("pairs")).first()
     per_user.unpersist()
-    parts = max(1, math.ceil((sizes["pairs"] or 0) / task_pairs))
-    tasks = max(parts, math.ceil(sizes["users"] / block_users))
-    counted = (
+    blocks = max(
+        1, math.ceil((sizes["ratings"] or 0) / BLOCK_RATINGS), math.ceil(math.sqrt(2 * (sizes["pairs"] or 0) / (TASK_STEPS * task_pairs)))
+    )
+    packed = checkpointed(
         entries.where(~is_busy)
-        .select("user_id", F.col("movie_id").cast("long").alias("movie_id"), F.col("value").cast("double").alias("value"))
-        .repartition(tasks, "user_id")
-        .sortWithinPartitions("user_id", "movie_id")
-        .mapInPandas(_summed_pairs(parts, block_movies, 2 * task_pairs, with_dots), _PACKED_SCHEMA)
-        .repartition(parts, "part")
-        .groupBy("part")
-        .applyInPandas(_total_pairs(min_common - len(busy), with_dots), _GRAM_SCHEMA)
+        .select(F.pmod(F.hash("movie_id"), F.lit(blocks)).alias("block"), "user_id", "movie_id", F.col("value").cast("double").alias("value"))
+        .groupBy("block")
+        .applyInPandas(_pack_block, _BLOCK_SCHEMA)
+    )
+    # Each block meets every other one, and itself.
+    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
+    counted = (
+        packed.select("*", other)
+        .select("block", "ratings", "packed", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
+        .repartition(blocks * (blocks + 1) // 2, "a", "b")
+        .groupBy("a", "b")
+        .applyInPandas(_pairs_of_blocks(min_common - len(busy), with_dots, block_users, block_movies, task_pairs), _GRAM_SCHEMA)
     )
     if not busy:
         return counted
@@ -235,13 +288,8 @@ def movie_similarity_topk(ratings: DataFrame, k: int = 10, min_common: int = 20)
             (F.col("dot") / (F.col("norm_a") * F.col("norm_b"))).alias("similarity"),
         )
     )
-    both = scored.select(
-        F.col("movie_a").alias("movie_id"), F.col("movie_b").alias("similar_movie_id"), "similarity", "common"
-    ).unionByName(
-        scored.select(
-            F.col("movie_b").alias("movie_id"), F.col("movie_a").alias("similar_movie_id"), "similarity", "common"
-        )
-    )
+    ends = [F.struct(F.col(x).alias("movie_id"), F.col(y).alias("similar_movie_id")) for x, y in (("movie_a", "movie_b"), ("movie_b", "movie_a"))]
+    both = scored.select(F.inline(F.array(*ends)), "similarity", "common")
     ranked = top_k_per_group(
         both,
         ["movie_id"],

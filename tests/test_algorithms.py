@@ -235,6 +235,16 @@ def test_movie_pairs_are_summed_before_they_are_shuffled():
     assert rows["pairs"].sum() == 780 and rows["packed"].str.len().sum() < 8 * 780
 
 
+def test_only_pairs_with_enough_common_users_leave_a_task():
+    # One user rates 600 movies, which makes 179,700 pairs; only one pair has a second user.
+    entries = pd.DataFrame({"user_id": [1] * 600 + [-2] * 2, "movie_id": [*range(600), 5, 304], "value": 2.5})
+    blocks = [similarity._pack_block(part.assign(block=i)) for i, part in entries.groupby(entries["movie_id"] // 300)]
+    pairs = similarity._pairs_of_blocks(2, True, 100, 64, 1 << 12)
+    assert pairs(pd.concat(blocks).assign(a=0, b=1)).values.tolist() == [[5, 304, 2, 12.5]]
+    # Pairs within a block are summed where it meets itself, not where it meets others.
+    assert pairs(blocks[0].assign(a=0, b=0)).empty and pairs(blocks[0].assign(a=0, b=1)).empty
+
+
 @pytest.mark.parametrize("task_pairs,busy_ratings", [(1 << 23, 20), (40, 20), (40, 1000)])
 def test_pair_products_are_the_same_with_busy_users_and_many_tasks(spark, task_pairs, busy_ratings):
     rng = np.random.default_rng(6)
