@@ -149,6 +149,19 @@ def test_biases_are_the_same_for_any_number_of_blocks(spark):
     assert got == {key: pytest.approx(values[at], abs=1e-7) for key, at in places.items()}
 
 
+def test_recommendations_search_many_movies_at_once():
+    # Factors that nearly agree, so groups of movies can be left out; scores equal those of all pairs.
+    rng = np.random.default_rng(4)
+    u, m = (rng.normal(1, 0.2, size=(size, 3)).astype(np.float32) for size in (600, 5000))
+    blocks = [models._pack_factors(pd.DataFrame({"block": 0, "id": range(len(f)), "factors": list(f)})) for f in (u, m)]
+    rated = pd.DataFrame({"user_id": np.repeat(np.arange(600), 50), "movie_id": rng.integers(0, 5000, 30_000)})
+    found = models._best_unrated(4)(pd.concat(blocks).assign(is_movie=[False, True]), rated)
+    scores = u.astype(np.float64) @ m.astype(np.float64).T
+    scores[rated["user_id"], rated["movie_id"]] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :4]
+    assert found.sort_values(["user_id", "score"], ascending=[True, False])["movie_id"].tolist() == best.ravel().tolist()
+
+
 def test_blocked_recommendations_equal_brute_force(spark):
     rng = np.random.default_rng(9)
     n_users, n_movies, rank = 40, 70, 4
