@@ -8,7 +8,8 @@ ratings does.
 
 The shares of visits solve a linear system whose eigenvalues lie between the
 chance to start anew and 1. Chebyshev iteration uses these bounds to get there in
-some twenty rounds instead of a hundred steps of the walk.
+some twenty rounds instead of a hundred steps of the walk. Ratings stay packed in
+blocks of users, so each round sends the movies' values only.
 """
 
 from __future__ import annotations
@@ -17,24 +18,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinemetric.operators.lineage import checkpointed
+from cinemetric.operators.user_blocks import BLOCK_CELLS, UserBlocks
 
 RESTART = 0.15
 TOLERANCE = 1e-6
 MAX_ROUNDS = 100
 
 
-def _walked(links: DataFrame, at: DataFrame) -> DataFrame:
-    """Where the walk leads from ``movie_id, p`` over a rater to the next movie: ``movie_id, next``."""
-    users = links.join(at, "movie_id").groupBy("user_id").agg(F.sum(F.col("p") / F.col("raters")).alias("p"))
-    return links.join(users, "user_id").groupBy("movie_id").agg(F.sum(F.col("p") / F.col("rated")).alias("next"))
-
-
 def movie_importance(
     ratings: DataFrame,
     start: DataFrame | None = None,
     restart: float = RESTART,
     tolerance: float = TOLERANCE,
     max_rounds: int = MAX_ROUNDS,
+    block_cells: int = BLOCK_CELLS,
 ) -> DataFrame:
     """Per rated movie: ``movie_id``, ``rater_count`` and ``importance``, its share of all visits.
 
@@ -46,14 +43,10 @@ def movie_importance(
     suffice for that, an error is raised. There are no rows without ratings, or if
     none of the movies in ``start`` is rated.
     """
-    rated = ratings.select("user_id", "movie_id").where("user_id is not null and movie_id is not null").distinct().persist()
-    count = F.count(F.lit(1))
-    links = checkpointed(
-        rated.join(rated.groupBy("movie_id").agg(count.alias("raters")), "movie_id")
-        .join(rated.groupBy("user_id").agg(count.alias("rated")), "user_id")
-    )
-    rated.unpersist()
-    movies = links.groupBy("movie_id").agg(F.max("raters").alias("rater_count"))
+    rated = ratings.select("user_id", "movie_id").where("user_id is not null and movie_id is not null").distinct()
+    links = checkpointed(rated.withColumn("n", F.lit(1.0)))
+    packed = UserBlocks(links, block_cells)
+    movies = links.groupBy("movie_id").agg(F.count(F.lit(1)).alias("rater_count"), F.collect_set(packed.block).alias("blocks"))
     if start is None:
         begun = movies.withColumn("begins", F.lit(1.0))
     else:
@@ -66,13 +59,16 @@ def movie_importance(
 
     # x is the solution so far, r what it lacks, p the direction of the next step.
     residual = F.col("begins") * restart / starts
-    x = checkpointed(begun.select("movie_id", "rater_count", F.lit(0.0).alias("x"), residual.alias("r"), residual.alias("p")))
+    x = checkpointed(begun.select("movie_id", "rater_count", "blocks", F.lit(0.0).alias("x"), residual.alias("r"), residual.alias("p")))
     middle, spread = (1 + restart) / 2, (1 - restart) / 2
     step = 1 / middle
     for done in range(max_rounds):
         moved = F.col("p") - (1 - restart) * F.coalesce("next", F.lit(0.0))
-        after = x.join(_walked(links, x.select("movie_id", "p")), "movie_id", "left").select(
-            "movie_id", "rater_count", (F.col("x") + step * F.col("p")).alias("x"), (F.col("r") - step * moved).alias("r"), "p"
+        # From a movie to one of its raters, and on to one of that user's movies.
+        at = x.select("movie_id", "blocks", (F.col("p") / F.col("rater_count")).alias("p"))
+        walked = packed.through_users(at).groupBy(F.col("id").alias("movie_id")).agg(F.sum("value").alias("next"))
+        after = x.join(walked, "movie_id", "left").select(
+            "movie_id", "rater_count", "blocks", (F.col("x") + step * F.col("p")).alias("x"), (F.col("r") - step * moved).alias("r"), "p"
         )
         kept = (spread * step) ** 2 / (4 if done else 2)
         step = 1 / (middle - kept / step)

@@ -37,6 +37,15 @@ def test_importance_equals_a_dense_solution(spark, start):
     assert sum(r.importance for r in found) == pytest.approx(1, abs=1e-8)
 
 
+def test_importance_is_the_same_over_many_blocks_of_users(spark):
+    rng = random.Random(4)
+    rows = [(rng.randrange(40), rng.randrange(12), 3.0) for _ in range(150)]
+    links = {(u, m) for u, m, _ in rows}
+    found = movie_importance(spark.createDataFrame(rows, RATED), block_cells=15).collect()
+    expected = _dense(links, {m for _, m in links}, 0.15)
+    assert len(found) == len(expected) and sum(abs(r.importance - expected[r.movie_id]) for r in found) <= 1e-6
+
+
 def test_nothing_rated_and_too_few_rounds(spark):
     some = spark.createDataFrame([(1, 1, 1.0), (1, 2, 1.0), (2, 2, 1.0)], RATED)
     unrated = spark.createDataFrame([(7,)], "movie_id int")
