@@ -22,6 +22,11 @@ def movie_genres(movies: DataFrame, sep: str = r"\|") -> DataFrame:
     )
 
 
+def genre_multiplicities(movies: DataFrame) -> DataFrame:
+    """The bridge with one row per movie and genre, and how often it has them (``m``)."""
+    return movie_genres(movies).groupBy("movie_id", "genre").agg(F.count(F.lit(1)).alias("m"))
+
+
 def top_genres(movies: DataFrame, k: int = 2) -> DataFrame:
     """The k genres with the most bridge rows, ties by genre ascending.
 

@@ -30,6 +30,10 @@ def dealt_first(df, *keys: str) -> bool:
     return bool(found) and not re.search(r"HashAggregate\(keys=\[[^]]*user_id#", plan[found.end():])
 
 
+def test_genre_monthly_trend_spreads_ratings(tables):
+    assert dealt_first(activity.genre_monthly_trend(*tables), "genre", "month", "user_id")
+
+
 def test_rating_totals_cube_copies_no_row_of_a_user(tables):
     plan = plan_of(cube.rating_totals_cube(*tables))
     copied = [line for line in plan.splitlines() if "Expand" in line]
