@@ -14,9 +14,10 @@ from cinemetric.functions.numeric import (
     percent,
 )
 from cinemetric.operators.activity import epoch_timestamp
-from cinemetric.operators.catalogue import movie_genres, numbered_top_genres
+from cinemetric.operators.catalogue import genre_multiplicities, movie_genres, numbered_top_genres
 from cinemetric.operators.cleaning import TYPED_TABLES_SQL
 from cinemetric.operators.ranking import top_k
+from cinemetric.operators.spread import spread
 
 CONSISTENCY_LEVELS = ("high", "moderate", "inconsistent")
 
@@ -169,17 +170,15 @@ def user_rating_stats(ratings: DataFrame) -> DataFrame:
 def genre_rating_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per genre: matched rating rows, distinct users and exact mean rating.
 
-    Ratings are pre-aggregated per (user, movie) and the bridge per (movie,
-    genre), then multiplied, as in :func:`user_genre_counts`.
+    Ratings meet the bridge reduced per (movie, genre), as in
+    :func:`user_genre_counts`.
     """
-    um = ratings.groupBy("user_id", "movie_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(exact_rating("rating")).alias("s")
-    )
-    mg = movie_genres(movies).groupBy("movie_id", "genre").agg(F.count(F.lit(1)).alias("m"))
+    rated = ratings.select("user_id", "movie_id", exact_rating("rating").alias("rating"))
+    matched = rated.join(genre_multiplicities(movies).hint("shuffle_hash"), "movie_id").drop("movie_id")
     per_user = (
-        um.join(mg, "movie_id")
+        spread(matched, "genre", "user_id")
         .groupBy("genre", "user_id")
-        .agg(F.sum(F.col("n") * F.col("m")).alias("n"), F.sum(F.col("s") * F.col("m").cast("decimal(9,0)")).alias("s"))
+        .agg(F.sum("m").alias("n"), F.sum(F.col("rating") * F.col("m").cast("decimal(9,0)")).alias("s"))
     )
     out = per_user.groupBy("genre").agg(
         F.sum("n").alias("rating_count"),

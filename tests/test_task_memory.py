@@ -34,6 +34,10 @@ def test_genre_monthly_trend_spreads_ratings(tables):
     assert dealt_first(activity.genre_monthly_trend(*tables), "genre", "month", "user_id")
 
 
+def test_genre_rating_summary_spreads_ratings(tables):
+    assert dealt_first(users.genre_rating_summary(*tables), "genre", "user_id")
+
+
 def test_rating_totals_cube_copies_no_row_of_a_user(tables):
     plan = plan_of(cube.rating_totals_cube(*tables))
     copied = [line for line in plan.splitlines() if "Expand" in line]
