@@ -38,6 +38,12 @@ def test_genre_rating_summary_spreads_ratings(tables):
     assert dealt_first(users.genre_rating_summary(*tables), "genre", "user_id")
 
 
+def test_rating_sessions_spreads_ratings_and_sessions(tables):
+    plan = plan_of(activity.rating_sessions(tables[0]))
+    for keys in (r"user_id#\d+, b#\d+L", r"user_id#\d+, key#\d+"):
+        assert re.search(rf"hashpartitioning\({keys}, 200\), REPARTITION_BY_NUM", plan)
+
+
 def test_rating_totals_cube_copies_no_row_of_a_user(tables):
     plan = plan_of(cube.rating_totals_cube(*tables))
     copied = [line for line in plan.splitlines() if "Expand" in line]
