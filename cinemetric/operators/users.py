@@ -138,10 +138,9 @@ def user_genre_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def user_favourite_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Each user's most rated genre (ties by genre ascending) and its count.
 
-    One aggregate per user: ``min_by(genre, (-count, genre))`` picks the winner
-    and combines map-side like any other aggregate.
+    One aggregate per user: ``min_by(genre, (-count, genre))`` picks the winner.
     """
-    counts = user_genre_counts(ratings, movies)
+    counts = spread(user_genre_counts(ratings, movies), "user_id")
     return counts.groupBy("user_id").agg(
         F.min_by("genre", F.struct((-F.col("rating_count")).alias("c"), F.col("genre"))).alias("genre"),
         F.max("rating_count").alias("rating_count"),

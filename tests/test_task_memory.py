@@ -44,6 +44,10 @@ def test_rating_sessions_spreads_ratings_and_sessions(tables):
         assert re.search(rf"hashpartitioning\({keys}, 200\), REPARTITION_BY_NUM", plan)
 
 
+def test_user_favourite_genre_spreads_counts(tables):
+    assert re.search(r"hashpartitioning\(user_id#\d+, 200\), REPARTITION_BY_NUM", plan_of(users.user_favourite_genre(*tables)))
+
+
 def test_rating_totals_cube_copies_no_row_of_a_user(tables):
     plan = plan_of(cube.rating_totals_cube(*tables))
     copied = [line for line in plan.splitlines() if "Expand" in line]
