@@ -122,17 +122,11 @@ def user_genre_preference(
 def user_genre_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every user's ratings per genre; a rating counts once per matching bridge row.
 
-    Ratings are first reduced to one row per (user, movie) with a count, and
-    the bridge to one row per (movie, genre) with a multiplicity; the join then
-    multiplies the two, so repeats never fan out row by row.
+    The bridge is first reduced to one row per (movie, genre) with a
+    multiplicity, so a movie listed again never fans its ratings out.
     """
-    um = ratings.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"))
-    mg = movie_genres(movies).groupBy("movie_id", "genre").agg(F.count(F.lit(1)).alias("m"))
-    return (
-        um.join(mg, "movie_id")
-        .groupBy("user_id", "genre")
-        .agg(F.sum(F.col("n") * F.col("m")).alias("rating_count"))
-    )
+    matched = ratings.select("user_id", "movie_id").join(genre_multiplicities(movies).hint("shuffle_hash"), "movie_id")
+    return spread(matched.drop("movie_id"), "user_id", "genre").groupBy("user_id", "genre").agg(F.sum("m").alias("rating_count"))
 
 
 def user_favourite_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:

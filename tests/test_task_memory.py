@@ -44,6 +44,10 @@ def test_rating_sessions_spreads_ratings_and_sessions(tables):
         assert re.search(rf"hashpartitioning\({keys}, 200\), REPARTITION_BY_NUM", plan)
 
 
+def test_user_genre_counts_spreads_ratings(tables):
+    assert dealt_first(users.user_genre_counts(*tables), "user_id", "genre")
+
+
 def test_user_favourite_genre_spreads_counts(tables):
     assert re.search(r"hashpartitioning\(user_id#\d+, 200\), REPARTITION_BY_NUM", plan_of(users.user_favourite_genre(*tables)))
 
