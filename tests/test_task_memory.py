@@ -52,6 +52,10 @@ def test_user_favourite_genre_spreads_counts(tables):
     assert re.search(r"hashpartitioning\(user_id#\d+, 200\), REPARTITION_BY_NUM", plan_of(users.user_favourite_genre(*tables)))
 
 
+def test_monthly_rating_volume_spreads_ratings(tables):
+    assert dealt_first(activity.monthly_rating_volume(tables[0]), "month", "is_user", "id")
+
+
 def test_rating_totals_cube_copies_no_row_of_a_user(tables):
     plan = plan_of(cube.rating_totals_cube(*tables))
     copied = [line for line in plan.splitlines() if "Expand" in line]
