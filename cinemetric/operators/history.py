@@ -40,7 +40,8 @@ def ratings_as_catalogued(ratings: DataFrame, history: DataFrame) -> DataFrame:
 
     ``history`` holds the versions of :func:`movie_catalogue_history`. They are
     reduced to one row per movie before the join, so a rating matches one row at
-    most and a popular movie's ratings stay where skew handling can split them.
+    most. Tasks keep the versions of their movies and let the ratings pass by, so
+    a popular movie's ratings are never held or sorted.
     All three columns are null for ratings without a time, those before the
     movie's first version, and movies that the catalogue lacks. A rating made in
     the moment of a correction gets the new version.
@@ -49,7 +50,7 @@ def ratings_as_catalogued(ratings: DataFrame, history: DataFrame) -> DataFrame:
     since = F.call_function("div", F.unix_micros("valid_from") + F.lit(999_999), F.lit(1_000_000)).alias("since")
     versions = history.groupBy("movie_id").agg(F.sort_array(F.collect_list(F.struct("valid_from", since, "title", "genres"))).alias("versions"))
     then = F.filter("versions", lambda v: v["since"] <= F.col("rated_at"))
-    found = ratings.join(versions, "movie_id", "left").withColumn("then", F.try_element_at(then, F.lit(-1)))
+    found = ratings.join(versions.hint("shuffle_hash"), "movie_id", "left").withColumn("then", F.try_element_at(then, F.lit(-1)))
     return found.select(*ratings.columns, "then.title", "then.genres", "then.valid_from")
 
 

@@ -56,6 +56,12 @@ def test_monthly_rating_volume_spreads_ratings(tables):
     assert dealt_first(activity.monthly_rating_volume(tables[0]), "month", "is_user", "id")
 
 
+def test_ratings_as_catalogued_sorts_no_ratings(tables):
+    ratings, movies = tables
+    plan = plan_of(history.ratings_as_catalogued(ratings, history.movie_catalogue_history(movies)))
+    assert "ShuffledHashJoin" in plan
+
+
 def test_rating_totals_cube_copies_no_row_of_a_user(tables):
     plan = plan_of(cube.rating_totals_cube(*tables))
     copied = [line for line in plan.splitlines() if "Expand" in line]
