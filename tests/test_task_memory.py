@@ -56,6 +56,10 @@ def test_monthly_rating_volume_spreads_ratings(tables):
     assert dealt_first(activity.monthly_rating_volume(tables[0]), "month", "is_user", "id")
 
 
+def test_trending_movies_weekly_sums_windows_where_a_movies_days_lie(tables):
+    assert re.search(r"hashpartitioning\(movie_id#\d+, 200\), REPARTITION_BY_NUM", plan_of(activity.trending_movies_weekly(tables[0])))
+
+
 def test_ratings_as_catalogued_sorts_no_ratings(tables):
     ratings, movies = tables
     plan = plan_of(history.ratings_as_catalogued(ratings, history.movie_catalogue_history(movies)))
